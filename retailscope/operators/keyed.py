@@ -31,16 +31,19 @@ class KeyedTable:
 
     ``num_buckets`` fixes the bucket function and must stay the same for the
     life of the table; it bounds both the unit of rewrite and the number of
-    bucket ids an upsert collects on the driver.
+    bucket ids an upsert collects on the driver. ``bucket_by`` (a subset of
+    the keys, default all keys) chooses the columns hashed into buckets, so
+    rows that are rewritten together (one user's rows) share a bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 num_buckets: int = 16):
+                 num_buckets: int = 16, bucket_by: Sequence[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.num_buckets = num_buckets
+        self.bucket_by = list(bucket_by) if bucket_by else self.keys
 
     @property
     def columns(self) -> list[str]:
@@ -57,7 +60,7 @@ class KeyedTable:
             return None
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.num_buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.num_buckets)).cast("int")
 
     def read(self) -> DataFrame:
         """The table's current rows (an empty frame before the first upsert)."""
@@ -93,18 +96,34 @@ class KeyedTable:
                 current = current.filter(F.col("_bucket").isin(touched))
             old = current.select(*self.columns, "_bucket")
             if combine is None:
-                merged = old.join(upd.select(*self.keys), self.keys, "left_anti").unionByName(upd)
+                merged = replace_combine(self.keys)(old, upd)
             else:
                 merged = combine(old, upd)
         else:
             merged = upd
-        merged = merged.select(*self.columns, F.lit(bid).cast("bigint").alias("_batch"), "_bucket")
+        merged = merged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                               F.lit(bid).cast("bigint").alias("_batch"), "_bucket")
         staging = f"{self.path}/_staging"
         merged.write.mode("overwrite").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self.path))
 
 
+def _key_match(keys: Sequence[str]):
+    return [F.col(f"o.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys] + [F.col("o._bucket") == F.col("u._bucket")]
+
+
+def replace_combine(keys: Sequence[str]) -> Combine:
+    """Update rows replace stored rows of the same key (NULL keys compare equal)."""
+    keys = list(keys)
+
+    def combine(old: DataFrame, upd: DataFrame) -> DataFrame:
+        kept = old.alias("o").join(upd.alias("u"), _key_match(keys), "left_anti")
+        return kept.unionByName(upd)
+
+    return combine
+
+
 def add_combine(keys: Sequence[str], sums: Sequence[str] = (), mins: Sequence[str] = (),
                 maxs: Sequence[str] = ()) -> Combine:
     """A combine rule that adds, takes the minimum or the maximum per key.
@@ -116,9 +135,9 @@ def add_combine(keys: Sequence[str], sums: Sequence[str] = (), mins: Sequence[st
     def combine(old: DataFrame, upd: DataFrame) -> DataFrame:
         o = old.alias("o")
         u = upd.alias("u")
-        j = o.join(u, [F.col(f"o.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys] +
-                   [F.col("o._bucket") == F.col("u._bucket")], "full_outer")
-        cols = [F.coalesce(F.col(f"u.{k}"), F.col(f"o.{k}")).alias(k) for k in keys]
+        j = o.join(u, _key_match(keys), "full_outer")
+        present = F.col("u._bucket").isNotNull()
+        cols = [F.when(present, F.col(f"u.{k}")).otherwise(F.col(f"o.{k}")).alias(k) for k in keys]
         for c in sums:
             cols.append((F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"u.{c}"), F.lit(0))).alias(c))
         for c in mins:

@@ -1,9 +1,348 @@
-"""Streaming jobs (being written)."""
+"""Structured Streaming jobs over the shop and bank feeds.
 
+Every job reads its feed as a file stream, keeps its progress in a
+checkpoint folder and writes to a table that survives restarts:
 
-def _todo(spark, source_dir):
-    raise NotImplementedError
+* Loads (``transactions_dedup``, ``order_items_load``) drop repeated
+  deliveries with ``dropDuplicatesWithinWatermark`` and append to a Parquet
+  file sink, which commits each micro-batch exactly once. The watermark
+  bounds the de-duplication state to recent rows.
+* Aggregates (``monthly_completed_orders``, ``daily_category_revenue``,
+  ``rfm_metrics``, ``cohort_activity``) merge each micro-batch into a
+  ``KeyedTable`` from ``foreachBatch``. The keyed table records the batch
+  id per rewritten bucket, so a batch replayed after a failure is applied
+  once.
 
+Each ``*_job(spark, source_dir)`` runs its stream over everything available
+(``availableNow``) and returns the resulting table; the underlying
+``start_*`` functions take any trigger for continuous operation.
+"""
 
-transactions_dedup_job = order_items_load_job = monthly_completed_orders_job = _todo
-daily_category_revenue_job = rfm_metrics_job = cohort_activity_job = _todo
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from retailscope.functions.dates import in_period, month_index, period_label
+from retailscope.operators.keyed import KeyedTable, add_combine
+from retailscope.plans.rfm import customer_totals, metrics_from_totals
+from retailscope.plans.sales import COMPLETE, PERIOD
+from retailscope.plans.transactions import clean_transactions
+from retailscope.session import state_folder, use_utc
+from retailscope.sources.tables import (BANK_TRANSACTIONS, SHOP_ORDER_ITEMS, SHOP_ORDERS, load,
+                                        table_path)
+from retailscope.streaming.feeds import read_feed
+
+# Rows of the order and item feeds arrive at most this late (behind the
+# newest row already delivered); bank rows at most 30 days.
+SHOP_LATENESS_DAYS = 40
+BANK_LATENESS_DAYS = 30
+# How long a delivered row is remembered to recognise its repeats.
+REPEAT_HORIZON = "1 hour"
+
+
+def _run(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _trigger(writer, trigger: dict | None):
+    return writer.trigger(**(trigger or {"availableNow": True}))
+
+
+def _days(n: int) -> str:
+    return f"{n} days"
+
+
+# --------------------------------------------------------------------------
+# Loads with de-duplication
+# --------------------------------------------------------------------------
+
+def drop_repeated_rows(stream: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
+    """Drop rows identical in every column to a row delivered within ``horizon``.
+
+    The arrival time is the micro-batch time (recorded in the offset log, so a
+    replayed batch sees the same time). NULLs compare equal.
+    """
+    cols = stream.columns
+    return (stream.withColumn("_arrived_at", F.current_timestamp())
+            .withWatermark("_arrived_at", horizon)
+            .dropDuplicatesWithinWatermark(cols)
+            .drop("_arrived_at"))
+
+
+def start_transactions_dedup(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                             horizon: str = REPEAT_HORIZON) -> StreamingQuery:
+    """Append the distinct rows of the transaction feed to the Parquet folder ``target``."""
+    writer = (drop_repeated_rows(stream, horizon).writeStream.format("parquet")
+              .option("path", target).option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(writer, trigger).start()
+
+
+def first_arrival_per_key(stream: DataFrame, key: str, event_time: str, max_lateness_days: int) -> DataFrame:
+    """Keep the first arrival of each ``key``.
+
+    The state for a key lives until the event-time watermark (newest event
+    time minus the feed's lateness bound) passes the row's event time, and a
+    row is never older than that bound, so no row is dropped as late.
+    """
+    return stream.withWatermark(event_time, _days(max_lateness_days + 1)).dropDuplicatesWithinWatermark([key])
+
+
+def start_order_items_load(stream: DataFrame, target: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Append the first arrival of every item id to the Parquet folder ``target``."""
+    writer = (first_arrival_per_key(stream, "id", "created_at", SHOP_LATENESS_DAYS).writeStream
+              .format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _trigger(writer, trigger).start()
+
+
+# --------------------------------------------------------------------------
+# Monthly completed orders
+# --------------------------------------------------------------------------
+
+MONTH_USER_SCHEMA = T.StructType([
+    T.StructField("month_year", T.StringType()), T.StructField("user_id", T.LongType()),
+    T.StructField("orders", T.LongType())])
+
+
+def month_user_table(spark: SparkSession, path: str) -> KeyedTable:
+    # Bucketed by month: a micro-batch rewrites only the months it touches.
+    return KeyedTable(spark, path, MONTH_USER_SCHEMA, ["month_year", "user_id"], num_buckets=64,
+                      bucket_by=["month_year"])
+
+
+def start_monthly_completed_orders(orders: DataFrame, table: KeyedTable, checkpoint: str,
+                                   start: str = PERIOD[0], end: str = PERIOD[1],
+                                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep per-(month, user) completed-order counts current in ``table``.
+
+    The streaming aggregation is keyed by month start and user; its
+    watermark (lateness bound plus a month) lets a late row still reach its
+    month and then frees the month's state. In update mode each micro-batch
+    emits the changed counts, which replace the stored ones.
+    """
+    months = (orders.filter((F.col("status") == COMPLETE) & in_period("created_at", start, end))
+              .select(F.date_trunc("month", "created_at").alias("month_start"), "user_id"))
+    counts = (months.withWatermark("month_start", _days(SHOP_LATENESS_DAYS + 32))
+              .groupBy("month_start", "user_id").agg(F.count(F.lit(1)).alias("orders")))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(period_label("month_start").alias("month_year"), "user_id", "orders").persist()
+        table.upsert(rows, batch_id=batch_id)
+        rows.unpersist()
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, trigger).start()
+
+
+def monthly_completed_orders_result(table: KeyedTable) -> DataFrame:
+    return (table.read().groupBy("month_year")
+            .agg(F.count("user_id").alias("total_user"), F.sum("orders").cast("bigint").alias("total_order"))
+            .orderBy("month_year"))
+
+
+# --------------------------------------------------------------------------
+# Daily category revenue
+# --------------------------------------------------------------------------
+
+DAILY_SCHEMA = T.StructType([
+    T.StructField("dates", T.StringType()), T.StructField("product_category", T.StringType()),
+    T.StructField("items", T.LongType()), T.StructField("revenue", T.DecimalType(38, 2))])
+
+
+def daily_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, DAILY_SCHEMA, ["dates", "product_category"], num_buckets=16)
+
+
+def start_daily_category_revenue(items: DataFrame, products: DataFrame, table: KeyedTable, checkpoint: str,
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """Add each micro-batch's first-arrival items, per day and category, into ``table``."""
+    prod = products.select(F.col("id").alias("product_id"), F.col("category").alias("product_category"))
+    fresh = first_arrival_per_key(items, "id", "created_at", SHOP_LATENESS_DAYS).join(prod, "product_id")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy(period_label("created_at", "day").alias("dates"), "product_category").agg(
+            F.count(F.lit(1)).alias("items"),
+            F.coalesce(F.sum("sale_price"), F.lit(0)).cast("decimal(38,2)").alias("revenue")).persist()
+        table.upsert(delta, add_combine(["dates", "product_category"], sums=["items", "revenue"]), batch_id)
+        delta.unpersist()
+
+    writer = fresh.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, trigger).start()
+
+
+# --------------------------------------------------------------------------
+# RFM metrics
+# --------------------------------------------------------------------------
+
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("first_date", T.DateType()),
+    T.StructField("last_date", T.DateType()), T.StructField("rows", T.LongType()),
+    T.StructField("amount_sum", T.DecimalType(38, 2))])
+
+
+def customer_totals_table(spark: SparkSession, path: str, num_buckets: int = 64) -> KeyedTable:
+    return KeyedTable(spark, path, TOTALS_SCHEMA, ["customer_id"], num_buckets=num_buckets)
+
+
+def start_rfm_metrics(txns: DataFrame, table: KeyedTable, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Merge each micro-batch's cleaned rows into per-customer totals in ``table``.
+
+    Totals (first and last date, row count, amount sum) merge by min, max
+    and addition, so only the customers of a micro-batch are touched; the
+    RFM metrics are derived from them on read.
+    """
+    clean = clean_transactions(txns)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        delta = customer_totals(batch).persist()
+        table.upsert(delta, add_combine(["customer_id"], sums=["rows", "amount_sum"], mins=["first_date"],
+                                        maxs=["last_date"]), batch_id)
+        delta.unpersist()
+
+    writer = clean.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, trigger).start()
+
+
+# --------------------------------------------------------------------------
+# Cohort activity
+# --------------------------------------------------------------------------
+
+PURCHASE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.LongType()), T.StructField("user_id", T.LongType()),
+    T.StructField("date", T.TimestampType()), T.StructField("sale_price", T.DecimalType(18, 2))])
+PURCHASE_KEYS = ["order_id", "product_id", "quantity", "user_id", "date"]
+
+USER_MONTH_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("month_start", T.TimestampType()),
+    T.StructField("amount", T.DecimalType(38, 2))])
+
+
+def purchases_table(spark: SparkSession, path: str) -> KeyedTable:
+    # One user's purchases share a bucket, so their month rollup is local.
+    return KeyedTable(spark, path, PURCHASE_SCHEMA, PURCHASE_KEYS, num_buckets=64, bucket_by=["user_id"])
+
+
+def user_month_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, USER_MONTH_SCHEMA, ["user_id", "month_start"], num_buckets=64,
+                      bucket_by=["user_id"])
+
+
+def start_cohort_activity(items: DataFrame, orders: DataFrame, purchases: KeyedTable, user_months: KeyedTable,
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep clean purchases and per-(user, month) amounts current as items arrive.
+
+    Items meet the static order table on ``order_id``; a micro-batch's
+    purchases merge into ``purchases`` keeping the lowest price per
+    (order, product, quantity), and the month amounts of the users it
+    touched are recomputed from their purchases. Cohorts are assigned on
+    read, so a late first purchase moves its user's later months.
+    """
+    o = orders.filter((F.col("status") == COMPLETE) & F.col("user_id").isNotNull() & (F.col("num_of_item") > 0)) \
+        .select("order_id", "user_id", F.col("created_at").alias("date"), F.col("num_of_item").alias("quantity"))
+    paired = items.filter(F.col("sale_price") > 0).select("order_id", "product_id", "sale_price").join(o, "order_id")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy(*PURCHASE_KEYS).agg(F.min("sale_price").alias("sale_price")).persist()
+        purchases.upsert(delta, add_combine(PURCHASE_KEYS, mins=["sale_price"]), batch_id)
+        users = delta.select("user_id").distinct()
+        touched = purchases.read().join(users, "user_id", "left_semi")
+        rollup = touched.groupBy("user_id", F.date_trunc("month", "date").alias("month_start")).agg(
+            F.sum(F.col("sale_price") * F.col("quantity")).cast("decimal(38,2)").alias("amount"))
+        user_months.upsert(rollup, batch_id=batch_id)
+        delta.unpersist()
+
+    writer = paired.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, trigger).start()
+
+
+def cohort_activity_result(user_months: KeyedTable) -> DataFrame:
+    um = user_months.read()
+    first = um.groupBy("user_id").agg(F.min("month_start").alias("_first"))
+    tagged = um.join(first, "user_id").select(
+        period_label("_first").alias("cohort_date"), month_index("month_start", "_first").alias("index"),
+        "user_id", "amount")
+    return tagged.groupBy("cohort_date", "index").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+
+
+# --------------------------------------------------------------------------
+# Jobs over a folder of raw tables
+# --------------------------------------------------------------------------
+
+def _feed(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    return read_feed(spark, source_dir, schema, f"{name}.parquet")
+
+
+def transactions_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    folder = state_folder(spark, "stream_transactions_dedup", table_path(source_dir, "bank_transactions"))
+    _run(start_transactions_dedup(_feed(spark, source_dir, "bank_transactions", BANK_TRANSACTIONS),
+                                  f"{folder}/table", f"{folder}/checkpoint"))
+    return spark.read.schema(BANK_TRANSACTIONS).parquet(f"{folder}/table")
+
+
+def order_items_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    folder = state_folder(spark, "stream_order_items_load", table_path(source_dir, "shop_order_items"))
+    _run(start_order_items_load(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
+                                f"{folder}/table", f"{folder}/checkpoint"))
+    return spark.read.schema(SHOP_ORDER_ITEMS).parquet(f"{folder}/table")
+
+
+def monthly_completed_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    folder = state_folder(spark, "stream_monthly_completed_orders", table_path(source_dir, "shop_orders"))
+    table = month_user_table(spark, f"{folder}/table")
+    _run(start_monthly_completed_orders(_feed(spark, source_dir, "shop_orders", SHOP_ORDERS), table,
+                                        f"{folder}/checkpoint"))
+    return monthly_completed_orders_result(table)
+
+
+def daily_category_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    folder = state_folder(spark, "stream_daily_category_revenue", table_path(source_dir, "shop_order_items"),
+                          table_path(source_dir, "shop_products"))
+    table = daily_table(spark, f"{folder}/table")
+    _run(start_daily_category_revenue(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
+                                      load(spark, source_dir, "shop_products"), table, f"{folder}/checkpoint"))
+    return table.read()
+
+
+def rfm_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    folder = state_folder(spark, "stream_rfm_metrics", table_path(source_dir, "bank_transactions"))
+    table = customer_totals_table(spark, f"{folder}/table")
+    _run(start_rfm_metrics(_feed(spark, source_dir, "bank_transactions", BANK_TRANSACTIONS), table,
+                           f"{folder}/checkpoint"))
+    return metrics_from_totals(table.read())
+
+
+def cohort_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    folder = state_folder(spark, "stream_cohort_activity", table_path(source_dir, "shop_order_items"),
+                          table_path(source_dir, "shop_orders"))
+    purchases = purchases_table(spark, f"{folder}/purchases")
+    user_months = user_month_table(spark, f"{folder}/user_months")
+    _run(start_cohort_activity(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
+                               load(spark, source_dir, "shop_orders"), purchases, user_months,
+                               f"{folder}/checkpoint"))
+    return cohort_activity_result(user_months)
+
+
+# Final results the streams must reach, stated over the raw tables.
+TRANSACTIONS_DEDUP_SQL = "SELECT DISTINCT * FROM bank_transactions"
+ORDER_ITEMS_LOAD_SQL = "SELECT DISTINCT * FROM shop_order_items"
+DAILY_CATEGORY_REVENUE_SQL = """
+WITH i AS (SELECT DISTINCT * FROM shop_order_items)
+SELECT strftime(i.created_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS dates, p.category AS product_category,
+       count(*) AS items, CAST(coalesce(sum(i.sale_price), 0) AS DECIMAL(38,2)) AS revenue
+FROM i JOIN shop_products p ON p.id = i.product_id GROUP BY 1, 2
+"""

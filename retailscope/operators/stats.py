@@ -113,7 +113,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def _whiskers(values: DataFrame, by: str, col: str, quartiles: DataFrame, weight: str | None) -> DataFrame:
     """Whiskers and outliers given per-group quartiles (1.5 x IQR fences)."""
     w = F.col(weight) if weight else F.lit(1)
-    fenced = values.join(F.broadcast(quartiles.select(by, "q1", "q3")), by)
+    fenced = values.join(quartiles.select(by, "q1", "q3"), by)
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr

@@ -49,7 +49,7 @@ def churn_pipeline(seed: int = 7) -> Pipeline:
                       handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + [f"{c}_v" for c in CATEGORICAL], outputCol="features",
                         handleInvalid="keep"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=60, stepSize=0.1, seed=seed),
+        GBTClassifier(featuresCol="features", labelCol="label", maxDepth=2, maxIter=150, stepSize=0.1, seed=seed),
     ]
     return Pipeline(stages=stages)
 

@@ -8,8 +8,9 @@ here compute the same positions in parallel:
    ties still spread) and fixed as literals; every row gets a range bucket
    from a balanced tree of comparisons with them. Split points only affect
    balance, never the result.
-2. The rows per (bucket, group) form a small table whose running sums give
-   each bucket's offset within its group.
+2. The rows per (bucket, group) give each bucket's offset within its group:
+   for a global order the few bucket sizes are collected and the offsets
+   become literals; per group they form a small table joined back.
 3. A window partitioned by (bucket, group) numbers the rows; the position is
    the bucket offset plus the row number.
 """
@@ -107,20 +108,12 @@ def range_bucket(df: DataFrame, order: Sequence[OrderKey | str], num_rows: int |
     keys = _norm(order)
     spark = df.sparkSession
     n = df.count() if num_rows is None else num_rows
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    buckets = max(1, min(MAX_BUCKETS, max(parallelism, math.ceil(n / ROWS_PER_BUCKET))))
-    if n <= buckets * 4:
-        buckets = 1
+    buckets = _bucket_count(n, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     if buckets == 1:
         return F.lit(0), 1
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
     sample = [tuple(r) for r in df.select(*[k for k, _ in keys]).sample(False, fraction, seed).collect()]
-    sample.sort(key=functools.cmp_to_key(_compare_keys(keys)))
-    splits: list[tuple] = []
-    for j in range(1, buckets):
-        cand = sample[min(len(sample) - 1, (j * len(sample)) // buckets)]
-        if not splits or _compare_keys(keys)(cand, splits[-1]) > 0:
-            splits.append(cand)
+    splits = _splits(sample, keys, buckets)
     if not splits:
         return F.lit(0), 1
     return _bucket_tree(keys, splits, 0, len(splits)), len(splits) + 1
@@ -174,15 +167,76 @@ def tile_of_position(pos: Column, total: Column, n: int) -> Column:
     return F.when(pos < cut, first).otherwise(rest).cast("bigint")
 
 
-def global_ntile(df: DataFrame, order: Sequence[OrderKey | str], n: int, out_col: str) -> DataFrame:
-    """Add ``out_col`` = ``ntile(n) OVER (ORDER BY order)`` without a global window.
+def _bucket_count(n: int, parallelism: int) -> int:
+    buckets = max(1, min(MAX_BUCKETS, max(parallelism, math.ceil(n / ROWS_PER_BUCKET))))
+    return 1 if n <= buckets * 4 else buckets
+
 
-    ``order`` should end with a unique key so the result is deterministic.
-    The input is scanned several times (count, sample, bucket counts, final
-    pass), so callers pass a checkpointed or cheap DataFrame.
+def _splits(sample: list[tuple], keys: list[OrderKey], buckets: int) -> list[tuple]:
+    cmp = _compare_keys(keys)
+    sample = sorted(sample, key=functools.cmp_to_key(cmp))
+    splits: list[tuple] = []
+    for j in range(1, buckets):
+        if not sample:
+            break
+        cand = sample[min(len(sample) - 1, (j * len(sample)) // buckets)]
+        if not splits or cmp(cand, splits[-1]) > 0:
+            splits.append(cand)
+    return splits
+
+
+def global_ntiles(df: DataFrame, tiles: Sequence[tuple[Sequence[OrderKey | str], int, str]],
+                  seed: int = 17) -> DataFrame:
+    """Add several ``ntile(n) OVER (ORDER BY order)`` columns without a global window.
+
+    ``tiles`` lists ``(order, n, out_col)``; each ``order`` should end with a
+    unique key so the result is deterministic. All orderings share one
+    count, one bounded sample (split points for every ordering) and one
+    aggregation of rows per (ordering, bucket); the bucket offsets (at most
+    ``MAX_BUCKETS`` per ordering) then enter the plan as literal arrays, so
+    each tile costs one window shuffle and no join. The input is read by
+    each of those passes, so callers pass a checkpointed or cheap frame.
     """
-    pos = ordered_positions(df, order, start_col="_pos", size_col="_n")
-    return pos.withColumn(out_col, tile_of_position(F.col("_pos"), F.col("_n"), n)).drop("_pos", "_n")
+    specs = [(_norm(order), n, out) for order, n, out in tiles]
+    spark = df.sparkSession
+    total = df.count()
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = _bucket_count(total, parallelism)
+    cols = sorted({k for keys, _, _ in specs for k, _ in keys})
+    if buckets > 1:
+        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+        sample = [r.asDict() for r in df.select(*cols).sample(False, fraction, seed).collect()]
+    else:
+        sample = []
+    exprs = []
+    for keys, _, _ in specs:
+        splits = _splits([tuple(r[k] for k, _ in keys) for r in sample], keys, buckets)
+        exprs.append(_bucket_tree(keys, splits, 0, len(splits)) if splits else F.lit(0))
+    tagged = df.select("*", *[e.alias(f"_b{i}") for i, e in enumerate(exprs)])
+    per_bucket = tagged.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("t"), F.col(f"_b{i}").alias("b")) for i in range(len(specs))])).alias("x")) \
+        .groupBy("x.t", "x.b").count().collect()
+    sizes: dict[int, dict[int, int]] = {}
+    for r in per_bucket:
+        sizes.setdefault(r["t"], {})[r["b"]] = r["count"]
+    out = tagged
+    for i, (keys, n, out_col) in enumerate(specs):
+        width = max(sizes.get(i, {0: 0}).keys()) + 1 if sizes.get(i) else 1
+        offsets, acc = [], 0
+        for b in range(width):
+            offsets.append(acc)
+            acc += sizes.get(i, {}).get(b, 0)
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(f"_b{i}") + 1)
+        w = Window.partitionBy(f"_b{i}").orderBy(
+            *[F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys])
+        pos = offset + F.row_number().over(w) - 1
+        out = out.withColumn(out_col, tile_of_position(pos, F.lit(total).cast("bigint"), n))
+    return out.drop(*[f"_b{i}" for i in range(len(specs))])
+
+
+def global_ntile(df: DataFrame, order: Sequence[OrderKey | str], n: int, out_col: str) -> DataFrame:
+    """Add ``out_col`` = ``ntile(n) OVER (ORDER BY order)`` without a global window."""
+    return global_ntiles(df, [(order, n, out_col)])
 
 
 def dense_rank_top(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column], k: int,

@@ -101,36 +101,33 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` as ``(col_x, col_y, corr)``.
 
     Each pair uses the rows where both values are present (NULL and NaN are
-    missing). The co-moments come from one global aggregate of
-    ``regr_sxy``/``regr_sxx``/``regr_syy`` per unordered pair, which skip
-    incomplete rows and merge partial results exactly. ``corr`` is NULL with
-    fewer than two complete rows or a constant column; the diagonal is 1
-    wherever it is defined.
+    missing). Every row is expanded into one ``(pair, x, y)`` row per
+    unordered pair, and one aggregation per pair computes the co-moments with
+    ``regr_count``/``regr_sxy``/``regr_sxx``/``regr_syy``, which skip
+    incomplete rows and merge partial results exactly; the shuffle carries
+    one partial row per pair and partition. ``corr`` is NULL with fewer than
+    two complete rows or a constant column; the diagonal is 1 wherever it is
+    defined.
     """
     cols = list(cols)
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            tag = f"{i}_{cols.index(y)}"
-            aggs += [
-                F.regr_count(F.col(y), F.col(x)).alias(f"n_{tag}"),
-                F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy_{tag}"),
-                F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx_{tag}"),
-                F.regr_syy(F.col(y), F.col(x)).alias(f"syy_{tag}"),
-            ]
-    moments = clean.agg(*aggs)
-    cells = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            a, b = (i, j) if i <= j else (j, i)
-            tag = f"{a}_{b}"
-            n, sxy, sxx, syy = (F.col(f"{p}_{tag}") for p in ("n", "sxy", "sxx", "syy"))
-            defined = (n >= 2) & (sxx > 0) & (syy > 0)
-            value = F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy)
-            corr = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value)))
-            cells.append(F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), corr.alias("corr")))
-    return moments.select(F.explode(F.array(*cells)).alias("c")).select("c.col_x", "c.col_y", "c.corr")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    expanded = clean.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y"))
+        for i, j in pairs])).alias("p")).select("p.*")
+    moments = expanded.groupBy("i", "j").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    corr = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value)))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = moments.select("i", "j", corr.alias("corr"))
+    mirrored = both.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr")
+    return both.unionByName(mirrored).select(
+        F.element_at(names, F.col("i") + 1).alias("col_x"), F.element_at(names, F.col("j") + 1).alias("col_y"),
+        "corr")
 
 
 def _whiskers(values: DataFrame, by: str, col: str, quartiles: DataFrame, weight: str | None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailscope.functions.text import rounded_ratio, zero_digits_to_one
-from retailscope.operators.ranking import global_ntile
+from retailscope.operators.ranking import global_ntiles
 from retailscope.operators.cleaning import value_range
 from retailscope.plans.transactions import (clean_transactions, drop_incomplete_transactions,
                                             drop_invalid_gender, duplicate_transaction_ids,
@@ -107,9 +107,11 @@ FROM c GROUP BY customer_id
 
 def rfm_scores(metrics: DataFrame, n: int = 5) -> DataFrame:
     """Ascending quintile of each metric (ties broken by customer id) and the cell text."""
-    scored = global_ntile(metrics, [("recency", True), ("customer_id", True)], n, "rfm_recency")
-    scored = global_ntile(scored, [("frequency", True), ("customer_id", True)], n, "rfm_frequency")
-    scored = global_ntile(scored, [("monetary", True), ("customer_id", True)], n, "rfm_monetary")
+    scored = global_ntiles(metrics, [
+        ([("recency", True), ("customer_id", True)], n, "rfm_recency"),
+        ([("frequency", True), ("customer_id", True)], n, "rfm_frequency"),
+        ([("monetary", True), ("customer_id", True)], n, "rfm_monetary"),
+    ])
     cell = F.concat(*[F.col(c).cast("string") for c in ("rfm_recency", "rfm_frequency", "rfm_monetary")])
     return scored.select("customer_id", "rfm_recency", "rfm_frequency", "rfm_monetary", cell.alias("rfm_cell"))
 
@@ -178,9 +180,11 @@ def rfm_scores_since_last(clean: DataFrame, as_of: str = "2022-01-01", n: int =
         F.count(F.lit(1)).alias("frequency"),
         F.sum("transaction_amount_inr").cast("decimal(38,2)").alias("monetary"),
     ).checkpoint()
-    scored = global_ntile(metrics, [("recency", False), ("customer_id", True)], n, "r")
-    scored = global_ntile(scored, [("frequency", True), ("customer_id", True)], n, "f")
-    scored = global_ntile(scored, [("monetary", True), ("customer_id", True)], n, "m")
+    scored = global_ntiles(metrics, [
+        ([("recency", False), ("customer_id", True)], n, "r"),
+        ([("frequency", True), ("customer_id", True)], n, "f"),
+        ([("monetary", True), ("customer_id", True)], n, "m"),
+    ])
     return scored.select("customer_id", "recency", "frequency", "monetary", "r", "f", "m",
                          F.concat(*[F.col(c).cast("string") for c in ("r", "f", "m")]).alias("rfm_cell"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import half_up_tenths, nan_to_null
 from retailscope.operators.ranking import ordered_positions
+from retailscope.session import checkpoint_root
 
 
 def outcome_by_factor(df: DataFrame, factor: Column | str, outcome: str = "exited",
@@ -71,7 +72,9 @@ def approx_distinct(df: DataFrame, group_cols: Sequence[str], col: str, out_col:
     while large groups never shuffle their distinct values.
     """
     groups = list(group_cols)
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(col, rsd).alias("_est"), *extra_aggs)
+    checkpoint_root(df.sparkSession)
+    # One row per group, read by both branches below: computed once.
+    est = df.groupBy(*groups).agg(F.approx_count_distinct(col, rsd).alias("_est"), *extra_aggs).checkpoint()
     small = est.filter(F.col("_est") < exact_below).select(*groups)
     cond = [F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
     rows = df.alias("r").join(small.alias("s"), cond, "left_semi")

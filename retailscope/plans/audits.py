@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.operators.joins import join_hot_split
 from retailscope.operators.keyed import KeyedTable
 from retailscope.session import state_folder, use_utc
 from retailscope.sources.sinks import replace_table
@@ -38,9 +39,13 @@ WHERE o.num_of_item IS NULL OR o.num_of_item <> coalesce(c.item_rows, 0)
 
 
 def orphan_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct item rows whose product id is not in the catalogue."""
-    known = products.select(F.col("id").alias("product_id"))
-    return items.select(*ITEM_COLUMNS).join(known, "product_id", "left_anti") \
+    """Distinct item rows whose product id is not in the catalogue.
+
+    The anti join sends a best-selling product's rows through a broadcast of
+    its catalogue row instead of one shuffle partition.
+    """
+    known = products.select(F.col("id").alias("product_id")).dropDuplicates(["product_id"])
+    return join_hot_split(items.select(*ITEM_COLUMNS), known, "product_id", "left_anti") \
         .dropDuplicates(["id"]).select(*ITEM_COLUMNS)
 
 
@@ -62,7 +67,7 @@ def item_checks(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     known_products = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_has_product")) \
         .dropDuplicates(["product_id"])
     known_orders = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
-    j = per_id.join(known_products, "product_id", "left").join(known_orders, "order_id", "left")
+    j = join_hot_split(per_id, known_products, "product_id", "left").join(known_orders, "order_id", "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_price").isNull() | (F.col("sale_price") <= 0), F.lit("bad_price")),
         F.when(F.col("_has_product").isNull(), F.lit("unknown_product")),

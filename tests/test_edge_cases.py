@@ -274,3 +274,29 @@ def test_box_stats_interpolates(spark):
     rows = {r.g: r for r in box_stats(df, "g", "x").collect()}
     assert (rows[0].q1, rows[0].median, rows[0].q3) == (1.75, 2.5, 3.25)
     assert rows[1].n == 1 and rows[1].median == 5.0
+
+
+def test_hot_key_split_equals_plain_join(spark):
+    from retailscope.operators.joins import join_hot_split
+    big = spark.createDataFrame([(k, i) for i, k in enumerate([7] * 50 + [1, 2, 3, None, 99] * 3)], "k long, v long")
+    lookup = spark.createDataFrame([(7, "hot"), (1, "a"), (2, "b"), (3, "c")], "k long, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        split = join_hot_split(big, lookup, "k", how, min_rows=10)
+        plain = big.join(lookup, "k", how)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0, how
+
+
+def test_reports_with_hot_keys_split(spark, data_dir):
+    import os
+    from retailscope.sources.tables import load
+    src = os.path.join(data_dir, "sf0.01")
+    items, products, orders = (load(spark, src, t) for t in ("shop_order_items", "shop_products", "shop_orders"))
+    for split, plain in [
+        (sales.monthly_ranked_products(items, products, hot_rows=50), sales.monthly_ranked_products(items, products)),
+        (sales.category_profit(orders, items, products, hot_rows=5), sales.category_profit(orders, items, products)),
+    ]:
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    purchases = cohorts.clean_purchases(orders, items)
+    split = cohorts.cohort_index(purchases, hot_rows=5)
+    plain = cohorts.cohort_index(purchases)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0

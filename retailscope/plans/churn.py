@@ -82,6 +82,26 @@ def churn_by_age_group(customers: DataFrame) -> DataFrame:
     return rates.select("bin_index", labels.alias("age_group"), "retained", "churned", "churn_rate")
 
 
+# Balance bands: zero balances on their own, then right-closed steps of 50,000.
+BALANCE_EDGES = [0, 50_000, 100_000, 150_000, float("inf")]
+BALANCE_LABELS = ["0", "0-50k", "50k-100k", "100k-150k", ">150k"]
+
+
+def churn_by_balance_band(customers: DataFrame) -> DataFrame:
+    """Churn per account-balance band, zero balances as their own band.
+
+    Bands: exactly 0, then (0, 50k], (50k, 100k], (100k, 150k] and above
+    150k. NULL, NaN and negative balances are left out; empty bands are
+    absent.
+    """
+    b = nan_to_null("balance")
+    index = F.when(b == 0, F.lit(1)).otherwise(bin_position(b, BALANCE_EDGES) + 1)
+    rows = customers.select(index.cast("int").alias("bin_index"), OUTCOME)
+    rates = outcome_by_factor(rows, "bin_index", OUTCOME)
+    labels = F.element_at(F.array(*[F.lit(x) for x in BALANCE_LABELS]), F.col("bin_index"))
+    return rates.select("bin_index", labels.alias("balance_band"), "retained", "churned", "churn_rate")
+
+
 def _rate_sql(factor_expr: str, name: str, where: str) -> str:
     return (f"SELECT {factor_expr} AS {name}, count(*) FILTER (WHERE exited = 0) AS retained, "
             f"count(*) FILTER (WHERE exited = 1) AS churned, avg(CAST(exited AS DOUBLE)) AS churn_rate "
@@ -94,6 +114,13 @@ CHURN_BY_PRODUCT_COUNT_SQL = _rate_sql("num_of_products", "num_of_products", "nu
 CHURN_BY_ACTIVITY_SQL = _rate_sql("is_active_member", "is_active_member", "is_active_member IS NOT NULL")
 _AGE_BIN_SQL = ("CASE WHEN age > 0 AND age <= 30 THEN 1 WHEN age > 30 AND age <= 40 THEN 2 "
                 "WHEN age > 40 AND age <= 50 THEN 3 WHEN age > 50 AND age <= 60 THEN 4 WHEN age > 60 THEN 5 END")
+_BALANCE_BIN_SQL = ("CASE WHEN balance = 0 THEN 1 WHEN balance > 0 AND balance <= 50000 THEN 2 "
+                    "WHEN balance > 50000 AND balance <= 100000 THEN 3 "
+                    "WHEN balance > 100000 AND balance <= 150000 THEN 4 WHEN balance > 150000 THEN 5 END")
+CHURN_BY_BALANCE_BAND_SQL = (
+    "SELECT CAST(bin_index AS INTEGER) AS bin_index, "
+    "['0','0-50k','50k-100k','100k-150k','>150k'][bin_index] AS balance_band, retained, churned, churn_rate FROM ("
+    + _rate_sql(_BALANCE_BIN_SQL, "bin_index", "balance >= 0 AND NOT isnan(balance)") + ")")
 CHURN_BY_AGE_GROUP_SQL = (
     "SELECT CAST(bin_index AS INTEGER) AS bin_index, "
     "['<30','30-40','40-50','50-60','>60'][bin_index] AS age_group, retained, churned, churn_rate FROM ("
@@ -276,6 +303,10 @@ def churn_by_balance_approx_job(spark: SparkSession, source_dir: str) -> DataFra
     return churn_by_balance_approx(_customers(spark, source_dir))
 
 
+def churn_by_balance_band_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn_by_balance_band(_customers(spark, source_dir))
+
+
 def churn_factor_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_factor_rates(_customers(spark, source_dir))
 

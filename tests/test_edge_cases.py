@@ -300,3 +300,24 @@ def test_reports_with_hot_keys_split(spark, data_dir):
     split = cohorts.cohort_index(purchases, hot_rows=5)
     plain = cohorts.cohort_index(purchases)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_new_and_returning_buyers(spark):
+    # User 1 buys in January and again twice in March; user 2 first buys in
+    # March; user 3's only order is cancelled and user 4's has no user, so
+    # neither counts; a zero-price item is not a clean purchase.
+    orders = frame(spark, SHOP_ORDERS, [
+        order(1, 1, "2021-01-31 23:59:59"), order(2, 1, "2021-03-01 00:00:00"), order(3, 1, "2021-03-20 12:00:00"),
+        order(4, 2, "2021-03-05 08:00:00"), order(5, 3, "2021-01-10", status="Cancelled"),
+        order(6, None, "2021-01-10"), order(7, 2, "2021-03-06")])
+    items = frame(spark, SHOP_ORDER_ITEMS, [
+        item(1, 1, 1, 5, 10, "2021-01-31 23:59:59"), item(2, 2, 1, 5, 20, "2021-03-01 00:00:00"),
+        item(3, 3, 1, 6, 5, "2021-03-20 12:00:00"), item(4, 4, 2, 6, 7.5, "2021-03-05 08:00:00"),
+        item(5, 5, 3, 6, 99, "2021-01-10"), item(6, 6, None, 6, 99, "2021-01-10"),
+        item(7, 7, 2, 6, 0, "2021-03-06")])
+    purchases = cohorts.clean_purchases(orders, items)
+    rows = [tuple(r) for r in cohorts.monthly_new_vs_returning_buyers(purchases).collect()]
+    assert rows == [("2021-01", 1, 1, 0, Decimal("10.00"), Decimal("0.00")),
+                    ("2021-03", 2, 1, 1, Decimal("7.50"), Decimal("25.00"))]
+    matrix = {r.cohort_date: r.m1 for r in cohorts.cohort_matrix(purchases).collect()}
+    assert matrix == {"2021-01": 1, "2021-03": 1}

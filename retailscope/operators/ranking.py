@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OrderKey = tuple[str, bool]  # (column, ascending)
 
@@ -35,14 +36,26 @@ def _norm(order: Sequence[OrderKey | str]) -> list[OrderKey]:
     return [(o, True) if isinstance(o, str) else (o[0], bool(o[1])) for o in order]
 
 
+def _is_nan(v) -> bool:
+    return isinstance(v, float) and math.isnan(v)
+
+
 def _compare_values(a, b, ascending: bool) -> int:
-    """Spark's default ordering: ascending puts NULL first, descending last."""
+    """Spark's default ordering: ascending puts NULL first, descending last.
+
+    As in Spark, NaN equals NaN and sorts above every other number.
+    """
     if a is None and b is None:
         return 0
     if a is None:
         return -1 if ascending else 1
     if b is None:
         return 1 if ascending else -1
+    if _is_nan(a) or _is_nan(b):
+        if _is_nan(a) and _is_nan(b):
+            return 0
+        less = _is_nan(b)
+        return (-1 if less else 1) if ascending else (1 if less else -1)
     if a == b:
         return 0
     less = a < b
@@ -88,14 +101,94 @@ def _at_or_before(order: list[OrderKey], split: tuple) -> Column:
     return expr
 
 
-def _bucket_tree(order: list[OrderKey], splits: list[tuple], lo: int, hi: int) -> Column:
+def _column_tree(order: list[OrderKey], splits: list[tuple], lo: int, hi: int) -> Column:
     """Bucket in [lo, hi]: the first split the row key does not exceed."""
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
     return F.when(
-        _at_or_before(order, splits[mid]), _bucket_tree(order, splits, lo, mid)
-    ).otherwise(_bucket_tree(order, splits, mid + 1, hi))
+        _at_or_before(order, splits[mid]), _column_tree(order, splits, lo, mid)
+    ).otherwise(_column_tree(order, splits, mid + 1, hi))
+
+
+def _sql_literal(value, dtype: T.DataType) -> str | None:
+    """``value`` as a SQL literal of type ``dtype``, or None when not expressible here.
+
+    Strings travel as UTF-8 hex, so no quoting or escaping setting can
+    change them.
+    """
+    if isinstance(dtype, T.StringType):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return f"CAST({int(value)} AS {dtype.simpleString()})"
+    if isinstance(dtype, T.DecimalType):
+        return f"CAST('{format(value, 'f')}' AS {dtype.simpleString()})"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        v = float(value)
+        text = "NaN" if math.isnan(v) else ("Infinity" if v > 0 else "-Infinity") if math.isinf(v) else repr(v)
+        return f"CAST('{text}' AS {dtype.simpleString()})"
+    if isinstance(dtype, T.DateType):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(dtype, T.BooleanType):
+        return "TRUE" if value else "FALSE"
+    return None
+
+
+def _sql_tree(order: list[OrderKey], splits: list[tuple], types: list[T.DataType]) -> str | None:
+    """The bucket expression of ``_column_tree`` as one SQL expression text."""
+    lits: list[list[str | None]] = []
+    for split in splits:
+        row = []
+        for v, t in zip(split, types):
+            lit = None if v is None else _sql_literal(v, t)
+            if v is not None and lit is None:
+                return None
+            row.append(lit)
+        lits.append(row)
+    cols = ["`" + name.replace("`", "``") + "`" for name, _ in order]
+
+    def before(i: int, lit: str | None) -> str:
+        asc = order[i][1]
+        c = cols[i]
+        if lit is None:
+            return f"({c} IS NOT NULL)" if not asc else "FALSE"
+        if asc:
+            return f"({c} IS NULL OR coalesce({c} < {lit}, FALSE))"
+        return f"({c} IS NOT NULL AND coalesce({c} > {lit}, FALSE))"
+
+    def same(i: int, lit: str | None) -> str:
+        return f"({cols[i]} IS NULL)" if lit is None else f"coalesce({cols[i]} = {lit}, FALSE)"
+
+    def at_or_before(row: list[str | None]) -> str:
+        expr = None
+        for i in reversed(range(len(order))):
+            last = same(i, row[i]) if expr is None else f"({same(i, row[i])} AND {expr})"
+            expr = f"({before(i, row[i])} OR {last})"
+        return expr
+
+    def tree(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi) // 2
+        return f"CASE WHEN {at_or_before(lits[mid])} THEN {tree(lo, mid)} ELSE {tree(mid + 1, hi)} END"
+
+    return tree(0, len(splits))
+
+
+def _bucket_tree(order: list[OrderKey], splits: list[tuple], schema: T.StructType) -> Column:
+    """Bucket index of a row: the first split its key does not exceed (0..len(splits)).
+
+    The comparisons form a balanced tree, so a row takes about log2(buckets)
+    of them. The tree is handed to Spark as one SQL expression (a few
+    hundred split points would otherwise cost thousands of round trips to
+    build column by column); key types without a literal form here fall
+    back to building it from columns.
+    """
+    types = [schema[name].dataType for name, _ in order]
+    text = _sql_tree(order, splits, types)
+    if text is not None:
+        return F.expr(text)
+    return _column_tree(order, splits, 0, len(splits))
 
 
 def range_bucket(df: DataFrame, order: Sequence[OrderKey | str], num_rows: int | None = None,
@@ -116,7 +209,7 @@ def range_bucket(df: DataFrame, order: Sequence[OrderKey | str], num_rows: int |
     splits = _splits(sample, keys, buckets)
     if not splits:
         return F.lit(0), 1
-    return _bucket_tree(keys, splits, 0, len(splits)), len(splits) + 1
+    return _bucket_tree(keys, splits, df.schema), len(splits) + 1
 
 
 def ordered_positions(df: DataFrame, order: Sequence[OrderKey | str],
@@ -149,7 +242,11 @@ def ordered_positions(df: DataFrame, order: Sequence[OrderKey | str],
         *[F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys]
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = tagged.withColumn("_run", F.sum("_w").over(within))
-    out = ranked.join(offsets, ["_bucket", *groups], "inner")
+    # NULL is a group of its own, so the group keys join null-safely.
+    r, o = ranked.alias("_r"), offsets.alias("_o")
+    cond = [F.col("_r._bucket") == F.col("_o._bucket")]
+    cond += [F.col(f"_r.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in groups]
+    out = r.join(o, cond, "inner").select("_r.*", "_o._offset", f"_o.{size_col}")
     return out.withColumn(start_col, (F.col("_offset") + F.col("_run") - F.col("_w")).cast("bigint")) \
         .drop("_bucket", "_w", "_run", "_offset")
 
@@ -211,7 +308,7 @@ def global_ntiles(df: DataFrame, tiles: Sequence[tuple[Sequence[OrderKey | str],
     exprs = []
     for keys, _, _ in specs:
         splits = _splits([tuple(r[k] for k, _ in keys) for r in sample], keys, buckets)
-        exprs.append(_bucket_tree(keys, splits, 0, len(splits)) if splits else F.lit(0))
+        exprs.append(_bucket_tree(keys, splits, df.schema) if splits else F.lit(0))
     tagged = df.select("*", *[e.alias(f"_b{i}") for i, e in enumerate(exprs)])
     per_bucket = tagged.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("t"), F.col(f"_b{i}").alias("b")) for i in range(len(specs))])).alias("x")) \

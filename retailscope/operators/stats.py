@@ -171,7 +171,11 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """
     vals = df.select(F.col(by), nan_to_null(F.col(col).cast("double")).alias(col)) \
         .filter(F.col(by).isNotNull() & F.col(col).isNotNull())
-    distinct = vals.groupBy(by, col).agg(F.count(F.lit(1)).alias("_cnt"))
+    # The distinct values are read by the count, the split sample, the bucket
+    # sizes, the ranking window and the whiskers; a reliable checkpoint
+    # computes them once.
+    checkpoint_root(df.sparkSession)
+    distinct = vals.groupBy(by, col).agg(F.count(F.lit(1)).alias("_cnt")).checkpoint()
     pos = ordered_positions(distinct, [(col, True)], group_cols=[by], weight_col="_cnt",
                             start_col="_start", size_col="n")
     h = {p: (F.lit(p) * (F.col("n") - 1)) for p in (0.25, 0.5, 0.75)}

@@ -1,17 +1,27 @@
 """Churn prediction: learn each customer's probability of leaving.
 
-A Spark ML pipeline (imputation, one-hot encoding of country and gender,
-gradient-boosted trees) is trained on the customers that are not held out
-and scores the held-out ones. Missing values are imputed or given their
-own category, never dropped. The fitted pipeline is saved so later exports
-can be scored with ``score_customers``.
+A Spark ML pipeline (median imputation, bands of age, product count and
+zero balance, one-hot encoding, scaling and a regularised logistic
+regression) is trained on the customers that are not held out and scores
+the held-out ones. Missing values are imputed or given their own category,
+never dropped. The fitted pipeline is saved so later exports can be scored
+with ``score_customers``.
+
+Churn rises and falls with age and jumps with three or more products, so
+those enter as bands next to their raw values; a linear model over them
+ranks customers as well as boosted trees do here, and its optimiser makes
+at most ``max_iter`` passes over the cached training rows, each a single
+distributed aggregate, where boosting makes a pass per tree level.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import (Bucketizer, Imputer, OneHotEncoder, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,17 +49,27 @@ def _features(customers: DataFrame) -> DataFrame:
     return customers.select(*cols)
 
 
-def churn_pipeline(seed: int = 7) -> Pipeline:
-    """Imputation, encoding and a gradient-boosted tree classifier."""
+# Band edges: five-year age bands from 30 to 65, product counts 1 / 2 / 3 /
+# 4+, and zero against positive balance.
+AGE_EDGES = [-math.inf, 30, 35, 40, 45, 50, 55, 60, 65, math.inf]
+PRODUCT_EDGES = [-math.inf, 1.5, 2.5, 3.5, math.inf]
+BALANCE_EDGES = [-math.inf, 0.5, math.inf]
+
+
+def churn_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
+    """Imputation, banding, encoding, scaling and a logistic regression."""
     imputed = [f"{c}_f" for c in NUMERIC]
+    bands = ["age_band", "products_band", "balance_band"]
+    encoded = [f"{c}_v" for c in CATEGORICAL] + [f"{b}_v" for b in bands]
     stages = [
         Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
+        Bucketizer(splitsArray=[AGE_EDGES, PRODUCT_EDGES, BALANCE_EDGES],
+                   inputCols=["age_f", "num_of_products_f", "balance_f"], outputCols=bands, handleInvalid="keep"),
         StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=imputed + [f"{c}_v" for c in CATEGORICAL], outputCol="features",
-                        handleInvalid="keep"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxDepth=2, maxIter=150, stepSize=0.1, seed=seed),
+        OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL] + bands, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=imputed + encoded, outputCol="raw_features", handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
     ]
     return Pipeline(stages=stages)
 

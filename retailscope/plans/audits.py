@@ -45,8 +45,9 @@ def orphan_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
     its catalogue row instead of one shuffle partition.
     """
     known = products.select(F.col("id").alias("product_id")).dropDuplicates(["product_id"])
+    # Copies of a row are identical, so ``distinct`` keeps one per id.
     return join_hot_split(items.select(*ITEM_COLUMNS), known, "product_id", "left_anti") \
-        .dropDuplicates(["id"]).select(*ITEM_COLUMNS)
+        .distinct().select(*ITEM_COLUMNS)
 
 
 ORPHAN_ORDER_ITEMS_SQL = """
@@ -58,12 +59,15 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.id = i.product_id)
 def item_checks(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct item id with its row count and the checks it fails.
 
-    The feed is reduced to one row per id first (copies are identical), then
-    looked up against the catalogue and the distinct order ids with two
-    left joins; the result carries ``reasons``, an array of failed checks.
+    The feed is reduced to one row per id first, then looked up against the
+    catalogue and the distinct order ids with two left joins; the result
+    carries ``reasons``, an array of failed checks. Copies of an item row are
+    identical, so grouping on all its columns gives one row per id; with
+    only the count as aggregate it stays a hash aggregate that combines
+    copies on each executor before the shuffle (taking ``first`` of the text
+    columns would turn it into a sort of the whole feed).
     """
-    per_id = items.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ITEM_COLUMNS if c != "id"])
+    per_id = items.groupBy(*ITEM_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     known_products = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_has_product")) \
         .dropDuplicates(["product_id"])
     known_orders = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
@@ -107,8 +111,7 @@ UNION ALL SELECT id, 'repeated', n FROM d WHERE n > 1
 
 def order_status_audit(orders: DataFrame) -> DataFrame:
     """Distinct orders per raw status value, flagging values outside the canonical five."""
-    o = orders.select("order_id", "status").dropDuplicates(["order_id"])
-    return o.groupBy("status").agg(F.count(F.lit(1)).alias("orders")).withColumn(
+    return orders.groupBy("status").agg(F.count_distinct("order_id").alias("orders")).withColumn(
         "canonical", F.coalesce(F.col("status").isin(CANONICAL_STATUSES), F.lit(False)))
 
 
@@ -123,10 +126,11 @@ def orders_feed_merge(feed: DataFrame, target: KeyedTable) -> DataFrame:
     """Upsert the order feed into ``target`` keyed by ``order_id`` and return its contents.
 
     Repeated deliveries of an order are identical, so the feed is reduced to
-    one row per key before the merge; existing keys are replaced and new
-    ones inserted. Merging the same feed again changes nothing.
+    one row per key (``distinct``, a hash aggregate) before the merge;
+    existing keys are replaced and new ones inserted. Merging the same feed
+    again changes nothing.
     """
-    latest = feed.dropDuplicates(["order_id"])
+    latest = feed.distinct()
     target.upsert(latest)
     return target.read()
 

@@ -6,7 +6,7 @@ and applies an upsert by rewriting only the buckets the update touches:
 
 1. the touched buckets' current rows are read (partition pruning),
 2. merged with the update (replace by key, or a caller's combine rule),
-3. written to a staging folder inside the table (hidden, ``_staging``), and
+3. materialised by a reliable checkpoint (``spark.checkpoint.dir``), and
 4. swapped in with a dynamic partition overwrite of just those buckets.
 
 Every rewritten bucket records the batch id that produced it
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailscope.session import checkpoint_root
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -103,9 +105,11 @@ class KeyedTable:
             merged = upd
         merged = merged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
                                F.lit(bid).cast("bigint").alias("_batch"), "_bucket")
-        staging = f"{self.path}/_staging"
-        merged.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The merged rows are read from the buckets they replace; a reliable
+        # checkpoint materialises them first, so the overwrite reads nothing
+        # from the table it rewrites.
+        checkpoint_root(spark)
+        (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self.path))
 
 

@@ -320,6 +320,6 @@ def churn_csv_load(spark: SparkSession, csv_dir: str) -> DataFrame:
     return read_csv_declared(spark, csv_dir, CHURN_CUSTOMERS)
 
 
-def churn_csv_export(customers: DataFrame, csv_dir: str) -> None:
+def churn_csv_export(customers: DataFrame, csv_dir: str, mode: str = "errorifexists") -> None:
     """Write the churn table as CSV with a header (NULL as an empty field, NaN as ``nan``)."""
-    write_csv(customers, csv_dir)
+    write_csv(customers, csv_dir, mode)

@@ -42,11 +42,13 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header; NULL as an empty field, NaN as ``nan``.
 
     Text values are always quoted, so an empty string stays distinct from
-    NULL and separators inside values survive.
+    NULL and separators inside values survive. By default an existing
+    ``path`` is an error rather than replaced; pass ``mode="overwrite"`` to
+    replace it.
     """
     cols = []
     for f in df.schema.fields:
@@ -54,5 +56,5 @@ def write_csv(df: DataFrame, path: str) -> None:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(F.isnan(c), F.lit("nan")).otherwise(c.cast("string"))
         cols.append(c.alias(f.name))
-    (df.select(*cols).write.mode("overwrite").option("header", True).option("quoteAll", False)
+    (df.select(*cols).write.mode(mode).option("header", True).option("quoteAll", False)
      .option("escape", '"').option("emptyValue", '""').option("nullValue", None).csv(path))

@@ -22,13 +22,18 @@ def ts_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
-def in_period(ts: Column | str, start: str, end: str) -> Column:
+def in_period(ts: Column | str, start: str, end: str, whole_end_day: bool = False) -> Column:
     """``start <= ts <= end``, both ends inclusive.
 
     An ``end`` given as a bare date means midnight at the start of that day,
-    so the rest of that day is outside the period.
+    so the rest of that day is outside the period. ``whole_end_day=True``
+    keeps the whole day of ``end`` instead (``ts`` before the next midnight).
+    Both bounds fold to constants, so either form reaches the scan.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
+    if whole_end_day:
+        next_midnight = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp")
+        return (c >= ts_literal(start)) & (c < next_midnight)
     return c.between(ts_literal(start), ts_literal(end))
 
 

@@ -65,25 +65,46 @@ def customer_totals(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum("transaction_amount_inr").alias("amount_sum"))
 
 
-def metrics_from_totals(totals: DataFrame) -> DataFrame:
+def metrics_from_totals(totals: DataFrame, recency: str = "span", as_of: str = "2022-01-01",
+                        zero_days: str = "digits", monetary: str = "mean") -> DataFrame:
     """The reported RFM metrics from per-customer totals.
 
-    recency: first-to-last day span with every digit 0 written as 1;
-    frequency: rows; monetary: mean amount rounded to a whole number
-    (halves away from zero, computed exactly in integers).
+    By default: recency is the first-to-last day span with every digit 0
+    written as 1; frequency is the row count; monetary is the mean amount
+    rounded to a whole number (halves away from zero, computed exactly in
+    integers). Options give the apparent intent: ``recency='since_last'``
+    counts days from the last transaction to ``as_of`` (score it with
+    ``recency_ascending=False``); ``zero_days='floor'`` turns only a 0-day
+    count into 1 (``greatest(days, 1)``); ``monetary='sum'`` is the total
+    amount rounded the same way.
     """
+    if recency == "span":
+        days = F.datediff("last_date", "first_date")
+    elif recency == "since_last":
+        days = F.datediff(F.lit(as_of).cast("date"), F.col("last_date"))
+    else:
+        raise ValueError(f"recency must be 'span' or 'since_last', not {recency!r}")
+    if zero_days == "digits":
+        rec = zero_digits_to_one(days)
+    elif zero_days == "floor":
+        rec = F.greatest(days, F.lit(1))
+    else:
+        raise ValueError(f"zero_days must be 'digits' or 'floor', not {zero_days!r}")
+    if monetary not in ("mean", "sum"):
+        raise ValueError(f"monetary must be 'mean' or 'sum', not {monetary!r}")
     cents = (F.col("amount_sum") * 100).cast("decimal(38,0)")
+    den = F.col("rows") * 100 if monetary == "mean" else F.lit(100)
     return totals.select(
         "customer_id",
-        zero_digits_to_one(F.datediff("last_date", "first_date")).cast("decimal(18,0)").alias("recency"),
+        rec.cast("decimal(18,0)").alias("recency"),
         F.col("rows").cast("decimal(18,0)").alias("frequency"),
-        rounded_ratio(cents, F.col("rows") * 100, 1).cast("decimal(18,0)").alias("monetary"),
+        rounded_ratio(cents, den, 1).cast("decimal(18,0)").alias("monetary"),
     )
 
 
-def rfm_metrics(clean: DataFrame) -> DataFrame:
-    """Per customer: the reported recency, frequency and monetary values."""
-    return metrics_from_totals(customer_totals(clean))
+def rfm_metrics(clean: DataFrame, **options) -> DataFrame:
+    """Per customer: the reported recency, frequency and monetary values (options as ``metrics_from_totals``)."""
+    return metrics_from_totals(customer_totals(clean), **options)
 
 
 _CLEAN_SQL = """
@@ -105,10 +126,14 @@ FROM c GROUP BY customer_id
 """
 
 
-def rfm_scores(metrics: DataFrame, n: int = 5) -> DataFrame:
-    """Ascending quintile of each metric (ties broken by customer id) and the cell text."""
+def rfm_scores(metrics: DataFrame, n: int = 5, recency_ascending: bool = True) -> DataFrame:
+    """Ascending quintile of each metric (ties broken by customer id) and the cell text.
+
+    ``recency_ascending=False`` tiles recency from the largest value, so
+    that days since the last transaction give the most recent customers 5.
+    """
     scored = global_ntiles(metrics, [
-        ([("recency", True), ("customer_id", True)], n, "rfm_recency"),
+        ([("recency", recency_ascending), ("customer_id", True)], n, "rfm_recency"),
         ([("frequency", True), ("customer_id", True)], n, "rfm_frequency"),
         ([("monetary", True), ("customer_id", True)], n, "rfm_monetary"),
     ])

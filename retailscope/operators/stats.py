@@ -133,13 +133,14 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "corr")
 
 
-def _whiskers(values: DataFrame, by: str, col: str, quartiles: DataFrame, weight: str | None) -> DataFrame:
-    """Whiskers and outliers given per-group quartiles (1.5 x IQR fences)."""
+def _whiskers(values: DataFrame, by: str, col: str, quartiles: DataFrame, weight: str | None,
+              whis: float = 1.5) -> DataFrame:
+    """Whiskers and outliers given per-group quartiles (``whis`` x IQR fences)."""
     w = F.col(weight) if weight else F.lit(1)
     fenced = values.join(quartiles.select(by, "q1", "q3"), by)
     iqr = F.col("q3") - F.col("q1")
-    lo_fence = F.col("q1") - 1.5 * iqr
-    hi_fence = F.col("q3") + 1.5 * iqr
+    lo_fence = F.col("q1") - whis * iqr
+    hi_fence = F.col("q3") + whis * iqr
     v = F.col(col)
     return fenced.groupBy(by).agg(
         F.min(F.when(v >= lo_fence, v)).alias("_lo"),
@@ -158,17 +159,20 @@ def _finish_box(quartiles: DataFrame, whiskers: DataFrame, by: str) -> DataFrame
     )
 
 
-def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
+def box_stats(df: DataFrame, by: str, col: str, whis: float = 1.5, exact: bool = True) -> DataFrame:
     """Exact box-plot statistics of ``col`` per ``by`` value.
 
     Quartiles interpolate linearly between order statistics (position
     ``p x (n - 1)``). Values are first reduced to distinct ``(group, value,
     count)`` rows; their positions come from ``ordered_positions``, which
     ranks in parallel range buckets instead of gathering a group's values in
-    one task. Whiskers are the furthest values within 1.5 x IQR of the box
-    (never inside it); values beyond them are outliers. NULL and NaN values
-    and NULL groups are left out.
+    one task. Whiskers are the furthest values within ``whis`` x IQR of the
+    box (never inside it); values beyond them are outliers. NULL and NaN
+    values and NULL groups are left out. ``exact=False`` takes the quartiles
+    from mergeable sketches instead (``approx_box_stats``).
     """
+    if not exact:
+        return approx_box_stats(df, by, col, whis=whis)
     vals = df.select(F.col(by), nan_to_null(F.col(col).cast("double")).alias(col)) \
         .filter(F.col(by).isNotNull() & F.col(col).isNotNull())
     # The distinct values are read by the count, the split sample, the bucket
@@ -199,11 +203,11 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
         lo, hi = F.col(f"v{idx}_lo"), F.col(f"v{idx}_hi")
         qcols.append((lo + frac * (hi - lo)).alias(name))
     quartiles = picked.select(by, F.col("n").cast("bigint").alias("n"), *qcols)
-    whiskers = _whiskers(distinct, by, col, quartiles, "_cnt")
+    whiskers = _whiskers(distinct, by, col, quartiles, "_cnt", whis)
     return _finish_box(quartiles, whiskers, by)
 
 
-def approx_box_stats(df: DataFrame, by: str, col: str, accuracy: int = 10_000) -> DataFrame:
+def approx_box_stats(df: DataFrame, by: str, col: str, accuracy: int = 10_000, whis: float = 1.5) -> DataFrame:
     """Box-plot statistics from approximate quartiles (``percentile_approx``).
 
     Quartiles are values of the group whose rank is within ``n / accuracy``
@@ -219,5 +223,5 @@ def approx_box_stats(df: DataFrame, by: str, col: str, accuracy: int = 10_000) -
     )
     quartiles = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))
-    whiskers = _whiskers(vals, by, col, quartiles, None)
+    whiskers = _whiskers(vals, by, col, quartiles, None, whis)
     return _finish_box(quartiles, whiskers, by)

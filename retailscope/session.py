@@ -81,3 +81,33 @@ def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
 def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def scale_conf(input_bytes: int, executor_cores: int, executors: int,
+               target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` of Parquet on a cluster.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes``
+    (compressed Parquet expands in memory, so a few hundred MB per task
+    keeps sorts and hash tables within an executor's share), with at least
+    two waves of tasks over all cores. Adaptive execution coalesces small
+    shuffle partitions, splits skewed ones (a key holding a large share of
+    the rows) and turns joins with a small side into broadcasts at run time;
+    the broadcast limit stays at a fixed, checked size. Pass the result to
+    ``SparkSession.builder.config(map=...)`` or ``spark-submit --conf``.
+    """
+    cores = max(1, executor_cores * executors)
+    partitions = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.session.timeZone": UTC,
+    }

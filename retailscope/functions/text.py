@@ -86,3 +86,17 @@ def zero_digits_to_one(value: Column | str) -> Column:
     """
     text = _col(value).cast("bigint").cast("string")
     return F.replace(text, F.lit("0"), F.lit("1"))
+
+
+# The ASCII white-space characters: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def strip_white_space(value: Column | str) -> Column:
+    """Remove leading and trailing white space (``WHITE_SPACE``); NULL stays NULL.
+
+    ``trim`` alone removes only the space character, so a location written
+    with a trailing tab would otherwise form a group of its own.
+    """
+    return F.btrim(_col(value), F.lit(WHITE_SPACE))

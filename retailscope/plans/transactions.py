@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.functions.dates import iso_text_to_date, period_label
+from retailscope.functions.text import strip_white_space
 from retailscope.operators.cleaning import (category_counts, delete_where, drop_columns,
                                             drop_incomplete, drop_invalid_category, duplicate_keys,
                                             value_range)
@@ -121,7 +122,7 @@ def transaction_null_profile(txns: DataFrame) -> DataFrame:
 def location_monthly_summary(txns: DataFrame) -> DataFrame:
     """Per trimmed location and month: rows, distinct customers, total and mean amount."""
     rows = txns.filter(F.col("transaction_date").isNotNull()).select(
-        F.trim(F.col("cust_location")).alias("location"),
+        strip_white_space("cust_location").alias("location"),
         period_label(F.col("transaction_date")).alias("month"),
         "customer_id", "transaction_amount_inr")
     return rows.groupBy("location", "month").agg(
@@ -133,7 +134,7 @@ def location_monthly_summary(txns: DataFrame) -> DataFrame:
 
 
 LOCATION_MONTHLY_SUMMARY_SQL = """
-SELECT trim(cust_location) AS location, strftime(transaction_date, '%Y-%m') AS month,
+SELECT trim(cust_location, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS location, strftime(transaction_date, '%Y-%m') AS month,
        count(*) AS transactions, count(DISTINCT customer_id) AS customers,
        CAST(sum(transaction_amount_inr) AS DECIMAL(38,2)) AS total_amount,
        CAST(sum(transaction_amount_inr) AS DOUBLE) / count(transaction_amount_inr) AS mean_amount
@@ -150,7 +151,7 @@ def approx_amount_quantiles_by_location(txns: DataFrame, accuracy: int = 1000) -
     the exact one.
     """
     rows = txns.filter(F.col("transaction_amount_inr").isNotNull()).select(
-        F.trim(F.col("cust_location")).alias("location"), "transaction_amount_inr")
+        strip_white_space("cust_location").alias("location"), "transaction_amount_inr")
     q = rows.groupBy("location").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("transaction_amount_inr", [0.25, 0.5, 0.75, 0.99], accuracy).alias("_q"))

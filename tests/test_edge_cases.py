@@ -321,3 +321,12 @@ def test_new_and_returning_buyers(spark):
                     ("2021-03", 2, 1, 1, Decimal("7.50"), Decimal("25.00"))]
     matrix = {r.cohort_date: r.m1 for r in cohorts.cohort_matrix(purchases).collect()}
     assert matrix == {"2021-01": 1, "2021-03": 1}
+
+
+def test_locations_lose_every_kind_of_edge_white_space(spark):
+    rows = [{"transaction_id": f"T{i}", "customer_id": "C1", "cust_location": loc,
+             "transaction_date": dt.date(2021, 3, 1), "transaction_amount_inr": Decimal("5.00")}
+            for i, loc in enumerate(["Pune", "Pune ", "\tPune\n", " Pune\r", "Pu ne", None])]
+    txns = frame(spark, BANK_TRANSACTIONS, rows)
+    got = {r.location: r.transactions for r in transactions.location_monthly_summary(txns).collect()}
+    assert got == {"Pune": 4, "Pu ne": 1, None: 1}

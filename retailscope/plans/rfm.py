@@ -14,16 +14,16 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailscope.functions.text import rounded_ratio, zero_digits_to_one
 from retailscope.operators.ranking import global_ntiles
-from retailscope.operators.cleaning import value_range
+from retailscope.operators.cleaning import drop_columns
 from retailscope.plans.transactions import (clean_transactions, drop_incomplete_transactions,
                                             drop_invalid_gender, duplicate_transaction_ids,
-                                            gender_value_counts)
+                                            gender_value_counts, restrict_birth_dates)
 from retailscope.session import checkpoint_root, use_utc
 from retailscope.sources.sinks import insert_by_position, recreate_table, replace_table
 from retailscope.sources.tables import load
@@ -288,9 +288,16 @@ def rfm_segments_job(spark: SparkSession, source_dir: str, prefix: str = "bank_"
     raw = load(spark, source_dir, "bank_transactions")
     replace_table(duplicate_transaction_ids(raw), f"{prefix}audit_duplicate_ids")
     replace_table(gender_value_counts(raw), f"{prefix}audit_gender_values")
-    replace_table(value_range(drop_incomplete_transactions(drop_invalid_gender(raw)), "customer_dob"),
-                  f"{prefix}audit_birth_date_range")
-    clean = replace_table(clean_transactions(raw), f"{prefix}clean_transactions")
+    # The birth-date audit covers the rows the birth-date restriction sees, so
+    # it is observed while the cleaned log is written: one scan serves both.
+    births = Observation("birth_date_range")
+    complete = drop_incomplete_transactions(drop_invalid_gender(raw)).observe(
+        births, F.min("customer_dob").alias("min_value"), F.max("customer_dob").alias("max_value"))
+    clean = replace_table(drop_columns(restrict_birth_dates(complete), "transaction_time"),
+                          f"{prefix}clean_transactions")
+    seen = births.get
+    replace_table(spark.createDataFrame([(seen["min_value"], seen["max_value"])],
+                                        "min_value string, max_value string"), f"{prefix}audit_birth_date_range")
     recreate_table(spark, f"{prefix}rfm", RFM_SCHEMA)
     metrics = insert_by_position(rfm_metrics(clean), f"{prefix}rfm")
     return rfm_segments(rfm_scores(metrics))

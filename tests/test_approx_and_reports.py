@@ -147,8 +147,14 @@ def test_rfm_segments_end_to_end(spark, source):
         assert r.rfm_cell in rfm.SEGMENT_CELLS[r.rfm_segment]
     counts = rfm.rfm_segment_counts_job(spark, source).collect()
     assert sum(r.customers for r in counts) == len(rows)
-    clean = transactions.clean_transactions(load(spark, source, "bank_transactions"))
+    raw = load(spark, source, "bank_transactions")
+    clean = transactions.clean_transactions(raw)
     assert sum(r.transactions for r in counts) == clean.count()
+    # The audits and the cleaned log the job writes equal their standalone computations.
+    assert [tuple(r) for r in spark.table("bank_audit_birth_date_range").collect()] == \
+        [tuple(r) for r in transactions.birth_date_range(raw).collect()]
+    assert spark.table("bank_clean_transactions").exceptAll(clean).count() == 0
+    assert clean.exceptAll(spark.table("bank_clean_transactions")).count() == 0
 
 
 def test_churn_factor_report(spark, source):

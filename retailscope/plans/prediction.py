@@ -16,7 +16,9 @@ distributed aggregate, where boosting makes a pass per tree level.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -87,13 +89,22 @@ def score_customers(model: PipelineModel, customers: DataFrame) -> DataFrame:
 
 
 def churn_prediction(customers: DataFrame, model_path: str) -> DataFrame:
-    """Train on the non-held-out customers, save the model, score the held-out ones."""
-    model = train_churn_model(customers)
-    model.write().overwrite().save(model_path)
-    return score_customers(model, customers.filter(held_out(F.col("customer_id"))))
+    """Train on the non-held-out customers, save the model, score the held-out ones.
+
+    ``model_path`` must not exist yet. The held-out customers are scored by
+    the model as loaded back from ``model_path``: what is kept is what
+    scored, and the loaded model carries no training summary (which holds
+    the session and cannot be shipped to executors once the session has
+    used ``observe``).
+    """
+    train_churn_model(customers).write().save(model_path)
+    return score_customers(PipelineModel.load(model_path), customers.filter(held_out(F.col("customer_id"))))
 
 
 def churn_prediction_job(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train and score; without ``model_path`` the model goes to a new folder per run."""
     use_utc(spark)
-    path = model_path or f"{warehouse_dir(spark).rstrip('/')}/retailscope/models/churn"
-    return churn_prediction(load(spark, source_dir, "churn_customers"), path)
+    if model_path is None:
+        run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        model_path = f"{warehouse_dir(spark).rstrip('/')}/retailscope/models/churn/{run}"
+    return churn_prediction(load(spark, source_dir, "churn_customers"), model_path)

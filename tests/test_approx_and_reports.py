@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from retailscope.plans import churn, cohorts, prediction, rfm, sales, transactions
@@ -189,3 +190,15 @@ def test_churn_prediction_scores_held_out_customers(spark, data_dir, tmp_path):
     assert auc >= 0.72, auc
     reloaded = prediction.score_customers(prediction.PipelineModel.load(str(tmp_path / "model")), held)
     assert reloaded.count() == len(rows)
+
+
+def test_churn_prediction_after_an_observed_query(spark, data_dir, tmp_path):
+    # A session that has used observe() must still score: the model that
+    # scores is the one loaded back, without a training summary.
+    source = os.path.join(data_dir, "sf0.01")
+    customers = load(spark, source, "churn_customers")
+    seen = Observation("rows")
+    customers.observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == customers.count()
+    scored = prediction.churn_prediction(customers, str(tmp_path / "model"))
+    assert scored.count() == customers.filter(F.col("customer_id") % 5 == 0).count()

@@ -330,3 +330,11 @@ def test_locations_lose_every_kind_of_edge_white_space(spark):
     txns = frame(spark, BANK_TRANSACTIONS, rows)
     got = {r.location: r.transactions for r in transactions.location_monthly_summary(txns).collect()}
     assert got == {"Pune": 4, "Pu ne": 1, None: 1}
+
+
+def test_revenue_retention_rounds_half_away_from_zero(spark):
+    matrix = spark.createDataFrame(
+        [("2021-01", Decimal("8.00"), Decimal("1.00"), Decimal("0.00"), Decimal("12.04"))],
+        "cohort_date string, r1 decimal(38,2), r2 decimal(38,2), r3 decimal(38,2), r4 decimal(38,2)")
+    row = cohorts.cohort_revenue_retention(matrix).collect()[0]
+    assert (row.m1, row.m2, row.m3, row.m4) == ("100%", "13%", "0%", "151%")

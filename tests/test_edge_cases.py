@@ -176,7 +176,7 @@ def test_recency_replaces_every_zero_digit(spark):
     assert [r[0] for r in df.select(zero_digits_to_one("d")).collect()] == ["1", "11", "119", "111"]
 
 
-def test_rfm_metrics_reference_definitions(spark):
+def test_rfm_metrics_reported_definitions(spark):
     txns = frame(spark, BANK_TRANSACTIONS, [txn("T1", "C1", "2021-01-01", 2), txn("T2", "C1", "2021-01-06", 3)])
     m = rfm.rfm_metrics(transactions.clean_transactions(txns)).collect()[0]
     assert (m.recency, m.frequency, m.monetary) == (Decimal(5), Decimal(2), Decimal(3))

@@ -43,7 +43,8 @@ def _is_nan(v) -> bool:
 def _compare_values(a, b, ascending: bool) -> int:
     """Spark's default ordering: ascending puts NULL first, descending last.
 
-    As in Spark, NaN equals NaN and sorts above every other number.
+    As in Spark, NaN equals NaN and sorts above every other number (which
+    keeps split points evenly spread when the sample holds NaN).
     """
     if a is None and b is None:
         return 0
@@ -206,7 +207,7 @@ def range_bucket(df: DataFrame, order: Sequence[OrderKey | str], num_rows: int |
         return F.lit(0), 1
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
     sample = [tuple(r) for r in df.select(*[k for k, _ in keys]).sample(False, fraction, seed).collect()]
-    splits = _splits(sample, keys, buckets)
+    splits = _splits(_sort_sample(spark, sample, keys, df.schema), keys, buckets)
     if not splits:
         return F.lit(0), 1
     return _bucket_tree(keys, splits, df.schema), len(splits) + 1
@@ -269,9 +270,34 @@ def _bucket_count(n: int, parallelism: int) -> int:
     return 1 if n <= buckets * 4 else buckets
 
 
+def _sort_sample(spark, sample: list[tuple], keys: list[OrderKey], schema: T.StructType) -> list[tuple]:
+    """The sampled keys in Spark's order, so that split points spread the rows evenly.
+
+    Plain keys sort here with Spark's rules (NULL placement, NaN largest,
+    binary string order); keys that are strings under another collation are
+    sorted by Spark itself. The order of the split points never changes the
+    result: the comparison tree sends a row left or right at each split, so
+    rows reach buckets in sort order whatever the splits are, and splits out
+    of order only leave buckets empty.
+    """
+    types = [schema[name].dataType for name, _ in keys]
+    collated = any(isinstance(t, T.StringType) and getattr(t, "collation", "UTF8_BINARY") != "UTF8_BINARY"
+                   for t in types)
+    if not collated:
+        return sorted(sample, key=functools.cmp_to_key(_compare_keys(keys)))
+    local = spark.createDataFrame(sample, T.StructType([T.StructField(f"k{i}", t) for i, t in enumerate(types)]))
+    order = [F.col(f"k{i}").asc_nulls_first() if asc else F.col(f"k{i}").desc_nulls_last()
+             for i, (_, asc) in enumerate(keys)]
+    return [tuple(r) for r in local.orderBy(*order).collect()]
+
+
 def _splits(sample: list[tuple], keys: list[OrderKey], buckets: int) -> list[tuple]:
+    """Evenly spaced split points from a sample already in Spark's order.
+
+    A candidate that does not sort after the previous split is skipped; that
+    only affects balance, and the kept splits stay in order.
+    """
     cmp = _compare_keys(keys)
-    sample = sorted(sample, key=functools.cmp_to_key(cmp))
     splits: list[tuple] = []
     for j in range(1, buckets):
         if not sample:
@@ -307,7 +333,8 @@ def global_ntiles(df: DataFrame, tiles: Sequence[tuple[Sequence[OrderKey | str],
         sample = []
     exprs = []
     for keys, _, _ in specs:
-        splits = _splits([tuple(r[k] for k, _ in keys) for r in sample], keys, buckets)
+        keyed = [tuple(r[k] for k, _ in keys) for r in sample]
+        splits = _splits(_sort_sample(spark, keyed, keys, df.schema), keys, buckets)
         exprs.append(_bucket_tree(keys, splits, df.schema) if splits else F.lit(0))
     tagged = df.select("*", *[e.alias(f"_b{i}") for i, e in enumerate(exprs)])
     per_bucket = tagged.select(F.explode(F.array(*[

@@ -77,3 +77,12 @@ def test_ordered_positions_equal_row_number_per_group(spark):
     joined = got.join(want, "id")
     assert joined.count() == 5000
     assert joined.filter((F.col("_start") != F.col("want")) | (F.col("_group_n") != F.col("want_n"))).count() == 0
+
+
+def test_ntiles_follow_a_string_collation(spark):
+    # Under a case-insensitive collation, Spark's order differs from binary order.
+    words = ["apple", "Apple", "APPLE", "banana", "Banana", "cherry", "Cherry", "zeta", "Zeta", "ápple", None]
+    rng = random.Random(5)
+    rows = [(i, rng.choice(words)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id bigint, s string").withColumn("s", F.collate("s", "UTF8_LCASE"))
+    _check_ntiles(df, [([("s", True), ("id", True)], 5), ([("s", False), ("id", True)], 7)])

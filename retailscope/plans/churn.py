@@ -112,6 +112,7 @@ CHURN_BY_GEOGRAPHY_SQL = _rate_sql("geography", "geography", "geography IS NOT N
 CHURN_BY_GENDER_SQL = _rate_sql("gender", "gender", "gender IS NOT NULL")
 CHURN_BY_PRODUCT_COUNT_SQL = _rate_sql("num_of_products", "num_of_products", "num_of_products IS NOT NULL")
 CHURN_BY_ACTIVITY_SQL = _rate_sql("is_active_member", "is_active_member", "is_active_member IS NOT NULL")
+CHURN_BY_TENURE_SQL = _rate_sql("tenure", "tenure", "tenure IS NOT NULL")
 _AGE_BIN_SQL = ("CASE WHEN age > 0 AND age <= 30 THEN 1 WHEN age > 30 AND age <= 40 THEN 2 "
                 "WHEN age > 40 AND age <= 50 THEN 3 WHEN age > 50 AND age <= 60 THEN 4 WHEN age > 60 THEN 5 END")
 _BALANCE_BIN_SQL = ("CASE WHEN balance = 0 THEN 1 WHEN balance > 0 AND balance <= 50000 THEN 2 "
@@ -295,6 +296,11 @@ def churn_by_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_by_factor(_customers(spark, source_dir), "is_active_member")
 
 
+def churn_by_tenure_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn per year of tenure: a factor the churn model uses that the study never rates."""
+    return churn_by_factor(_customers(spark, source_dir), "tenure")
+
+
 def churn_by_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_by_balance(_customers(spark, source_dir))
 

@@ -8,8 +8,8 @@ Sub-packages:
 
 * ``sources``   -- declared schemas, table loading, CSV import and table sinks.
 * ``functions`` -- column expressions (period labels, percent text, bins).
-* ``operators`` -- reusable DataFrame operators (ranking, statistics,
-  profiling, cleaning filters, keyed upserts).
+* ``operators`` -- reusable DataFrame operators (parallel ranking,
+  statistics, profiling, cleaning filters, hot-key joins, keyed upserts).
 * ``plans``     -- the analyses: shop sales and cohorts, bank transaction
   cleaning and RFM segmentation, churn factor statistics and prediction.
 * ``streaming`` -- Structured Streaming versions of the feed-driven jobs.

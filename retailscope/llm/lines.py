@@ -60,9 +60,9 @@ def drop_repeated_windows(docs: DataFrame, size: int = WINDOW, key: str = "doc_i
     lines.
     """
     rows = docs.select(F.struct("*").alias("row")).select(
-        "row", F.col("row")[key].alias("key"), F.xxhash64(F.col("row")[text]).alias("hash"),
-        F.split(F.col("row")[text], "\n").alias("lines"))
-    found = (rows.select("key", "hash", F.explode(line_windows(F.col("lines"), size)).alias("w"))
+        "row", F.col("row")[key].alias("key"), F.xxhash64(F.col("row")[text]).alias("hash"))
+    split = F.split(F.col("row")[text], "\n")
+    found = (rows.select("key", "hash", F.explode(line_windows(split, size)).alias("w"))
              .select("w.a", "w.b", F.struct("key", "hash", "w.first").alias("place"), "w.last"))
     repeated = (found.groupBy("a", "b").agg(F.min("place").alias("original"), F.max("place").alias("latest"))
                 .filter(~F.col("original").eqNullSafe(F.col("latest"))).drop("latest"))
@@ -73,6 +73,7 @@ def drop_repeated_windows(docs: DataFrame, size: int = WINDOW, key: str = "doc_i
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), covered)
     joined = (rows.join(cuts, F.col("key").eqNullSafe(F.col("cut_key")) & (F.col("hash") == F.col("cut_hash")), "left")
+              .withColumn("lines", F.when(F.col("spans").isNotNull(), split))
               .select("row", "lines", F.when(F.col("spans").isNotNull(), kept).alias("kept")))
     shorter = let(F.col("lines"), lambda x: F.array_join(F.transform("kept", lambda i: F.get(x, i)), "\n"))
     columns = [F.when(F.col("kept").isNull(), F.col("row")[c]).otherwise(shorter).alias(c) if c == text

@@ -59,7 +59,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity of every document; a third of them is never learnt from (``held_out``)."""
     docs = read(spark, source_dir, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
-    model = toxicity.fit(toxicity.learning_rows(docs, read(spark, source_dir, "labels"), held_out))
+    model = toxicity.fit(docs, read(spark, source_dir, "labels").filter(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -29,7 +29,7 @@ from retailscope.llm.common import broadcast_if_small, checkpointed, map_batches
 from retailscope.llm.components import components
 from retailscope.llm.ngrams import mix, word_ngrams
 
-BLOCK_TEXTS = 2_000
+BLOCK_TEXTS = 1_000
 BLOCK_NGRAMS = 2_000_000
 
 

@@ -19,10 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.llm.common import fold, map_batches, slices, unit_hash
+from retailscope.llm.common import broadcast_if_small, map_batches, slices, unit_hash
 from retailscope.llm.ngrams import character_ngrams, letters
 
 BITS = 18
@@ -48,47 +48,52 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-BIAS - found.sum(dtype=np.float64) / (len(found) + NEUTRAL))))
 
 
-def train(bags: list[np.ndarray], labels: list[int], dimensions: int = 4, steps: int = 45_000,
-          rate: float = 0.3, seed: int = 0) -> ToxicityModel:
-    """Fit embeddings and softmax to labelled bags by stochastic gradient steps with per-n-gram rates.
+def train(bags: list[np.ndarray], labels: list[int], dimensions: int = 4, steps: int = 15_000,
+          rate: float = 20.0, least_texts: int = 3, seed: int = 0) -> ToxicityModel:
+    """Fit embeddings and softmax together to labelled bags, by stochastic gradient steps.
 
     About ``steps`` steps are made, so small samples are seen more often.
+    N-grams of fewer than ``least_texts`` bags stay neutral: they could only
+    be learnt by heart.
     """
     random = np.random.default_rng(seed)
-    embeddings = random.normal(0, 0.1, (1 << BITS, dimensions)).astype(np.float32)
+    texts = np.bincount(np.concatenate([*bags, np.zeros(0, np.int64)]).astype(np.int64), minlength=1 << BITS)
+    known = texts >= least_texts
+    embeddings = random.normal(0, 0.1, (1 << BITS, dimensions)).astype(np.float32) * known[:, None]
     classes = random.normal(0, 0.5, (dimensions, 2)).astype(np.float32)
-    moved = np.full(1 << BITS, 1e-8, np.float32)
     bias = np.array([0, BIAS], np.float32)
+    sizes, bags = [len(bag) + NEUTRAL for bag in bags], [bag[known[bag]] for bag in bags]
     for _ in range(-(-steps // max(len(bags), 1))):
         for k in random.permutation(len(bags)):
-            bag, size = bags[k], len(bags[k]) + NEUTRAL
-            rows = embeddings[bag]
-            mean = rows.sum(0) / size
+            rows = embeddings[bags[k]]
+            mean = rows.sum(0) / sizes[k]
             odds = np.exp(mean @ classes + bias)
             error = odds / odds.sum()
             error[labels[k]] -= 1
-            step = classes @ error / size
-            classes -= 0.05 * np.outer(mean, error)
-            moved[bag] += step @ step / dimensions
-            embeddings[bag] = rows - (rate / np.sqrt(moved[bag]))[:, None] * step
-    seen = moved > 1e-8
-    return ToxicityModel(np.where(seen, embeddings @ (classes[:, 1] - classes[:, 0]), 0).astype(np.float32))
+            if abs(error[0]) > 0.02:  # others are learnt
+                embeddings[bags[k]] = rows - rate * (classes @ error)
+                classes -= 0.05 * np.outer(mean, error)
+    return ToxicityModel((embeddings @ (classes[:, 1] - classes[:, 0])).astype(np.float32))
 
 
-def fit(labelled: DataFrame, sample_rows: int = 4500, toxic_share: float = 0.35) -> ToxicityModel:
-    """Fit a model on about ``sample_rows`` rows of ``labelled`` (``text``, ``toxic`` 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4500, toxic_share: float = 0.35) -> ToxicityModel:
+    """Fit a model on about ``sample_rows`` of the documents that have a label.
 
-    The sample holds whole texts, up to ``toxic_share`` of them toxic, and is
-    drawn by a hash of the text, so the same rows give the same model. Texts
-    without a label, and labels other than 0 and 1, are left out. Without
-    any rows the model calls every text clean.
+    ``docs`` holds ``doc_id`` and ``text``, ``labels`` ``doc_id`` and
+    ``toxic`` (0 or 1). The sample is drawn from the labels by a hash of the
+    key, up to ``toxic_share`` of it toxic, and only then meets the texts,
+    which count whole. A document with several labels is toxic if one says
+    so; other labels than 0 and 1 and rows without a key are left out.
+    Without any rows the model calls every text clean.
     """
-    rows = labelled.filter(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
+    known = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    counts = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     wanted = {1: sample_rows * toxic_share, 0: sample_rows * (1 - toxic_share)}
-    drawn = unit_hash(F.col("text"))
-    chosen = rows.filter(F.when(F.col("toxic") == 1, drawn < wanted[1] / max(counts.get(1, 0), 1))
-                         .otherwise(drawn < wanted[0] / max(counts.get(0, 0), 1)))
+    share = F.when(F.col("toxic") == 1, wanted[1] / counts.get(1, 1)).otherwise(wanted[0] / counts.get(0, 1))
+    drawn = known.withColumn("place", unit_hash(F.col("doc_id"))).filter(F.col("place") < share)
+    chosen = (docs.filter("text is not null").select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
+              .select("text", "toxic", "place"))
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,8 +103,7 @@ def fit(labelled: DataFrame, sample_rows: int = 4500, toxic_share: float = 0.35)
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), part.column(1), part.column(2)],
                                                  names=["bag", "toxic", "place"])
 
-    sample = map_batches(chosen.select("text", F.col("toxic").cast("int").alias("toxic"), drawn.alias("place")),
-                         bags, "bag binary, toxic int, place double").collect()
+    sample = map_batches(chosen, bags, "bag binary, toxic int, place double").collect()
     sample.sort(key=lambda r: (r.place, r.toxic))
     return train([np.frombuffer(r.bag, "<u4") for r in sample], [r.toxic for r in sample])
 
@@ -123,16 +127,3 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, key: st
 
     return map_batches(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")),
                        scored, "doc_id long, score double, predicted int")
-
-
-def learning_rows(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """Texts with their label, without rows that are ``held_out``.
-
-    A document with several labels counts as toxic if one says so.
-    """
-    known = labels.filter(~held_out & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.filter(~held_out).select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
-
-
-def in_fold(folds: int, which: int) -> Column:
-    return fold(F.col("doc_id"), folds) == which

@@ -41,7 +41,7 @@ def choose_bands(similarity: float, recall: float, hashes: int = 160) -> tuple[i
     """
     best = None
     for rows in range(1, hashes + 1):
-        bands = int(np.ceil(np.log(1 - recall) / np.log(1 - min(similarity ** rows, 1 - 1e-12))))
+        bands = int(np.ceil(np.log(1 - recall) / np.log1p(-min(similarity ** rows, 1 - 1e-12))))
         if bands * rows <= hashes:
             best = max(bands, 1), rows
     if best is None:

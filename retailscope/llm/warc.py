@@ -124,12 +124,25 @@ def mark_revisits(records: DataFrame, least_bytes: int = 100) -> DataFrame:
     with the smallest id is kept in full and the others refer to it. Of
     repeated ids the first row read is kept in full; a missing id comes last.
     """
-    rows = records.select(F.struct(F.col("record_id").isNull(), "record_id", F.monotonically_increasing_id()).alias("place"),
-                          "record_id", "uri", "payload", F.sha2("payload", 256).alias("digest"))
-    firsts = (rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.min("place").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    def placed(number) -> DataFrame:
+        return records.select("record_id", "uri", "payload", F.sha2("payload", 256).alias("digest"), F.struct(
+            F.col("record_id").isNull().alias("last"), "record_id", number.alias("number")).alias("place"))
+
+    def originals(rows: DataFrame) -> DataFrame:
+        """The first place of each payload that occurs more than once, and how many rows share it."""
+        return checkpointed(
+            rows.filter(F.octet_length("payload") >= least_bytes)
+            .groupBy("digest", "place").agg(F.count("*").alias("rows"))
+            .groupBy("digest").agg(F.min(F.struct("place", "rows")).alias("first"), F.sum("rows").alias("n"))
+            .filter("n > 1").select("digest", F.col("first.place").alias("original"), F.col("first.rows").alias("rows")))
+
+    rows = placed(F.lit(0).cast("long"))
+    firsts = originals(rows)
+    if not firsts.filter("rows > 1").isEmpty():  # only numbers that never change can tell such rows apart
+        rows = checkpointed(placed(F.monotonically_increasing_id()))
+        firsts = originals(rows)
     revisit = F.col("original").isNotNull() & (F.col("place") != F.col("original"))
-    return (rows.join(broadcast_if_small(checkpointed(firsts)), "digest", "left")
+    return (rows.join(broadcast_if_small(firsts), "digest", "left")
             .select("record_id", "uri", "payload", "digest", F.coalesce(revisit, F.lit(False)).alias("revisit"),
                     F.when(revisit, F.col("original.record_id")).alias("refers_to")))
 

@@ -1,29 +1,23 @@
 """A Parquet table keyed by a set of columns, updated by upserts.
 
 Plain Parquet tables have no ``MERGE``. This table stores its rows in hash
-bucket partitions of the key (``_bucket = pmod(xxhash64(keys), buckets)``)
-and applies an upsert by rewriting only the buckets the update touches:
-
-1. the touched buckets' current rows are read (partition pruning),
-2. merged with the update (replace by key, or a caller's combine rule),
-3. materialised by a reliable checkpoint (``spark.checkpoint.dir``), and
-4. swapped in with a dynamic partition overwrite of just those buckets.
-
-Every rewritten bucket records the batch id that produced it
-(``_batch``), so replaying a batch after a failure skips the buckets it
-already replaced and applies the rest: each bucket is updated exactly once.
+buckets of the key, and an upsert writes new copies of only the buckets it
+touches, beside the old ones, into a folder of its own:
+``<path>/<number>.<batch id>/_bucket=<bucket>``. Spark marks the folder when
+it is complete, and readers take the newest complete copy of each bucket. So
+an upsert counts as a whole or not at all, whenever it is stopped, and a
+batch that is replayed after a failure is applied once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailscope.session import checkpoint_root
+from retailscope.sources.files import names_in
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -51,66 +45,55 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField("_batch", T.LongType()),
-                                                  T.StructField("_bucket", T.IntegerType())])
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException:
-            return None
+    def _versions(self) -> list[tuple[str, int, list[str]]]:
+        """Folder, batch id and names of every complete upsert, newest first."""
+        found = []
+        for name in reversed(names_in(self.spark, self.path)):
+            inside = names_in(self.spark, f"{self.path}/{name}")
+            if "_SUCCESS" in inside:
+                found.append((f"{self.path}/{name}", int(name.split(".")[1]), inside))
+        return found
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.num_buckets)).cast("int")
 
-    def read(self) -> DataFrame:
-        """The table's current rows (an empty frame before the first upsert)."""
-        stored = self._stored()
-        if stored is None:
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table's current rows, or those of some ``buckets`` (none before the first upsert)."""
+        newest: dict[str, str] = {}
+        for folder, _, inside in self._versions():
+            for name in inside:
+                if name.startswith("_bucket="):
+                    newest.setdefault(name, f"{folder}/{name}")
+        wanted = [p for name, p in newest.items() if buckets is None or int(name.split("=")[1]) in buckets]
+        if not wanted:
             return self.spark.createDataFrame([], self.schema)
-        return stored.select(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(*wanted)
+
+    def buckets(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` belong to, at most ``num_buckets``."""
+        return sorted(r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect())
 
     def upsert(self, updates: DataFrame, combine: Combine | None = None, batch_id: int | None = None) -> None:
         """Apply ``updates`` (at most one row per key) to the table.
 
         Without ``combine`` an update row replaces the stored row of its key.
         With ``combine(stored, updates)`` the caller returns the new rows of
-        the touched keys from the stored rows of the touched buckets and the
-        updates (for example adding counts). ``batch_id`` makes a replay of
-        the same batch a no-op for buckets it already rewrote.
+        the touched buckets from their stored rows and the updates (for
+        example adding counts). A ``batch_id`` that is already complete, or
+        older than one that is, changes nothing.
         """
-        spark = self.spark
-        bid = -1 if batch_id is None else int(batch_id)
-        upd = updates.select(*self.columns).withColumn("_bucket", self.bucket_of())
-        touched = sorted(r[0] for r in upd.select("_bucket").distinct().collect())
+        if batch_id is not None and any(done >= batch_id for _, done, _ in self._versions()):
+            return
+        new = updates.select(*self.columns).withColumn("_bucket", self.bucket_of())
+        touched = self.buckets(updates)
         if not touched:
             return
-        stored = self._stored()
-        if stored is not None:
-            current = stored.filter(F.col("_bucket").isin(touched))
-            if batch_id is not None:
-                done = {r[0] for r in current.filter(F.col("_batch") >= bid).select("_bucket").distinct().collect()}
-                touched = [b for b in touched if b not in done]
-                if not touched:
-                    return
-                upd = upd.filter(F.col("_bucket").isin(touched))
-                current = current.filter(F.col("_bucket").isin(touched))
-            old = current.select(*self.columns, "_bucket")
-            if combine is None:
-                merged = replace_combine(self.keys)(old, upd)
-            else:
-                merged = combine(old, upd)
-        else:
-            merged = upd
-        merged = merged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-                               F.lit(bid).cast("bigint").alias("_batch"), "_bucket")
-        # The merged rows are read from the buckets they replace; a reliable
-        # checkpoint materialises them first, so the overwrite reads nothing
-        # from the table it rewrites.
-        checkpoint_root(spark)
-        (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
+        old = self.read(touched).withColumn("_bucket", self.bucket_of())
+        merged = (combine or replace_combine(self.keys))(old, new).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields], "_bucket")
+        number = max((int(n.split(".")[0]) for n in names_in(self.spark, self.path)), default=-1) + 1
+        merged.write.partitionBy("_bucket").parquet(
+            f"{self.path}/{number:010d}.{-1 if batch_id is None else int(batch_id)}")
 
 
 def _key_match(keys: Sequence[str]):

@@ -25,7 +25,7 @@ from retailscope.plans.transactions import (clean_transactions, drop_incomplete_
                                             drop_invalid_gender, duplicate_transaction_ids,
                                             gender_value_counts)
 from retailscope.session import checkpoint_root, use_utc
-from retailscope.sources.sinks import insert_by_position, recreate_table, replace_table
+from retailscope.sources.sinks import recreate_table, replace_table
 from retailscope.sources.tables import load
 
 # Segment names and the score cells (recency, frequency, monetary digits)
@@ -261,19 +261,22 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_metrics_job(spark: SparkSession, source_dir: str, table: str = "rfm") -> DataFrame:
-    """Clean the raw log, drop and recreate the typed ``rfm`` table and insert the metrics."""
-    metrics = rfm_metrics(_clean(spark, source_dir))
-    recreate_table(spark, table, RFM_SCHEMA)
-    return insert_by_position(metrics, table)
+    """Clean the raw log and insert the metrics into a new typed ``rfm`` table."""
+    return recreate_table(rfm_metrics(_clean(spark, source_dir)), table, RFM_SCHEMA)
+
+
+def _computed_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The metrics, kept so that the three tiles do not compute them again."""
+    checkpoint_root(spark)
+    return rfm_metrics(_clean(spark, source_dir)).checkpoint()
 
 
 def rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    # The stored metrics table cuts the lineage the three tiles re-read.
-    return rfm_scores(rfm_metrics_job(spark, source_dir))
+    return rfm_scores(_computed_metrics(spark, source_dir))
 
 
 def rfm_cell_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    metrics = rfm_metrics_job(spark, source_dir)
+    metrics = _computed_metrics(spark, source_dir)
     return rfm_cell_summary(rfm_scores(metrics), metrics)
 
 
@@ -291,8 +294,7 @@ def rfm_segments_job(spark: SparkSession, source_dir: str, prefix: str = "bank_"
     replace_table(value_range(drop_incomplete_transactions(drop_invalid_gender(raw)), "customer_dob"),
                   f"{prefix}audit_birth_date_range")
     clean = replace_table(clean_transactions(raw), f"{prefix}clean_transactions")
-    recreate_table(spark, f"{prefix}rfm", RFM_SCHEMA)
-    metrics = insert_by_position(rfm_metrics(clean), f"{prefix}rfm")
+    metrics = recreate_table(rfm_metrics(clean), f"{prefix}rfm", RFM_SCHEMA)
     return rfm_segments(rfm_scores(metrics))
 
 

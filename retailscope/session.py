@@ -80,6 +80,9 @@ def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
+    """The folder of the session's tables, which a cluster has to name: the default one is machine-local."""
+    if not _is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a shared folder")
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
@@ -110,4 +113,5 @@ def scale_conf(input_bytes: int, executor_cores: int, executors: int,
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.session.timeZone": UTC,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

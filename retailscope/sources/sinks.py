@@ -1,13 +1,17 @@
 """Writing results as catalog tables.
 
-Results are written as Parquet tables registered in the session catalog at
-an explicit location under the warehouse folder, so a rerun (or a new
-session over the same warehouse) replaces them instead of failing on a
-leftover folder.
+Every write goes to a folder of its own under the warehouse, and only a
+complete one is given the table's name. So a failed run leaves the previous
+table in place, runs at the same time do not disturb each other (the last to
+finish gives the table its contents), and a frame that an earlier run
+returned still reads its own rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,38 +19,34 @@ from pyspark.sql import types as T
 from retailscope.session import warehouse_dir
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    return f"{warehouse_dir(spark).rstrip('/')}/retailscope/{name}"
-
-
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing any previous version, and read it back."""
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
-
+def name_folder(spark: SparkSession, name: str, folder: str, tries: int = 20) -> None:
+    """Make ``name`` the table over the Parquet files of ``folder``."""
+    for left in reversed(range(tries)):
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        try:
+            spark.catalog.createTable(name, path=folder, source="parquet")
+            return
+        except AnalysisException as error:  # another run has just named its own
+            if not left or "ALREADY_EXISTS" not in str(error.getCondition()):
+                raise
 
-def recreate_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Drop table ``name`` if it exists and create it empty with ``schema``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    location = table_location(spark, name)
-    empty = spark.createDataFrame([], schema)
-    empty.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
 
-
-def insert_by_position(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to table ``name`` by column position, cast to the table's types."""
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name``, in place of any previous version, and read it back."""
     spark = df.sparkSession
-    target = spark.table(name).schema
-    if len(target.fields) != len(df.columns):
-        raise ValueError(f"{name} has {len(target.fields)} columns, the rows have {len(df.columns)}")
-    cast = df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)])
-    cast.write.insertInto(name)
-    return spark.table(name)
+    folder = f"{warehouse_dir(spark).rstrip('/')}/retailscope/{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by or []).parquet(folder)
+    name_folder(spark, name, folder)
+    return spark.read.parquet(folder)
+
+
+def recreate_table(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    """Create table ``name`` anew with ``schema`` and insert ``df`` by column position, cast to its types."""
+    if len(schema.fields) != len(df.columns):
+        raise ValueError(f"{name} has {len(schema.fields)} columns, the rows have {len(df.columns)}")
+    return replace_table(df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name)
+                                     for c, f in zip(df.columns, schema.fields)]), name)

@@ -1,9 +1,7 @@
 """Streaming sources over feed folders.
 
-A feed is a folder of Parquet delivery files; a stream reads the files in
-arrival order, at most ``max_files_per_trigger`` per micro-batch. A feed can
-also be one table file among others in a folder (``file_name``), which is
-how the raw extracts are laid out.
+A feed is a folder of Parquet files that are delivered one after the other,
+or a single table file among others.
 """
 
 from __future__ import annotations
@@ -11,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from retailscope.sources.files import is_folder
 
-def read_feed(spark: SparkSession, folder: str, schema: T.StructType, file_name: str | None = None,
-              max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder`` (optionally one named file)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(folder)
+BATCH_BYTES = 4 << 30
 
 
-def split_table_path(path: str) -> tuple[str, str]:
-    """``/dir/name.parquet`` -> (``/dir``, ``name.parquet``)."""
-    path = path.rstrip("/")
-    folder, _, name = path.rpartition("/")
-    return folder, name
+def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,
+              max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame over the Parquet folder or file at ``path``.
+
+    A micro-batch takes files up to ``max_bytes``, or at most ``max_files``.
+    """
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", max_bytes)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rpartition("/")  # a stream reads folders only
+    return reader.option("pathGlobFilter", name).parquet(folder)

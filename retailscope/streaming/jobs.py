@@ -3,15 +3,14 @@
 Every job reads its feed as a file stream, keeps its progress in a
 checkpoint folder and writes to a table that survives restarts:
 
-* Loads (``transactions_dedup``, ``order_items_load``) drop repeated
-  deliveries with ``dropDuplicatesWithinWatermark`` and append to a Parquet
-  file sink, which commits each micro-batch exactly once. The watermark
-  bounds the de-duplication state to recent rows.
-* Aggregates (``monthly_completed_orders``, ``daily_category_revenue``,
-  ``rfm_metrics``, ``cohort_activity``) merge each micro-batch into a
-  ``KeyedTable`` from ``foreachBatch``. The keyed table records the batch
-  id per rewritten bucket, so a batch replayed after a failure is applied
-  once.
+* Loads (``transactions_dedup``, ``order_items_load``) append the rows that
+  their table does not hold yet. Copies of a row share its date, so only the
+  months of a micro-batch are compared. There is no time limit: a repeat is
+  recognised and a late row is taken however late it comes.
+* Aggregates (``monthly_completed_orders``, ``rfm_metrics``,
+  ``cohort_activity``) merge each micro-batch into a ``KeyedTable``, which
+  applies a replayed batch once. ``daily_category_revenue`` computes the
+  days that a micro-batch touches anew from the loaded items.
 
 Each ``*_job(spark, source_dir)`` runs its stream over everything available
 (``availableNow``) and returns the resulting table; the underlying
@@ -31,18 +30,11 @@ from retailscope.plans.rfm import customer_totals, metrics_from_totals
 from retailscope.plans.sales import COMPLETE, PERIOD
 from retailscope.plans.transactions import clean_transactions
 from retailscope.session import state_folder, use_utc
+from retailscope.sources.files import names_in
 from retailscope.sources.tables import (BANK_TRANSACTIONS, SHOP_ORDER_ITEMS, SHOP_ORDERS, load,
                                         table_path)
 from retailscope.streaming.feeds import read_feed
 
-# Rows of the order and item feeds arrive at most this late (behind the
-# newest row already delivered); bank rows at most 30 days.
-SHOP_LATENESS_DAYS = 40
-BANK_LATENESS_DAYS = 30
-# How long a delivered row is remembered to recognise its repeats.
-REPEAT_HORIZON = "1 hour"
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -53,52 +45,49 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _days(n: int) -> str:
-    return f"{n} days"
-
-
 # --------------------------------------------------------------------------
 # Loads with de-duplication
 # --------------------------------------------------------------------------
 
-def drop_repeated_rows(stream: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """Drop rows identical in every column to a row delivered within ``horizon``.
+def loaded_rows(spark: SparkSession, target: str, schema: T.StructType, months: list[str] | None = None) -> DataFrame:
+    """The rows loaded into ``target`` so far (with their ``_month``), or those of some months."""
+    stored = T.StructType([*schema.fields, T.StructField("_month", T.StringType())])
+    if not names_in(spark, target):
+        return spark.createDataFrame([], stored)
+    rows = spark.read.schema(stored).parquet(target)
+    return rows if months is None else rows.filter(F.col("_month").isin(months))
+
 
-    The arrival time is the micro-batch time (recorded in the offset log, so a
-    replayed batch sees the same time). NULLs compare equal.
+def append_new_rows(batch: DataFrame, target: str, date: str) -> None:
+    """Append the distinct rows of ``batch`` that ``target`` does not hold (NULLs compare equal).
+
+    Appending the same batch again, whole or after a stop half way, adds
+    only what is missing.
     """
-    cols = stream.columns
-    return (stream.withColumn("_arrived_at", F.current_timestamp())
-            .withWatermark("_arrived_at", horizon)
-            .dropDuplicatesWithinWatermark(cols)
-            .drop("_arrived_at"))
-
-
-def start_transactions_dedup(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                             horizon: str = REPEAT_HORIZON) -> StreamingQuery:
-    """Append the distinct rows of the transaction feed to the Parquet folder ``target``."""
-    writer = (drop_repeated_rows(stream, horizon).writeStream.format("parquet")
-              .option("path", target).option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, trigger).start()
+    month = F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+    rows = batch.withColumn("_month", month).persist()
+    months = [r[0] for r in rows.select("_month").distinct().collect()]
+    new = rows.subtract(loaded_rows(batch.sparkSession, target, batch.schema, months))
+    new.hint("rebalance", "_month").write.mode("append").partitionBy("_month").parquet(target)
+    rows.unpersist()
 
 
-def first_arrival_per_key(stream: DataFrame, key: str, event_time: str, max_lateness_days: int) -> DataFrame:
-    """Keep the first arrival of each ``key``.
+def _start_load(stream: DataFrame, target: str, checkpoint: str, date: str, trigger: dict | None) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: append_new_rows(batch, target, date))
+    return _trigger(writer, trigger).start()
 
-    The state for a key lives until the event-time watermark (newest event
-    time minus the feed's lateness bound) passes the row's event time, and a
-    row is never older than that bound, so no row is dropped as late.
-    """
-    return stream.withWatermark(event_time, _days(max_lateness_days + 1)).dropDuplicatesWithinWatermark([key])
+
+def start_transactions_dedup(stream: DataFrame, target: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Load the distinct rows of the transaction feed into the Parquet folder ``target``."""
+    return _start_load(stream, target, checkpoint, "transaction_date", trigger)
 
 
 def start_order_items_load(stream: DataFrame, target: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Append the first arrival of every item id to the Parquet folder ``target``."""
-    writer = (first_arrival_per_key(stream, "id", "created_at", SHOP_LATENESS_DAYS).writeStream
-              .format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return _trigger(writer, trigger).start()
+    """Load every item once into the Parquet folder ``target``; repeats of an item are identical."""
+    return _start_load(stream, target, checkpoint, "created_at", trigger)
 
 
 # --------------------------------------------------------------------------
@@ -119,24 +108,15 @@ def month_user_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_monthly_completed_orders(orders: DataFrame, table: KeyedTable, checkpoint: str,
                                    start: str = PERIOD[0], end: str = PERIOD[1],
                                    trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-(month, user) completed-order counts current in ``table``.
-
-    The streaming aggregation is keyed by month start and user; its
-    watermark (lateness bound plus a month) lets a late row still reach its
-    month and then frees the month's state. In update mode each micro-batch
-    emits the changed counts, which replace the stored ones.
-    """
-    months = (orders.filter((F.col("status") == COMPLETE) & in_period("created_at", start, end))
-              .select(F.date_trunc("month", "created_at").alias("month_start"), "user_id"))
-    counts = (months.withWatermark("month_start", _days(SHOP_LATENESS_DAYS + 32))
-              .groupBy("month_start", "user_id").agg(F.count(F.lit(1)).alias("orders")))
+    """Add each micro-batch's completed orders per month and user to ``table``."""
+    done = (orders.filter((F.col("status") == COMPLETE) & in_period("created_at", start, end))
+            .select(period_label("created_at").alias("month_year"), "user_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(period_label("month_start").alias("month_year"), "user_id", "orders").persist()
-        table.upsert(rows, batch_id=batch_id)
-        rows.unpersist()
+        counts = batch.groupBy("month_year", "user_id").agg(F.count(F.lit(1)).alias("orders"))
+        table.upsert(counts, add_combine(["month_year", "user_id"], sums=["orders"]), batch_id)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = done.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, trigger).start()
 
 
@@ -159,20 +139,29 @@ def daily_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DAILY_SCHEMA, ["dates", "product_category"], num_buckets=16)
 
 
-def start_daily_category_revenue(items: DataFrame, products: DataFrame, table: KeyedTable, checkpoint: str,
-                                 trigger: dict | None = None) -> StreamingQuery:
-    """Add each micro-batch's first-arrival items, per day and category, into ``table``."""
-    prod = products.select(F.col("id").alias("product_id"), F.col("category").alias("product_category"))
-    fresh = first_arrival_per_key(items, "id", "created_at", SHOP_LATENESS_DAYS).join(prod, "product_id")
+def start_daily_category_revenue(items: DataFrame, products: DataFrame, table: KeyedTable, target: str,
+                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Load each micro-batch's items into ``target`` and compute the days they touch anew.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(period_label("created_at", "day").alias("dates"), "product_category").agg(
-            F.count(F.lit(1)).alias("items"),
-            F.coalesce(F.sum("sale_price"), F.lit(0)).cast("decimal(38,2)").alias("revenue")).persist()
-        table.upsert(delta, add_combine(["dates", "product_category"], sums=["items", "revenue"]), batch_id)
-        delta.unpersist()
-
-    writer = fresh.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    Items are counted per day and product before they meet the catalogue, so
+    a best seller is a few rows in the join.
+    """
+    catalogue = products.select(F.col("id").alias("product_id"), F.col("category").alias("product_category"))
+    day = period_label("created_at", "day").alias("dates")
+
+    def merge(batch: DataFrame, _: int) -> None:
+        append_new_rows(batch, target, "created_at")
+        touched = batch.select(day, F.date_format("created_at", "yyyy-MM").alias("month")).distinct().persist()
+        months = [r[0] for r in touched.select("month").distinct().collect()]
+        sold = (loaded_rows(batch.sparkSession, target, batch.schema, months)
+                .groupBy(day, "product_id").agg(F.count(F.lit(1)).alias("items"), F.sum("sale_price").alias("revenue")))
+        table.upsert(sold.join(touched.select("dates"), "dates", "left_semi").join(catalogue, "product_id")
+                     .groupBy("dates", "product_category")
+                     .agg(F.sum("items").alias("items"),
+                          F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+        touched.unpersist()
+
+    writer = items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, trigger).start()
 
 
@@ -253,7 +242,7 @@ def start_cohort_activity(items: DataFrame, orders: DataFrame, purchases: KeyedT
         delta = batch.groupBy(*PURCHASE_KEYS).agg(F.min("sale_price").alias("sale_price")).persist()
         purchases.upsert(delta, add_combine(PURCHASE_KEYS, mins=["sale_price"]), batch_id)
         users = delta.select("user_id").distinct()
-        touched = purchases.read().join(users, "user_id", "left_semi")
+        touched = purchases.read(purchases.buckets(delta)).join(users, "user_id", "left_semi")
         rollup = touched.groupBy("user_id", F.date_trunc("month", "date").alias("month_start")).agg(
             F.sum(F.col("sale_price") * F.col("quantity")).cast("decimal(38,2)").alias("amount"))
         user_months.upsert(rollup, batch_id=batch_id)
@@ -278,7 +267,7 @@ def cohort_activity_result(user_months: KeyedTable) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _feed(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return read_feed(spark, source_dir, schema, f"{name}.parquet")
+    return read_feed(spark, table_path(source_dir, name), schema)
 
 
 def transactions_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,7 +275,7 @@ def transactions_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = state_folder(spark, "stream_transactions_dedup", table_path(source_dir, "bank_transactions"))
     _run(start_transactions_dedup(_feed(spark, source_dir, "bank_transactions", BANK_TRANSACTIONS),
                                   f"{folder}/table", f"{folder}/checkpoint"))
-    return spark.read.schema(BANK_TRANSACTIONS).parquet(f"{folder}/table")
+    return loaded_rows(spark, f"{folder}/table", BANK_TRANSACTIONS).drop("_month")
 
 
 def order_items_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,7 +283,7 @@ def order_items_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = state_folder(spark, "stream_order_items_load", table_path(source_dir, "shop_order_items"))
     _run(start_order_items_load(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
                                 f"{folder}/table", f"{folder}/checkpoint"))
-    return spark.read.schema(SHOP_ORDER_ITEMS).parquet(f"{folder}/table")
+    return loaded_rows(spark, f"{folder}/table", SHOP_ORDER_ITEMS).drop("_month")
 
 
 def monthly_completed_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,7 +301,8 @@ def daily_category_revenue_job(spark: SparkSession, source_dir: str) -> DataFram
                           table_path(source_dir, "shop_products"))
     table = daily_table(spark, f"{folder}/table")
     _run(start_daily_category_revenue(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
-                                      load(spark, source_dir, "shop_products"), table, f"{folder}/checkpoint"))
+                                      load(spark, source_dir, "shop_products"), table, f"{folder}/items",
+                                      f"{folder}/checkpoint"))
     return table.read()
 
 

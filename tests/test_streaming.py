@@ -64,9 +64,9 @@ def run_in_two_parts(spark, tmp_path, schema, chunks, start, result):
     feed = str(tmp_path / "feed")
     half = len(chunks) // 2
     write_deliveries(spark, feed, schema, chunks[:half])
-    jobs._run(start(read_feed(spark, feed, schema)))
+    jobs._run(start(read_feed(spark, feed, schema, max_files=1)))
     write_deliveries(spark, feed, schema, chunks[half:], start_index=half)
-    jobs._run(start(read_feed(spark, feed, schema)))
+    jobs._run(start(read_feed(spark, feed, schema, max_files=1)))
     return result()
 
 
@@ -79,7 +79,7 @@ def test_transactions_dedup_across_deliveries(spark, tmp_path):
     got = run_in_two_parts(
         spark, tmp_path, BANK_TRANSACTIONS, chunks,
         lambda s: jobs.start_transactions_dedup(s, target, ck),
-        lambda: spark.read.schema(BANK_TRANSACTIONS).parquet(target))
+        lambda: jobs.loaded_rows(spark, target, BANK_TRANSACTIONS).drop("_month"))
     want = all_rows(spark, BANK_TRANSACTIONS, chunks).distinct()
     assert compare(rows_of_spark(got), rows_of_spark(want)) is None
 
@@ -96,7 +96,7 @@ def test_order_items_load_keeps_first_arrival(spark, tmp_path):
     target, ck = str(tmp_path / "table"), str(tmp_path / "ck")
     got = run_in_two_parts(spark, tmp_path, SHOP_ORDER_ITEMS, chunks,
                            lambda s: jobs.start_order_items_load(s, target, ck),
-                           lambda: spark.read.schema(SHOP_ORDER_ITEMS).parquet(target))
+                           lambda: jobs.loaded_rows(spark, target, SHOP_ORDER_ITEMS).drop("_month"))
     want = all_rows(spark, SHOP_ORDER_ITEMS, chunks).distinct()
     assert compare(rows_of_spark(got), rows_of_spark(want)) is None
 
@@ -127,7 +127,8 @@ def test_daily_category_revenue_counts_each_item_once(spark, tmp_path):
               [item(4, 3, 2, 99, 7, "2021-05-02 09:00:00"), item(5, 3, 2, 1, 2, "2021-04-30 23:00:00")]]
     table = jobs.daily_table(spark, str(tmp_path / "table"))
     got = run_in_two_parts(spark, tmp_path, SHOP_ORDER_ITEMS, chunks,
-                           lambda s: jobs.start_daily_category_revenue(s, products, table, str(tmp_path / "ck")),
+                           lambda s: jobs.start_daily_category_revenue(s, products, table, str(tmp_path / "items"),
+                                                                               str(tmp_path / "ck")),
                            table.read)
     items = all_rows(spark, SHOP_ORDER_ITEMS, chunks).dropDuplicates(["id"])
     want = (items.join(products.select(F.col("id").alias("product_id"), F.col("category").alias("product_category")),
@@ -191,3 +192,26 @@ def test_keyed_table_replace_is_idempotent(spark, tmp_path):
     table.upsert(feed)
     table.upsert(spark.createDataFrame([(2, "z")], schema))
     assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "x"), (2, "z"), (3, None)]
+
+
+def test_stopped_upsert_leaves_the_old_rows_and_its_replay_applies_once(spark, tmp_path):
+    schema, path = spark.createDataFrame([], "k string, n long").schema, tmp_path / "kt"
+    table = KeyedTable(spark, str(path), schema, ["k"], num_buckets=1)
+    combine, rows = add_combine(["k"], sums=["n"]), spark.createDataFrame([("a", 1)], schema)
+    table.upsert(rows, combine, batch_id=0)
+    table.upsert(rows, combine, batch_id=1)
+    (path / "0000000001.1" / "_SUCCESS").unlink()  # as if the second upsert had stopped before its end
+    assert [r.n for r in table.read().collect()] == [1]
+    table.upsert(rows, combine, batch_id=1)
+    table.upsert(rows, combine, batch_id=1)
+    assert [r.n for r in table.read().collect()] == [2]
+
+
+def test_jobs_read_tables_that_are_folders(spark, tmp_path, sf001):
+    names = ["bank_transactions", "shop_orders", "shop_order_items", "shop_products"]
+    for name in names:
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.transactions_dedup_job, jobs.order_items_load_job, jobs.monthly_completed_orders_job,
+                jobs.daily_category_revenue_job, jobs.rfm_metrics_job, jobs.cohort_activity_job):
+        whole, parts = rows_of_spark(job(spark, sf001)), rows_of_spark(job(spark, str(tmp_path)))
+        assert whole and compare(parts, whole) is None, job.__name__

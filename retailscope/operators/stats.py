@@ -61,28 +61,15 @@ def outcome_by_factors(df: DataFrame, factors: dict[str, Column], outcome: str =
 
 
 def approx_distinct(df: DataFrame, group_cols: Sequence[str], col: str, out_col: str,
-                    rsd: float = 0.01, exact_below: int = 1000, extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """Per group: an estimate of the distinct non-null ``col`` values, exact for small groups.
-
-    A HyperLogLog++ sketch (``approx_count_distinct``) counts every group in
-    one partial aggregation. Groups whose estimate is below ``exact_below``
-    are then recounted exactly from their own rows only; with a relative
-    error of ``rsd`` no group of fewer than 100 distinct values can be
-    estimated anywhere near that threshold, so small groups come out exact
-    while large groups never shuffle their distinct values.
+                    log_entries: int = 14, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """Per group: an estimate of the distinct non-null ``col`` values, in one aggregation.
+
+    A theta sketch keeps up to ``2 ** log_entries`` hashes per group. It is
+    exact until it is full and within about one percent beyond, and partial
+    sketches merge, so distinct values are never shuffled.
     """
-    groups = list(group_cols)
-    checkpoint_root(df.sparkSession)
-    # One row per group, read by both branches below: computed once.
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(col, rsd).alias("_est"), *extra_aggs).checkpoint()
-    small = est.filter(F.col("_est") < exact_below).select(*groups)
-    cond = [F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
-    rows = df.alias("r").join(small.alias("s"), cond, "left_semi")
-    exact = rows.groupBy(*groups).agg(F.count_distinct(col).alias("_exact"))
-    back = [F.col(f"e.{g}").eqNullSafe(F.col(f"x.{g}")) for g in groups]
-    joined = est.alias("e").join(exact.alias("x"), back, "left")
-    keep = [F.col(f"e.{c}") for c in est.columns if c != "_est"]
-    return joined.select(*keep, F.coalesce(F.col("x._exact"), F.col("e._est")).cast("bigint").alias(out_col))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(col, log_entries))
+    return df.groupBy(*group_cols).agg(*extra_aggs, F.coalesce(sketch, F.lit(0)).cast("bigint").alias(out_col))
 
 
 def value_shares(df: DataFrame, col: str) -> DataFrame:

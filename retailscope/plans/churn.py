@@ -82,6 +82,30 @@ def churn_by_age_group(customers: DataFrame) -> DataFrame:
     return rates.select("bin_index", labels.alias("age_group"), "retained", "churned", "churn_rate")
 
 
+def _age_label(bin_index: str = "bin_index"):
+    return F.element_at(F.array(*[F.lit(x) for x in AGE_LABELS]), F.col(bin_index)).alias("age_group")
+
+
+def churn_by_gender_and_age_group(customers: DataFrame) -> DataFrame:
+    """Churn per gender and age band together; rows without a gender or a positive age are left out."""
+    band = bin_position("age", AGE_EDGES).cast("int")
+    pairs = customers.select(F.when(F.col("gender").isNotNull() & band.isNotNull(),
+                                    F.struct("gender", band.alias("bin_index"))).alias("pair"), OUTCOME)
+    rates = outcome_by_factor(pairs, "pair", OUTCOME)
+    return rates.select("pair.*", "retained", "churned", "churn_rate").select(
+        "gender", "bin_index", _age_label(), "retained", "churned", "churn_rate")
+
+
+def salary_by_age_group(customers: DataFrame) -> DataFrame:
+    """Exact box-plot statistics of the estimated salary per age band and churn flag."""
+    band = bin_position("age", AGE_EDGES).cast("int")
+    stats = box_stats(customers.select((band * 2 + F.col(OUTCOME)).alias("both"), "estimated_salary"),
+                      "both", "estimated_salary")
+    return (stats.withColumn("bin_index", F.floor(F.col("both") / 2).cast("int"))
+            .select("bin_index", _age_label(), (F.col("both") % 2).cast("int").alias("exited"), "n", "q1", "median",
+                    "q3", "whisker_lo", "whisker_hi", "n_outliers"))
+
+
 # Balance bands: zero balances on their own, then right-closed steps of 50,000.
 BALANCE_EDGES = [0, 50_000, 100_000, 150_000, float("inf")]
 BALANCE_LABELS = ["0", "0-50k", "50k-100k", "100k-150k", ">150k"]
@@ -301,6 +325,14 @@ def churn_by_tenure_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_by_factor(_customers(spark, source_dir), "tenure")
 
 
+def churn_by_gender_and_age_group_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn_by_gender_and_age_group(load(spark, source_dir, "churn_customers"))
+
+
+def salary_by_age_group_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return salary_by_age_group(load(spark, source_dir, "churn_customers"))
+
+
 def churn_by_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_by_balance(_customers(spark, source_dir))
 

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 OrderKey = tuple[str, bool]  # (column, ascending)
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 512
 SAMPLE_PER_BUCKET = 64
 
 
@@ -266,7 +265,7 @@ def tile_of_position(pos: Column, total: Column, n: int) -> Column:
 
 
 def _bucket_count(n: int, parallelism: int) -> int:
-    buckets = max(1, min(MAX_BUCKETS, max(parallelism, math.ceil(n / ROWS_PER_BUCKET))))
+    buckets = max(1, parallelism, math.ceil(n / ROWS_PER_BUCKET))
     return 1 if n <= buckets * 4 else buckets
 
 
@@ -315,8 +314,8 @@ def global_ntiles(df: DataFrame, tiles: Sequence[tuple[Sequence[OrderKey | str],
     ``tiles`` lists ``(order, n, out_col)``; each ``order`` should end with a
     unique key so the result is deterministic. All orderings share one
     count, one bounded sample (split points for every ordering) and one
-    aggregation of rows per (ordering, bucket); the bucket offsets (at most
-    ``MAX_BUCKETS`` per ordering) then enter the plan as literal arrays, so
+    aggregation of rows per (ordering, bucket); the bucket offsets (one
+    per bucket and ordering) then enter the plan as literal arrays, so
     each tile costs one window shuffle and no join. The input is read by
     each of those passes, so callers pass a checkpointed or cheap frame.
     """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.operators.joins import join_hot_split
+from retailscope.operators.joins import hot_keys, join_hot_split, key_counts
 from retailscope.operators.keyed import KeyedTable
 from retailscope.session import state_folder, use_utc
 from retailscope.sources.sinks import replace_table
@@ -71,7 +71,8 @@ def item_checks(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     known_products = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_has_product")) \
         .dropDuplicates(["product_id"])
     known_orders = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
-    j = join_hot_split(per_id, known_products, "product_id", "left").join(known_orders, "order_id", "left")
+    hot = hot_keys(key_counts(items, "product_id"), "product_id", "_rows")
+    j = join_hot_split(per_id, known_products, "product_id", "left", hot=hot).join(known_orders, "order_id", "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_price").isNull() | (F.col("sale_price") <= 0), F.lit("bad_price")),
         F.when(F.col("_has_product").isNull(), F.lit("unknown_product")),

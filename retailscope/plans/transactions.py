@@ -96,9 +96,10 @@ def clean_transactions(txns: DataFrame) -> DataFrame:
     """Gender, completeness and birth-date filters, then drop ``transaction_time``.
 
     The order matters: rows with a NULL time go before the column is dropped.
-    Repeated rows and repeated ids stay.
+    Repeated rows and repeated ids stay. A birth date that is no date, such
+    as 30 February, counts as missing.
     """
-    kept = restrict_birth_dates(drop_incomplete_transactions(drop_invalid_gender(txns)))
+    kept = restrict_birth_dates(drop_incomplete_transactions(drop_invalid_gender(txns))).filter("customer_dob is not null")
     return drop_columns(kept, "transaction_time")
 
 

@@ -226,6 +226,29 @@ SELECT customer_id, recency, frequency, monetary, r, f, m,
 """
 
 
+HALVES_2021 = (("2021-01-01", "2021-07-01"), ("2021-07-01", "2022-01-01"))
+ABSENT = "Absent"
+
+
+def rfm_segment_migration(clean: DataFrame, periods: tuple = HALVES_2021) -> DataFrame:
+    """How many customers moved from which segment to which between two periods.
+
+    Each period (from its first day to before its last) is scored on its own
+    transactions, as of its end. Customers of one period only are ``Absent``
+    in the other.
+    """
+    def segments(start: str, end: str, name: str) -> DataFrame:
+        day = F.col("transaction_date")
+        own = clean.filter((day >= F.lit(start).cast("date")) & (day < F.lit(end).cast("date")))
+        return rfm_scores_since_last(own, as_of=end).select("customer_id", segment_of(F.col("rfm_cell")).alias(name))
+
+    (first, second) = periods
+    moved = segments(*first, "from_segment").join(segments(*second, "to_segment"), "customer_id", "full")
+    return moved.groupBy(F.coalesce("from_segment", F.lit(ABSENT)).alias("from_segment"),
+                         F.coalesce("to_segment", F.lit(ABSENT)).alias("to_segment")).agg(
+        F.count(F.lit(1)).alias("customers"))
+
+
 def approx_rfm_scores(metrics: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Quintile scores from approximate cut points of each metric.
 
@@ -311,6 +334,10 @@ def rfm_scores_since_last_job(spark: SparkSession, source_dir: str) -> DataFrame
     return rfm_scores_since_last(_clean(spark, source_dir))
 
 
+def rfm_segment_migration_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rfm_segment_migration(_clean(spark, source_dir))
+
+
 def approx_rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_rfm_scores(rfm_metrics(_clean(spark, source_dir)))
 

@@ -8,8 +8,10 @@ their small results leave the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,33 +93,52 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` as ``(col_x, col_y, corr)``.
 
     Each pair uses the rows where both values are present (NULL and NaN are
-    missing). Every row is expanded into one ``(pair, x, y)`` row per
-    unordered pair, and one aggregation per pair computes the co-moments with
-    ``regr_count``/``regr_sxy``/``regr_sxx``/``regr_syy``, which skip
-    incomplete rows and merge partial results exactly; the shuffle carries
-    one partial row per pair and partition. ``corr`` is NULL with fewer than
-    two complete rows or a constant column; the diagonal is 1 wherever it is
-    defined.
+    missing). Every task sums the products of all pairs over whole Arrow
+    batches and hands on one row per pair. Values are taken from their
+    column's mean, so large ones such as ids keep their precision. ``corr``
+    is NULL with fewer than two complete rows or a column that is constant
+    in them; the diagonal is 1 wherever it is defined.
     """
     cols = list(cols)
-    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    expanded = clean.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y"))
-        for i, j in pairs])).alias("p")).select("p.*")
-    moments = expanded.groupBy("i", "j").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means = values.agg(*[F.avg(nan_to_null(F.col(c))).alias(c) for c in cols]).first()
+    middle = np.array([m or 0.0 for m in means])
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(middle)
+        sums, low, high = np.zeros((4, k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        rows = 0
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float) - middle
+            there = ~np.isnan(x)
+            zeroed, held = np.where(there, x, 0.0), there.astype(float)
+            sums += [held.T @ held, zeroed.T @ held, (zeroed ** 2).T @ held, zeroed.T @ zeroed]
+            for j in range(k):  # the range of every column over the rows that have column j
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(x[there[:, j]], axis=0, initial=np.inf))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(x[there[:, j]], axis=0, initial=-np.inf))
+            rows += batch.num_rows
+        if rows:
+            i, j = (a.ravel().astype(np.int32) for a in np.indices((k, k)))
+            n, sx, sxx, sxy = sums
+            parts = [n, sx, sx.T, sxx, sxx.T, sxy, low, high, low.T, high.T]
+            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), *[pa.array(p.ravel()) for p in parts]],
+                                             names=["i", "j", *names])
+
+    names = ["n", "sx", "sy", "sxx", "syy", "sxy", "low_x", "high_x", "low_y", "high_y"]
+    partial = values.mapInArrow(products, "i int, j int, " + ", ".join(f"{c} double" for c in names))
+    total = partial.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in names[:6]], *[F.min(c).alias(c) for c in names if c.startswith("low")],
+        *[F.max(c).alias(c) for c in names if c.startswith("high")])
+    n = F.col("n")
+    spread_x, spread_y = (n * F.col(q) - F.col(s) * F.col(s) for q, s in (("sxx", "sx"), ("syy", "sy")))
+    defined = ((n >= 2) & (F.col("high_x") > F.col("low_x")) & (F.col("high_y") > F.col("low_y"))
+               & (spread_x > 0) & (spread_y > 0))
     value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    corr = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value)))
-    names = F.array(*[F.lit(c) for c in cols])
-    both = moments.select("i", "j", corr.alias("corr"))
-    mirrored = both.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr")
-    return both.unionByName(mirrored).select(
-        F.element_at(names, F.col("i") + 1).alias("col_x"), F.element_at(names, F.col("j") + 1).alias("col_y"),
-        "corr")
+        (n * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.sqrt(spread_x) * F.sqrt(spread_y)))
+    labels = F.array(*[F.lit(c) for c in cols])
+    return total.select(
+        F.element_at(labels, F.col("i") + 1).alias("col_x"), F.element_at(labels, F.col("j") + 1).alias("col_y"),
+        F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value))).alias("corr"))
 
 
 def _whiskers(values: DataFrame, by: str, col: str, quartiles: DataFrame, weight: str | None,

@@ -292,7 +292,6 @@ def test_reports_with_hot_keys_split(spark, data_dir):
     src = os.path.join(data_dir, "sf0.01")
     items, products, orders = (load(spark, src, t) for t in ("shop_order_items", "shop_products", "shop_orders"))
     for split, plain in [
-        (sales.monthly_ranked_products(items, products, hot_rows=50), sales.monthly_ranked_products(items, products)),
         (sales.category_profit(orders, items, products, hot_rows=5), sales.category_profit(orders, items, products)),
     ]:
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0

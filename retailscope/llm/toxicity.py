@@ -49,12 +49,13 @@ class ToxicityModel:
 
 
 def train(bags: list[np.ndarray], labels: list[int], dimensions: int = 4, steps: int = 15_000,
-          rate: float = 20.0, least_texts: int = 3, seed: int = 0) -> ToxicityModel:
+          rate: float = 8.0, least_texts: int = 3, seed: int = 0) -> ToxicityModel:
     """Fit embeddings and softmax together to labelled bags, by stochastic gradient steps.
 
     About ``steps`` steps are made, so small samples are seen more often.
     N-grams of fewer than ``least_texts`` bags stay neutral: they could only
-    be learnt by heart.
+    be learnt by heart. Steps of more than twice this ``rate`` can run away
+    and leave a model that knows nothing.
     """
     random = np.random.default_rng(seed)
     texts = np.bincount(np.concatenate([*bags, np.zeros(0, np.int64)]).astype(np.int64), minlength=1 << BITS)
@@ -67,7 +68,8 @@ def train(bags: list[np.ndarray], labels: list[int], dimensions: int = 4, steps:
         for k in random.permutation(len(bags)):
             rows = embeddings[bags[k]]
             mean = rows.sum(0) / sizes[k]
-            odds = np.exp(mean @ classes + bias)
+            odds = mean @ classes + bias
+            odds = np.exp(odds - odds.max())
             error = odds / odds.sum()
             error[labels[k]] -= 1
             if abs(error[0]) > 0.02:  # others are learnt

@@ -292,6 +292,9 @@ def test_misspelt_insults_score_without_having_been_seen():
     bag = lambda t: np.unique(ngrams.character_ngrams(ngrams.letters(t), toxicity.SIZES, toxicity.BITS))
     model = toxicity.train([bag(t) for t in toxic + clean[80:]], [1] * 80 + [0] * 120)
     assert model.score(clean[5] + " blokhead") > 100 * model.score(clean[5])
+    for seed in (1, 2):  # what is learnt must not hang on the order of the steps
+        other = toxicity.train([bag(t) for t in toxic + clean[80:]], [1] * 80 + [0] * 120, seed=seed)
+        assert other.score(clean[5] + " blokhead") > 10 * other.score(clean[5])
     assert model.score("") < 0.5 and toxicity.train([], []).score("anything") < 0.5
 
 

@@ -1,11 +1,13 @@
 """Removal of passages that repeat across a corpus, in windows of three lines.
 
-Every run of three consecutive lines is hashed, windows that occur more than
-once anywhere in the corpus are found by one aggregation, and all
-occurrences but the first are removed. Windows overlap, so a long repeated
-passage is a row of repeated windows whose lines are merged before they are
-cut. Single lines that many documents share (a greeting, a rule) stay where
-their surroundings differ.
+Lines are cut at sentence ends first, so a passage within one long line is
+found too, and a changed word spares only the sentences around it. Every run
+of three consecutive pieces is hashed, windows that occur more than once
+anywhere in the corpus are found by one aggregation, and all occurrences but
+the first are removed. Windows overlap, so a long repeated passage is a row of
+repeated windows whose pieces are merged before they are cut. Single pieces
+that many documents share (a greeting, a rule) stay where their surroundings
+differ. What is left keeps its line breaks.
 
 Only hashes and positions are shuffled to find the windows; the texts move
 once, to meet the lines they lose. A window that a large part of the corpus
@@ -20,38 +22,62 @@ from pyspark.sql import functions as F
 from retailscope.llm.common import let
 
 WINDOW = 3
+SENTENCE_END = r"""(?=\s)(?<=[.!?…]|[.!?…]["'”’»)\]])(?=\s+\S)|(?<=[。！？])(?=\S)"""
 
 
-def line_windows(lines: Column, size: int = WINDOW) -> Column:
-    """Windows of ``size`` lines: two 64-bit hashes, and the first and last line's position.
+def pieces(text: Column) -> Column:
+    """The sentences of each line, in order: ``text``, number of the ``line`` and place ``nth`` in it.
 
-    Lines are compared without white space at their ends, and blank lines
-    are skipped. A text with fewer lines is one window.
+    Nothing is left out: the pieces of a line put together are the line.
+    """
+    def sentences(line: Column, i: Column) -> Column:
+        return F.transform(F.split(line, SENTENCE_END),
+                           lambda s, n: F.struct(i.alias("line"), n.alias("nth"), s.alias("text")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), sentences))
+
+
+def piece_windows(found: Column, size: int = WINDOW) -> Column:
+    """Windows of ``size`` pieces: two 64-bit hashes, and the first and last piece's position.
+
+    Pieces are compared without white space at their ends, and blank ones
+    are skipped. A text with fewer pieces is one window.
     """
     def windows(filled: Column) -> Column:
         last = F.greatest(F.size(filled) - size, F.lit(0))
 
         def window(i: Column) -> Column:
             held = [F.get(filled, i + k) for k in range(size)]
-            return F.struct(*[F.xxhash64(F.lit(salt), *[line["hash"] for line in held]).alias(name)
+            return F.struct(*[F.xxhash64(F.lit(salt), *[piece["hash"] for piece in held]).alias(name)
                               for salt, name in ((1, "a"), (2, "b"))],
                             held[0]["at"].alias("first"),
                             F.get(filled, F.least(i + size, F.size(filled)) - 1)["at"].alias("last"))
 
         return F.transform(F.sequence(F.lit(0), last), window)
 
-    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
-    filled = F.transform(F.filter(numbered, lambda x: x["line"] != ""),
-                         lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash")))
+    numbered = F.transform(found, lambda x, i: F.struct(i.alias("at"), F.trim(x["text"]).alias("text")))
+    filled = F.transform(F.filter(numbered, lambda x: x["text"] != ""),
+                         lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["text"]).alias("hash")))
     return let(filled, lambda x: F.when(F.size(x) > 0, windows(x)))
 
 
+def joined_pieces(left: Column) -> Column:
+    """The text of the pieces that are ``left``, in their lines; a line without any is gone."""
+    def placed(piece: Column, i: Column) -> Column:
+        goes_on = F.get(left, i - 1)["line"] == piece["line"]
+        opening = F.when(piece["nth"] == 0, piece["text"]).otherwise(F.ltrim(piece["text"]))
+        return F.when(goes_on, piece["text"]).when(i == 0, opening).otherwise(F.concat(F.lit("\n"), opening))
+
+    return F.array_join(F.transform(left, placed), "")
+
+
 def drop_repeated_windows(docs: DataFrame, size: int = WINDOW, key: str = "doc_id", text: str = "text",
                           removed: str = "removed_lines") -> DataFrame:
     """Cut later occurrences of repeated windows of lines from the texts of ``docs``.
 
-    Returns every row of ``docs`` with the text shortened and the number of
-    ``removed`` lines added (a column of that name is replaced). The first
+    Returns every row of ``docs`` with the text shortened, and the number of
+    lines that lost text to it (``removed``; a column of that name is
+    replaced). Lines that lost all of it are gone. The first
     occurrence in the order of key, text hash and position stays. A text
     that consists of repeats only becomes empty; other texts are unchanged.
 
@@ -61,8 +87,8 @@ def drop_repeated_windows(docs: DataFrame, size: int = WINDOW, key: str = "doc_i
     """
     rows = docs.select(F.struct("*").alias("row")).select(
         "row", F.col("row")[key].alias("key"), F.xxhash64(F.col("row")[text]).alias("hash"))
-    split = F.split(F.col("row")[text], "\n")
-    found = (rows.select("key", "hash", F.explode(line_windows(split, size)).alias("w"))
+    cut = pieces(F.col("row")[text])
+    found = (rows.select("key", "hash", F.explode(piece_windows(cut, size)).alias("w"))
              .select("w.a", "w.b", F.struct("key", "hash", "w.first").alias("place"), "w.last"))
     repeated = (found.groupBy("a", "b").agg(F.min("place").alias("original"), F.max("place").alias("latest"))
                 .filter(~F.col("original").eqNullSafe(F.col("latest"))).drop("latest"))
@@ -71,12 +97,13 @@ def drop_repeated_windows(docs: DataFrame, size: int = WINDOW, key: str = "doc_i
             .agg(F.collect_set(F.struct("place.first", "last")).alias("spans")))
 
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), covered)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), covered)
+    lost = F.size(F.array_distinct(F.transform(covered, lambda i: F.get("pieces", i)["line"])))
     joined = (rows.join(cuts, F.col("key").eqNullSafe(F.col("cut_key")) & (F.col("hash") == F.col("cut_hash")), "left")
-              .withColumn("lines", F.when(F.col("spans").isNotNull(), split))
-              .select("row", "lines", F.when(F.col("spans").isNotNull(), kept).alias("kept")))
-    shorter = let(F.col("lines"), lambda x: F.array_join(F.transform("kept", lambda i: F.get(x, i)), "\n"))
-    columns = [F.when(F.col("kept").isNull(), F.col("row")[c]).otherwise(shorter).alias(c) if c == text
-               else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
-    lost = F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("kept"))
-    return joined.select(*columns, lost.alias(removed))
+              .withColumn("pieces", F.when(F.col("spans").isNotNull(), cut))
+              .select("row", F.when(F.col("spans").isNotNull(), lost).alias("lost"),
+                      F.when(F.col("spans").isNotNull(),
+                             let(F.col("pieces"), lambda x: F.transform(kept, lambda i: F.get(x, i)))).alias("left")))
+    columns = [F.when(F.col("left").isNull(), F.col("row")[c]).otherwise(let(F.col("left"), joined_pieces)).alias(c)
+               if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
+    return joined.select(*columns, F.coalesce("lost", F.lit(0)).alias(removed))

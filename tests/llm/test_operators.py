@@ -177,6 +177,17 @@ def test_repeated_windows_go_and_the_rest_stays(spark, docs, none):
     assert lines.drop_repeated_windows(none).count() == 0
 
 
+def test_passages_within_long_lines_go_and_line_breaks_stay(spark):
+    shared = [f"Sentence {w} of the passage." for w in WORDS[:7]]
+    rows = [(1, "Own start. " + " ".join(shared)), (2, "  Other start. " + " ".join(shared) + "\nThe end."),
+            (3, " ".join(shared[:3]) + " One changed. " + " ".join(shared[4:]) + " More.\n\n  Last line! Yes?"),
+            (4, "Kept. " + " ".join(shared[:2]) + "\n" + shared[2] + " Kept too.")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in
+           lines.drop_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("  Other start.\nThe end.", 1),
+                   3: ("One changed. More.\n\n  Last line! Yes?", 1), 4: ("Kept.\nKept too.", 2)}
+
+
 def plain_degrees(texts, similarity=0.8):
     sets = []
     for t in texts:

@@ -11,13 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm import language, lines, mixing, neardup, packing, quality, search, tokens, toxicity, warc
-from retailscope.llm.common import fold, read
+from retailscope.llm.common import broadcast_if_small, checkpointed, fold, read
 from retailscope.session import work_root
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 8,192 characters."""
-    return packing.pack(read(spark, source_dir, "documents"))
+    """All documents packed into training sequences of 8,192 characters, near duplicates apart.
+
+    Only texts that do not stand for their class need its number; any other
+    text's own hash is that number.
+    """
+    docs = read(spark, source_dir, "documents")
+    classes = checkpointed(neardup.near_duplicates(docs).filter("class_hash != text_hash")
+                           .groupBy("text_hash").agg(F.first("class_hash").alias("class_hash")))
+    placed = (docs.withColumn("own_hash", F.xxhash64("text"))
+              .join(broadcast_if_small(classes), F.col("own_hash") == F.col("text_hash"), "left"))
+    return packing.pack(placed, cluster=F.coalesce("class_hash", "own_hash"))
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +78,7 @@ def line_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents without later occurrences of repeated three-line windows."""
+    """All documents without later occurrences of repeated windows of three lines or sentences."""
     return lines.drop_repeated_windows(read(spark, source_dir, "documents"))
 
 

@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_hash`` (Spark's
     ``xxhash64`` of the text), ``class_id`` (the smallest ``doc_id`` that the
-    document is linked to, directly or over others), ``n_links`` (how many
+    document is linked to, directly or over others), ``class_hash`` (the text
+    hash of the document that stands for the class), ``n_links`` (how many
     other rows have at least this Jaccard ``similarity``, copies included)
     and ``first`` (true for the rows that stand for their class: those with
     its smallest key and, under it, smallest text hash).
@@ -227,6 +228,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     alone = F.col("n_links").isNull()
     return signed.join(broadcast_if_small(found), "version", "left").select(
         "doc_id", "text_hash", F.when(alone, F.col("doc_id")).otherwise(F.col("class_head.doc_id")).alias("class_id"),
+        F.when(alone, F.col("text_hash")).otherwise(F.col("class_head.text_hash")).alias("class_hash"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), (alone | place.eqNullSafe(F.col("class_head"))).alias("first"))
 
 

@@ -97,6 +97,20 @@ def test_packing_keeps_every_character_and_every_conflict_apart(docs, none):
     assert packing.pack(none).count() == 0
 
 
+def test_near_copies_of_different_sources_are_packed_apart(spark, tmp_path):
+    rows = []
+    for i in range(12):
+        words = passage(99, 80).split()
+        words[5 * i] = f"w{i}"
+        rows.append((i if i % 3 else None, " ".join(words), f"s{i}"))
+    rows += [(100 + i, passage(i), f"s{i}") for i in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = jobs.packed_documents(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.text) for r in packed) == Counter((r[0], r[1]) for r in rows)
+    near = [r.sequence_id for r in packed if r.doc_id is None or r.doc_id < 100]
+    assert len(set(near)) == len(near) == 12
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     r = random.Random(5)
     for _ in range(30):

@@ -71,13 +71,15 @@ class LanguageModel:
                 np.where(blank, 0.0, score), blank | (score < self.lowest[best]))
 
 
-def fit(labelled: DataFrame, sample_rows: int = 2000, centroids: int = 4, slack: float = 0.3) -> LanguageModel:
+def fit(labelled: DataFrame, sample_rows: int = 2000, centroids: int = 4, slack: float = 0.8) -> LanguageModel:
     """Fit centroids on about ``sample_rows`` rows of ``labelled`` (``text``, ``lang``).
 
     Every language gets an equal part of the sample, which is drawn by a hash
-    of the text; texts count whole. ``slack`` is how far below the
-    cosines of a language's own texts (their lowest hundredth) a text may
-    stay without being rejected. Rows without text or language are left out.
+    of the text; texts count whole. A text is rejected below ``slack`` times
+    the cosines of a language's own texts (their lowest hundredth). The
+    default keeps nearly all unseen texts of the languages learnt and hardly
+    any of another language; at 0.5 most texts of a language close to a
+    learnt one pass. Rows without text or language are left out.
     """
     rows = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
     counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}

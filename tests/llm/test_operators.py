@@ -15,6 +15,7 @@ import pytest
 import corpus_pipeline
 from retailscope.llm import (jobs, language, lines, mixing, neardup, ngrams, packing, quality, search, tokens,
                              toxicity, warc)
+from retailscope.llm.common import fold
 from retailscope.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, copy int, row string"
@@ -310,6 +311,15 @@ def test_held_out_languages_and_toxicity(spark, data_dir):
     assert np.mean([c < 0.7 for c in clean]) > 0.98
 
 
+def test_texts_of_a_language_never_learnt_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet"))
+    held_out = fold(mixing.F.col("doc_id"), 5) == 0
+    model = language.fit(docs.filter(~held_out & (mixing.F.col("lang") != "en")))
+    found = language.identify(docs.filter(held_out), model).select("lang", "rejected").collect()
+    assert np.mean([r.rejected for r in found if r.lang == "en"]) > 0.98
+    assert np.mean([r.rejected for r in found if r.lang != "en"]) < 0.02
+
+
 def test_misspelt_insults_score_without_having_been_seen():
     r = random.Random(4)
     clean = [" ".join(r.choices(WORDS, k=30)) for _ in range(200)]

@@ -13,4 +13,7 @@ Each module holds one operator with a general interface over DataFrames;
 * ``lines``         -- removal of repeated three-line windows.
 * ``neardup``       -- near-duplicate join on word n-grams with MinHash bands.
 * ``search``        -- exhaustive exact top-k search over vectors.
+* ``sharding``      -- shards that each match the mixture of sources.
+* ``conversations`` -- cheapest repair of the turns of conversations.
+* ``whitening``     -- whitened principal components, repeated vectors counted apart.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.session import checkpoint_root
+from retailscope.session import checkpoint_root, work_root
 
 SMALL_ROWS = 100_000
 
@@ -26,6 +27,36 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, as a Parquet table in a new folder of the cluster's shared storage.
+
+    Compressed by column, this takes less room than a checkpoint.
+    """
+    folder = f"{work_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread: Column) -> DataFrame:
+    """``rows`` with the other columns of their row in ``groups`` (one per ``keys``), NULL where there is none.
+
+    ``size`` is the number of rows of a group. Groups with over a thousandth
+    of all rows, of which there are fewer than a thousand, are broadcast, and
+    their rows stay spread by the hash ``spread``. The others are joined by
+    a shuffle. ``groups`` is read more than once.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    other = [c for c in groups.columns if c not in keys]
+    large = groups.filter(F.col(size) * 1000 > total).select(*keys, F.struct(*other).alias("of_large"))
+    small = groups.filter(F.col(size) * 1000 <= total).select(
+        *keys, F.lit(0).cast("long").alias("apart"), F.struct(*other).alias("of_small"))
+    marked = rows.join(F.broadcast(large), keys, "left").withColumn(
+        "apart", F.when(F.col("of_large").isNull(), 0).otherwise(spread))
+    joined = marked.join(small, [*keys, "apart"], "left")
+    found = F.coalesce("of_large", "of_small")
+    return joined.select(*[joined[c] for c in rows.columns], *[found[c].alias(c) for c in other])
+
+
 def broadcast_if_small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``rows`` rows.
 

@@ -10,7 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import language, lines, mixing, neardup, packing, quality, search, tokens, toxicity, warc
+from retailscope.llm import (language, lines, mixing, neardup, packing, quality, search, sharding, tokens, toxicity,
+                             warc, whitening)
 from retailscope.llm.common import broadcast_if_small, checkpointed, fold, read
 from retailscope.session import work_root
 
@@ -92,3 +93,29 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = search.quantised(read(spark, source_dir, "embeddings"))
     found = search.top_k(vectors.filter("vec_id % 20 = 0"), vectors, 20)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents dealt to 40 shards that each hold every source in proportion.
+
+    One row per document with its ``size`` (bytes of the text and 16 for the
+    rest), ``text_crc32``, ``shard`` and ``slot``. The ``law`` that holds is
+    ``rows``: shards differ by one row at most. Shards are cut anew for
+    another number of them, so there is no ``grown_shard``.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return sharding.interleave(read(spark, source_dir, "documents"), 40).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row for each.
+
+    Embeddings are fitted in steps of 1/256, every distinct one once.
+    """
+    found = whitening.whiten(search.quantised(read(spark, source_dir, "embeddings"), 256))
+    parts = F.arrays_zip("whitened", "explained")
+    return found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(parts).alias("place", "part")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n",
+        F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), "part.whitened", "part.explained", "identity_error")

@@ -1,215 +1,44 @@
 """Ranking operators that stay parallel on large tables.
 
 ``Window.orderBy`` without a partition key (as a global ``ntile`` or
-``row_number`` needs) moves the whole table into one task. The operators
-here compute the same positions in parallel:
-
-1. Split points are sampled on the full sort key (tiebreak included, so heavy
-   ties still spread) and fixed as literals; every row gets a range bucket
-   from a balanced tree of comparisons with them. Split points only affect
-   balance, never the result.
-2. The rows per (bucket, group) give each bucket's offset within its group:
-   for a global order the few bucket sizes are collected and the offsets
-   become literals; per group they form a small table joined back.
-3. A window partitioned by (bucket, group) numbers the rows; the position is
-   the bucket offset plus the row number.
+``row_number`` needs) moves the whole table into one task. The operators here
+let Spark partition the rows by ranges of the sort key and sort each partition.
+A row then carries the number of its partition and its place in it, and its
+position in the whole order follows from one count per partition. Ties spread
+over partitions like other rows, since the order ends with a unique key.
 """
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-OrderKey = tuple[str, bool]  # (column, ascending)
-
-ROWS_PER_BUCKET = 2_000_000
-SAMPLE_PER_BUCKET = 64
-
-
-def _norm(order: Sequence[OrderKey | str]) -> list[OrderKey]:
-    return [(o, True) if isinstance(o, str) else (o[0], bool(o[1])) for o in order]
-
-
-def _is_nan(v) -> bool:
-    return isinstance(v, float) and math.isnan(v)
-
-
-def _compare_values(a, b, ascending: bool) -> int:
-    """Spark's default ordering: ascending puts NULL first, descending last.
-
-    As in Spark, NaN equals NaN and sorts above every other number (which
-    keeps split points evenly spread when the sample holds NaN).
-    """
-    if a is None and b is None:
-        return 0
-    if a is None:
-        return -1 if ascending else 1
-    if b is None:
-        return 1 if ascending else -1
-    if _is_nan(a) or _is_nan(b):
-        if _is_nan(a) and _is_nan(b):
-            return 0
-        less = _is_nan(b)
-        return (-1 if less else 1) if ascending else (1 if less else -1)
-    if a == b:
-        return 0
-    less = a < b
-    if ascending:
-        return -1 if less else 1
-    return 1 if less else -1
-
-
-def _compare_keys(order: list[OrderKey]):
-    def cmp(x, y):
-        for i, (_, asc) in enumerate(order):
-            c = _compare_values(x[i], y[i], asc)
-            if c:
-                return c
-        return 0
-
-    return cmp
-
-
-def _before(c: Column, v, ascending: bool) -> Column:
-    """Row value sorts strictly before literal ``v``."""
-    if v is None:
-        return c.isNotNull() if not ascending else F.lit(False)
-    if ascending:
-        return c.isNull() | F.coalesce(c < F.lit(v), F.lit(False))
-    return c.isNotNull() & F.coalesce(c > F.lit(v), F.lit(False))
-
-
-def _same(c: Column, v) -> Column:
-    if v is None:
-        return c.isNull()
-    return F.coalesce(c == F.lit(v), F.lit(False))
-
-
-def _at_or_before(order: list[OrderKey], split: tuple) -> Column:
-    """Row key <= split key in the composite sort order."""
-    expr = None
-    for i in reversed(range(len(order))):
-        name, asc = order[i]
-        c = F.col(name)
-        last = _same(c, split[i]) if expr is None else (_same(c, split[i]) & expr)
-        expr = _before(c, split[i], asc) | last
-    return expr
-
-
-def _column_tree(order: list[OrderKey], splits: list[tuple], lo: int, hi: int) -> Column:
-    """Bucket in [lo, hi]: the first split the row key does not exceed."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(
-        _at_or_before(order, splits[mid]), _column_tree(order, splits, lo, mid)
-    ).otherwise(_column_tree(order, splits, mid + 1, hi))
 
+from retailscope.session import checkpoint_root
 
-def _sql_literal(value, dtype: T.DataType) -> str | None:
-    """``value`` as a SQL literal of type ``dtype``, or None when not expressible here.
-
-    Strings travel as UTF-8 hex, so no quoting or escaping setting can
-    change them.
-    """
-    if isinstance(dtype, T.StringType):
-        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return f"CAST({int(value)} AS {dtype.simpleString()})"
-    if isinstance(dtype, T.DecimalType):
-        return f"CAST('{format(value, 'f')}' AS {dtype.simpleString()})"
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        v = float(value)
-        text = "NaN" if math.isnan(v) else ("Infinity" if v > 0 else "-Infinity") if math.isinf(v) else repr(v)
-        return f"CAST('{text}' AS {dtype.simpleString()})"
-    if isinstance(dtype, T.DateType):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(dtype, T.BooleanType):
-        return "TRUE" if value else "FALSE"
-    return None
-
-
-def _sql_tree(order: list[OrderKey], splits: list[tuple], types: list[T.DataType]) -> str | None:
-    """The bucket expression of ``_column_tree`` as one SQL expression text."""
-    lits: list[list[str | None]] = []
-    for split in splits:
-        row = []
-        for v, t in zip(split, types):
-            lit = None if v is None else _sql_literal(v, t)
-            if v is not None and lit is None:
-                return None
-            row.append(lit)
-        lits.append(row)
-    cols = ["`" + name.replace("`", "``") + "`" for name, _ in order]
-
-    def before(i: int, lit: str | None) -> str:
-        asc = order[i][1]
-        c = cols[i]
-        if lit is None:
-            return f"({c} IS NOT NULL)" if not asc else "FALSE"
-        if asc:
-            return f"({c} IS NULL OR coalesce({c} < {lit}, FALSE))"
-        return f"({c} IS NOT NULL AND coalesce({c} > {lit}, FALSE))"
-
-    def same(i: int, lit: str | None) -> str:
-        return f"({cols[i]} IS NULL)" if lit is None else f"coalesce({cols[i]} = {lit}, FALSE)"
-
-    def at_or_before(row: list[str | None]) -> str:
-        expr = None
-        for i in reversed(range(len(order))):
-            last = same(i, row[i]) if expr is None else f"({same(i, row[i])} AND {expr})"
-            expr = f"({before(i, row[i])} OR {last})"
-        return expr
-
-    def tree(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {at_or_before(lits[mid])} THEN {tree(lo, mid)} ELSE {tree(mid + 1, hi)} END"
-
-    return tree(0, len(splits))
-
+OrderKey = tuple[str, bool]  # (column, ascending)
+PLACE_BITS = 33  # monotonically_increasing_id: partition above, place in it below
 
-def _bucket_tree(order: list[OrderKey], splits: list[tuple], schema: T.StructType) -> Column:
-    """Bucket index of a row: the first split its key does not exceed (0..len(splits)).
 
-    The comparisons form a balanced tree, so a row takes about log2(buckets)
-    of them. The tree is handed to Spark as one SQL expression (a few
-    hundred split points would otherwise cost thousands of round trips to
-    build column by column); key types without a literal form here fall
-    back to building it from columns.
-    """
-    types = [schema[name].dataType for name, _ in order]
-    text = _sql_tree(order, splits, types)
-    if text is not None:
-        return F.expr(text)
-    return _column_tree(order, splits, 0, len(splits))
+def _sort_columns(order: Sequence[OrderKey | str]) -> list[Column]:
+    """Spark's default placement of NULL: first if ascending, last if descending."""
+    keys = [(o, True) if isinstance(o, str) else o for o in order]
+    return [F.col(k).asc_nulls_first() if ascending else F.col(k).desc_nulls_last() for k, ascending in keys]
 
 
-def range_bucket(df: DataFrame, order: Sequence[OrderKey | str], num_rows: int | None = None,
-                 seed: int = 17) -> tuple[Column, int]:
-    """A bucket expression that splits ``df`` into contiguous ranges of ``order``.
+def _in_ranges(df: DataFrame, order: Sequence[OrderKey | str]) -> DataFrame:
+    """``df`` sorted over range partitions, with each row's partition (``_part``) and its place in it.
 
-    Returns the expression and the number of buckets. The sample that picks
-    the split points is bounded by ``SAMPLE_PER_BUCKET`` x buckets rows.
+    The rows are checkpointed: partition bounds come from a sample, so only
+    rows that are kept have places that later jobs can rely on.
     """
-    keys = _norm(order)
-    spark = df.sparkSession
-    n = df.count() if num_rows is None else num_rows
-    buckets = _bucket_count(n, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    if buckets == 1:
-        return F.lit(0), 1
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-    sample = [tuple(r) for r in df.select(*[k for k, _ in keys]).sample(False, fraction, seed).collect()]
-    splits = _splits(_sort_sample(spark, sample, keys, df.schema), keys, buckets)
-    if not splits:
-        return F.lit(0), 1
-    return _bucket_tree(keys, splits, df.schema), len(splits) + 1
+    checkpoint_root(df.sparkSession)
+    keys = _sort_columns(order)
+    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
+    return (ranged.withColumn("_part", F.shiftright("_id", PLACE_BITS))
+            .withColumn("_place", F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))).drop("_id"))
 
 
 def ordered_positions(df: DataFrame, order: Sequence[OrderKey | str],
@@ -222,33 +51,19 @@ def ordered_positions(df: DataFrame, order: Sequence[OrderKey | str],
     total weight. ``order`` should be total (end with a unique key) when
     positions of individual rows matter; ties then get distinct positions.
     """
-    keys = _norm(order)
     groups = list(group_cols)
-    bucket_order = [(g, True) for g in groups] + keys
-    bucket, _ = range_bucket(df.select(*groups, *[k for k, _ in keys]), bucket_order)
     w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
-    tagged = df.withColumn("_bucket", bucket).withColumn("_w", w)
-    counts = tagged.groupBy("_bucket", *groups).agg(F.sum("_w").alias("_bucket_n"))
-    by_group = Window.partitionBy(*groups).orderBy("_bucket") if groups else Window.orderBy("_bucket")
-    offsets = counts.select(
-        "_bucket", *groups,
-        F.coalesce(
-            F.sum("_bucket_n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).cast("bigint").alias("_offset"),
-        F.sum("_bucket_n").over(Window.partitionBy(*groups) if groups else Window.partitionBy())
-        .cast("bigint").alias(size_col),
-    )
-    within = Window.partitionBy("_bucket", *groups).orderBy(
-        *[F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys]
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = tagged.withColumn("_run", F.sum("_w").over(within))
+    ranged = _in_ranges(df, [*groups, *order]).withColumn("_w", w)
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part", *groups).agg(F.sum("_w").alias("_n")).select(
+        F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{g}") for g in groups],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias(size_col))
+    run = Window.partitionBy("_part", *groups).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     # NULL is a group of its own, so the group keys join null-safely.
-    r, o = ranked.alias("_r"), offsets.alias("_o")
-    cond = [F.col("_r._bucket") == F.col("_o._bucket")]
-    cond += [F.col(f"_r.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in groups]
-    out = r.join(o, cond, "inner").select("_r.*", "_o._offset", f"_o.{size_col}")
-    return out.withColumn(start_col, (F.col("_offset") + F.col("_run") - F.col("_w")).cast("bigint")) \
-        .drop("_bucket", "_w", "_run", "_offset")
+    same = [F.col("_part") == F.col("_o_part"), *[F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups]]
+    return (ranged.withColumn("_run", F.coalesce(F.sum("_w").over(run), F.lit(0))).join(offsets, same)
+            .select(*df.columns, (F.col("_offset") + F.col("_run")).alias(start_col), size_col))
 
 
 def tile_of_position(pos: Column, total: Column, n: int) -> Column:
@@ -264,97 +79,23 @@ def tile_of_position(pos: Column, total: Column, n: int) -> Column:
     return F.when(pos < cut, first).otherwise(rest).cast("bigint")
 
 
-def _bucket_count(n: int, parallelism: int) -> int:
-    buckets = max(1, parallelism, math.ceil(n / ROWS_PER_BUCKET))
-    return 1 if n <= buckets * 4 else buckets
-
-
-def _sort_sample(spark, sample: list[tuple], keys: list[OrderKey], schema: T.StructType) -> list[tuple]:
-    """The sampled keys in Spark's order, so that split points spread the rows evenly.
-
-    Plain keys sort here with Spark's rules (NULL placement, NaN largest,
-    binary string order); keys that are strings under another collation are
-    sorted by Spark itself. The order of the split points never changes the
-    result: the comparison tree sends a row left or right at each split, so
-    rows reach buckets in sort order whatever the splits are, and splits out
-    of order only leave buckets empty.
-    """
-    types = [schema[name].dataType for name, _ in keys]
-    collated = any(isinstance(t, T.StringType) and getattr(t, "collation", "UTF8_BINARY") != "UTF8_BINARY"
-                   for t in types)
-    if not collated:
-        return sorted(sample, key=functools.cmp_to_key(_compare_keys(keys)))
-    local = spark.createDataFrame(sample, T.StructType([T.StructField(f"k{i}", t) for i, t in enumerate(types)]))
-    order = [F.col(f"k{i}").asc_nulls_first() if asc else F.col(f"k{i}").desc_nulls_last()
-             for i, (_, asc) in enumerate(keys)]
-    return [tuple(r) for r in local.orderBy(*order).collect()]
-
-
-def _splits(sample: list[tuple], keys: list[OrderKey], buckets: int) -> list[tuple]:
-    """Evenly spaced split points from a sample already in Spark's order.
-
-    A candidate that does not sort after the previous split is skipped; that
-    only affects balance, and the kept splits stay in order.
-    """
-    cmp = _compare_keys(keys)
-    splits: list[tuple] = []
-    for j in range(1, buckets):
-        if not sample:
-            break
-        cand = sample[min(len(sample) - 1, (j * len(sample)) // buckets)]
-        if not splits or cmp(cand, splits[-1]) > 0:
-            splits.append(cand)
-    return splits
-
-
-def global_ntiles(df: DataFrame, tiles: Sequence[tuple[Sequence[OrderKey | str], int, str]],
-                  seed: int = 17) -> DataFrame:
+def global_ntiles(df: DataFrame, tiles: Sequence[tuple[Sequence[OrderKey | str], int, str]]) -> DataFrame:
     """Add several ``ntile(n) OVER (ORDER BY order)`` columns without a global window.
 
     ``tiles`` lists ``(order, n, out_col)``; each ``order`` should end with a
-    unique key so the result is deterministic. All orderings share one
-    count, one bounded sample (split points for every ordering) and one
-    aggregation of rows per (ordering, bucket); the bucket offsets (one
-    per bucket and ordering) then enter the plan as literal arrays, so
-    each tile costs one window shuffle and no join. The input is read by
-    each of those passes, so callers pass a checkpointed or cheap frame.
+    unique key so the result is deterministic. Every tile costs one range
+    shuffle and a count per partition, whose running totals (one row per
+    partition) are broadcast.
     """
-    specs = [(_norm(order), n, out) for order, n, out in tiles]
-    spark = df.sparkSession
-    total = df.count()
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    buckets = _bucket_count(total, parallelism)
-    cols = sorted({k for keys, _, _ in specs for k, _ in keys})
-    if buckets > 1:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
-        sample = [r.asDict() for r in df.select(*cols).sample(False, fraction, seed).collect()]
-    else:
-        sample = []
-    exprs = []
-    for keys, _, _ in specs:
-        keyed = [tuple(r[k] for k, _ in keys) for r in sample]
-        splits = _splits(_sort_sample(spark, keyed, keys, df.schema), keys, buckets)
-        exprs.append(_bucket_tree(keys, splits, df.schema) if splits else F.lit(0))
-    tagged = df.select("*", *[e.alias(f"_b{i}") for i, e in enumerate(exprs)])
-    per_bucket = tagged.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("t"), F.col(f"_b{i}").alias("b")) for i in range(len(specs))])).alias("x")) \
-        .groupBy("x.t", "x.b").count().collect()
-    sizes: dict[int, dict[int, int]] = {}
-    for r in per_bucket:
-        sizes.setdefault(r["t"], {})[r["b"]] = r["count"]
-    out = tagged
-    for i, (keys, n, out_col) in enumerate(specs):
-        width = max(sizes.get(i, {0: 0}).keys()) + 1 if sizes.get(i) else 1
-        offsets, acc = [], 0
-        for b in range(width):
-            offsets.append(acc)
-            acc += sizes.get(i, {}).get(b, 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(f"_b{i}") + 1)
-        w = Window.partitionBy(f"_b{i}").orderBy(
-            *[F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys])
-        pos = offset + F.row_number().over(w) - 1
-        out = out.withColumn(out_col, tile_of_position(pos, F.lit(total).cast("bigint"), n))
-    return out.drop(*[f"_b{i}" for i in range(len(specs))])
+    for order, n, out_col in tiles:
+        ranged = _in_ranges(df, order)
+        offsets = ranged.groupBy(F.col("_part").alias("_o_part")).agg(F.count(F.lit(1)).alias("_n")).select(
+            "_o_part", (F.sum("_n").over(Window.orderBy("_o_part")) - F.col("_n")).alias("_offset"),
+            F.sum("_n").over(Window.partitionBy()).alias("_total"))
+        tile = tile_of_position(F.col("_offset") + F.col("_place"), F.col("_total"), n)
+        df = ranged.join(F.broadcast(offsets), F.col("_part") == F.col("_o_part")).select(
+            *[c for c in df.columns if c != out_col], tile.alias(out_col))
+    return df
 
 
 def global_ntile(df: DataFrame, order: Sequence[OrderKey | str], n: int, out_col: str) -> DataFrame:

@@ -8,11 +8,12 @@ their small results leave the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import half_up_tenths, nan_to_null
@@ -118,10 +119,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 high[:, j] = np.fmax(high[:, j], np.fmax.reduce(x[there[:, j]], axis=0, initial=-np.inf))
             rows += batch.num_rows
         if rows:
-            i, j = (a.ravel().astype(np.int32) for a in np.indices((k, k)))
+            i, j = (a.astype(np.int32) for a in np.triu_indices(k))
             n, sx, sxx, sxy = sums
             parts = [n, sx, sx.T, sxx, sxx.T, sxy, low, high, low.T, high.T]
-            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), *[pa.array(p.ravel()) for p in parts]],
+            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), *[pa.array(p[i, j]) for p in parts]],
                                              names=["i", "j", *names])
 
     names = ["n", "sx", "sy", "sxx", "syy", "sxy", "low_x", "high_x", "low_y", "high_y"]
@@ -136,9 +137,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         (n * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.sqrt(spread_x) * F.sqrt(spread_y)))
     labels = F.array(*[F.lit(c) for c in cols])
-    return total.select(
-        F.element_at(labels, F.col("i") + 1).alias("col_x"), F.element_at(labels, F.col("j") + 1).alias("col_y"),
-        F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value))).alias("corr"))
+    name_x, name_y = (F.element_at(labels, F.col(c) + 1) for c in "ij")
+    # One half is summed and mirrored, so both directions of a pair agree.
+    both = F.array(F.struct(name_x.alias("col_x"), name_y.alias("col_y")), F.struct(name_y.alias("col_x"), name_x.alias("col_y")))
+    return total.withColumn("names", F.explode(F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1)).otherwise(both))).select(
+        "names.col_x", "names.col_y", F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value))).alias("corr"))
 
 
 def _whiskers(values: DataFrame, by: str, col: str, quartiles: DataFrame, weight: str | None,
@@ -167,14 +170,103 @@ def _finish_box(quartiles: DataFrame, whiskers: DataFrame, by: str) -> DataFrame
     )
 
 
+def exact_quantiles(values: DataFrame, by: Sequence[str], col: str, count: str, shares: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``col`` per group, as ``n`` and one column per entry of ``shares``.
+
+    ``values`` holds each distinct value of a group once, with its ``count``;
+    it should be checkpointed, as it is read more than once. A quantile
+    interpolates linearly between order statistics (position ``p x (n - 1)``).
+    Positions come from ``ordered_positions``, which ranks in parallel range
+    partitions instead of gathering a group's values in one task.
+    """
+    placed = ordered_positions(values, [col], group_cols=by, weight_col=count, start_col="_start", size_col="n")
+    ends = {}
+    for name, share in shares.items():
+        at = F.lit(float(share)) * (F.col("n") - 1)
+        ends |= {f"{name}_low": F.floor(at), f"{name}_high": F.ceil(at)}
+    covers = {name: (F.col("_start") <= k) & (k < F.col("_start") + F.col(count)) for name, k in ends.items()}
+    picked = placed.filter(F.greatest(*covers.values())).groupBy(*by).agg(
+        F.first("n").cast("bigint").alias("n"), *[F.max(F.when(held, F.col(col))).alias(name) for name, held in covers.items()])
+
+    def between(name: str, share: float) -> Column:
+        at, low = F.lit(float(share)) * (F.col("n") - 1), F.col(f"{name}_low")
+        return (low + (at - F.floor(at)) * (F.col(f"{name}_high") - low)).alias(name)
+
+    return picked.select(*by, "n", *[between(name, share) for name, share in shares.items()])
+
+
+def separation(df: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
+    """How well each numeric column tells rows of outcome 1 from those of outcome 0.
+
+    Returns ``factor``, the number of rows of either outcome with a value
+    (``negatives``, ``positives``) and ``higher``: the share of all pairs of
+    one row each in which that of outcome 1 has the higher value, equal ones
+    counting half. It is exact, without forming a pair: of every distinct
+    value, the rows below it are known from its position in the order. NULL
+    and NaN are no values; a factor without any has counts of 0.
+    """
+    checkpoint_root(df.sparkSession)
+    pairs = F.array(*[F.struct(F.lit(f).alias("factor"), nan_to_null(F.col(f).cast("double")).alias("value")) for f in factors])
+    flag = F.col(outcome)
+    values = (df.select(flag, F.explode(pairs).alias("pair")).select("pair.*", flag)
+              .filter(F.col("value").isNotNull()).groupBy("factor", "value")
+              .agg(F.count_if(flag == 0).alias("negatives"), F.count_if(flag == 1).alias("positives")).checkpoint())
+    below = ordered_positions(values, ["value"], group_cols=["factor"], weight_col="negatives",
+                              start_col="lower", size_col="all_negatives")
+    won = F.col("positives").cast("decimal(19,0)") * (2 * F.col("lower") + F.col("negatives"))
+    found = below.groupBy("factor").agg(F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"),
+                                        F.sum(won).cast("double").alias("won"))
+    names = df.sparkSession.range(1).select(F.explode(F.lit(list(factors))).alias("factor"))
+    count = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("negatives", "positives")}
+    every = 2 * F.col("negatives").cast("double") * F.col("positives")
+    return names.join(found, "factor", "left").select(
+        "factor", *count.values(), F.when(every > 0, F.col("won") / every).alias("higher"))
+
+
+def independence(rates: DataFrame) -> DataFrame:
+    """Pearson's chi-squared test of every factor of ``outcome_by_factors`` against the outcome.
+
+    Returns ``factor``, ``n``, ``chi_squared``, ``degrees_of_freedom``,
+    ``p_value`` and ``cramers_v`` (0: no relation, 1: one decides the other).
+    All but ``n`` are NULL where a factor has a single value or all its rows
+    the same outcome.
+    """
+    whole = Window.partitionBy("factor")
+    n, churned = F.sum(F.col("retained") + F.col("churned")).over(whole), F.sum("churned").over(whole)
+    held = rates.withColumn("n", n).withColumn("share", churned / n)
+    size, share = F.col("retained") + F.col("churned"), F.col("share")
+    # Both cells of a value are off by the same amount, in opposite directions.
+    off = F.when((share > 0) & (share < 1), F.pow(F.col("churned") - size * share, 2) / (size * share * (1 - share)))
+    tested = held.groupBy("factor").agg(F.first("n").alias("n"), F.sum(off).alias("x"), (F.count(F.lit(1)) - 1).alias("freedom"))
+    defined = F.col("x").isNotNull() & (F.col("freedom") > 0)
+
+    def tail(x: float, freedom: int) -> float:
+        """The probability that a chi-squared variable is at least ``x``, by the recurrence over degrees of freedom."""
+        half = x / 2
+        if half == 0:
+            return 1.0
+        total, a = (math.erfc(math.sqrt(half)), 0.5) if freedom % 2 else (math.exp(-half), 1.0)
+        while a < freedom / 2:
+            total += math.exp(a * math.log(half) - half - math.lgamma(a + 1))
+            a += 1
+        return min(total, 1.0)
+
+    def with_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [None if x is None else tail(x, k) for x, k in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, "p"])
+
+    few = tested.select("factor", "n", F.when(defined, F.col("x")).alias("x"), F.when(defined, F.col("freedom")).alias("freedom"))
+    return few.mapInArrow(with_tail, "factor string, n long, x double, freedom long, p double").select(
+        "factor", "n", F.col("x").alias("chi_squared"), F.col("freedom").alias("degrees_of_freedom"),
+        F.round("p", 6).alias("p_value"), F.sqrt(F.when(F.col("x") > F.col("n"), 1.0).otherwise(F.col("x") / F.col("n"))).alias("cramers_v"))
+
+
 def box_stats(df: DataFrame, by: str, col: str, whis: float = 1.5, exact: bool = True) -> DataFrame:
     """Exact box-plot statistics of ``col`` per ``by`` value.
 
-    Quartiles interpolate linearly between order statistics (position
-    ``p x (n - 1)``). Values are first reduced to distinct ``(group, value,
-    count)`` rows; their positions come from ``ordered_positions``, which
-    ranks in parallel range buckets instead of gathering a group's values in
-    one task. Whiskers are the furthest values within ``whis`` x IQR of the
+    Values are first reduced to distinct ``(group, value, count)`` rows, of
+    which ``exact_quantiles`` takes the quartiles. Whiskers are the furthest values within ``whis`` x IQR of the
     box (never inside it); values beyond them are outliers. NULL and NaN
     values and NULL groups are left out. ``exact=False`` takes the quartiles
     from mergeable sketches instead (``approx_box_stats``).
@@ -183,34 +275,11 @@ def box_stats(df: DataFrame, by: str, col: str, whis: float = 1.5, exact: bool =
         return approx_box_stats(df, by, col, whis=whis)
     vals = df.select(F.col(by), nan_to_null(F.col(col).cast("double")).alias(col)) \
         .filter(F.col(by).isNotNull() & F.col(col).isNotNull())
-    # The distinct values are read by the count, the split sample, the bucket
-    # sizes, the ranking window and the whiskers; a reliable checkpoint
-    # computes them once.
+    # The distinct values are read by the ranking and by the whiskers; a
+    # reliable checkpoint computes them once.
     checkpoint_root(df.sparkSession)
     distinct = vals.groupBy(by, col).agg(F.count(F.lit(1)).alias("_cnt")).checkpoint()
-    pos = ordered_positions(distinct, [(col, True)], group_cols=[by], weight_col="_cnt",
-                            start_col="_start", size_col="n")
-    h = {p: (F.lit(p) * (F.col("n") - 1)) for p in (0.25, 0.5, 0.75)}
-    covers = []
-    for p, hp in h.items():
-        for k in (F.floor(hp), F.ceil(hp)):
-            covers.append((F.col("_start") <= k) & (k < F.col("_start") + F.col("_cnt")))
-    needed = pos.filter(F.greatest(*covers))
-    aggs = [F.first("n").alias("n")]
-    for idx, (p, hp) in enumerate(h.items()):
-        for side, k in (("lo", F.floor(hp)), ("hi", F.ceil(hp))):
-            aggs.append(
-                F.max(F.when((F.col("_start") <= k) & (k < F.col("_start") + F.col("_cnt")), F.col(col)))
-                .alias(f"v{idx}_{side}")
-            )
-    picked = needed.groupBy(by).agg(*aggs)
-    qcols = []
-    for idx, (name, p) in enumerate((("q1", 0.25), ("median", 0.5), ("q3", 0.75))):
-        hp = F.lit(p) * (F.col("n") - 1)
-        frac = hp - F.floor(hp)
-        lo, hi = F.col(f"v{idx}_lo"), F.col(f"v{idx}_hi")
-        qcols.append((lo + frac * (hi - lo)).alias(name))
-    quartiles = picked.select(by, F.col("n").cast("bigint").alias("n"), *qcols)
+    quartiles = exact_quantiles(distinct, [by], col, "_cnt", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     whiskers = _whiskers(distinct, by, col, quartiles, "_cnt", whis)
     return _finish_box(quartiles, whiskers, by)
 

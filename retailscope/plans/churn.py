@@ -8,13 +8,13 @@ factor's groups, and all results are distributed aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import bin_position, cut_right_closed, nan_to_null
 from retailscope.operators.profile import column_profile
-from retailscope.operators.stats import (approx_box_stats, box_stats, correlation_matrix,
-                                         outcome_by_factor, outcome_by_factors, value_shares)
+from retailscope.operators.stats import (approx_box_stats, box_stats, correlation_matrix, independence,
+                                         outcome_by_factor, outcome_by_factors, separation, value_shares)
 from retailscope.session import use_utc
 from retailscope.sources.csv import read_csv_declared, write_csv
 from retailscope.sources.sinks import replace_table
@@ -154,7 +154,11 @@ CHURN_BY_AGE_GROUP_SQL = (
 
 def churn_factor_rates(customers: DataFrame) -> DataFrame:
     """Churn counts and rates of all seven factors in one long ``(factor, value)`` table."""
-    factors = {
+    return outcome_by_factors(customers, _factors(), OUTCOME)
+
+
+def _factors() -> dict[str, Column]:
+    return {
         "geography": F.col("geography"),
         "gender": F.col("gender"),
         "age_group": age_group("age"),
@@ -163,7 +167,34 @@ def churn_factor_rates(customers: DataFrame) -> DataFrame:
         "has_cr_card": F.col("has_cr_card"),
         "tenure": F.col("tenure"),
     }
-    return outcome_by_factors(customers, factors, OUTCOME)
+
+
+def churn_factor_significance(customers: DataFrame) -> DataFrame:
+    """Which differences in churn between the values of a factor are more than chance, and how strong they are.
+
+    A chi-squared test per factor over the counts of ``churn_factor_rates``;
+    a factor that no customer has a value of keeps its row with 0 customers.
+    """
+    names = customers.sparkSession.range(1).select(F.explode(F.lit(list(_factors()))).alias("factor"))
+    tested = independence(churn_factor_rates(customers)).withColumnRenamed("n", "customers")
+    return names.join(tested, "factor", "left").fillna(0, ["customers"])
+
+
+NUMERIC_FACTORS = ["credit_score", "age", "tenure", "balance", "estimated_salary"]
+
+
+def churn_numeric_effects(customers: DataFrame) -> DataFrame:
+    """How well each amount tells leavers from stayers: how often a leaver has the higher one."""
+    return separation(customers, NUMERIC_FACTORS, OUTCOME).toDF("factor", "retained", "churned", "churned_higher")
+
+
+CHURN_NUMERIC_EFFECTS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS factor, count(*) FILTER (WHERE exited = 0) AS retained, count(*) FILTER (WHERE exited = 1) AS churned,
+       (sum(place) FILTER (WHERE exited = 1) - count(*) FILTER (WHERE exited = 1) * (count(*) FILTER (WHERE exited = 1) + 1) / 2)
+       / (count(*) FILTER (WHERE exited = 1) * count(*) FILTER (WHERE exited = 0)) AS churned_higher
+FROM (SELECT exited, rank() OVER (ORDER BY v) + (count(*) OVER (PARTITION BY v) - 1) / 2 AS place
+      FROM (SELECT exited, CAST({c} AS DOUBLE) AS v FROM churn_customers) WHERE v IS NOT NULL AND NOT isnan(v))"""
+                                                for c in NUMERIC_FACTORS)
 
 
 CHURN_FACTOR_RATES_SQL = " UNION ALL ".join(
@@ -349,6 +380,14 @@ def churn_factor_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_factor_rates(_customers(spark, source_dir))
 
 
+def churn_factor_significance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn_factor_significance(_customers(spark, source_dir))
+
+
+def churn_numeric_effects_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn_numeric_effects(load(spark, source_dir, "churn_customers"))
+
+
 def churn_factor_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_factor_report(_customers(spark, source_dir))
 

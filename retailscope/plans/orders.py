@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from retailscope.functions.dates import period_label
 from retailscope.operators.joins import HOT_ROWS, hot_keys, join_hot_split, key_counts
+from retailscope.operators.stats import exact_quantiles
 from retailscope.plans.audits import CANONICAL_STATUSES
-from retailscope.session import use_utc
+from retailscope.session import checkpoint_root, use_utc
 from retailscope.sources.sinks import replace_table
 from retailscope.sources.tables import load
 
@@ -224,3 +225,53 @@ SELECT strftime(u.created_at AT TIME ZONE 'UTC', '%Y-%m') AS signup_month, u.tra
        CAST(coalesce(sum(s.spent), 0) AS DOUBLE) / count(*) AS revenue_per_user
 FROM shop_users u LEFT JOIN s ON s.user_id = u.id GROUP BY 1, 2
 """
+
+
+# --------------------------------------------------------------------------
+# Delivery times
+# --------------------------------------------------------------------------
+
+def delivery_times(orders: DataFrame, users: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Per order month and buyer's country: orders, delivered ones, and median and 95th percentile of the hours taken.
+
+    Every order counts once, whatever its status. Percentiles are exact over
+    the orders that have both times, NULL without any. Equal durations of a
+    month and country are counted together, and the counts are ranked in
+    parallel, so no task holds the orders of a large country.
+    """
+    checkpoint_root(orders.sparkSession)
+    seconds = {name: F.unix_micros(f"{name}_at") - F.unix_micros("created_at") for name in ("shipped", "delivered")}
+    known = orders.select("order_id", "user_id", period_label("created_at").alias("month"),
+                          *[c.alias(name) for name, c in seconds.items()]).distinct()
+    place = join_hot_split(known, users.select(F.col("id").alias("user_id"), "country"), "user_id", "left",
+                           hot=hot_keys(key_counts(orders, "user_id"), "user_id", "_rows", hot_rows))
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).alias("taken")) for name in seconds])
+    values = (place.select("month", "country", F.explode(measures).alias("m")).groupBy("month", "country", "m.measure", "m.taken")
+              .agg(F.count(F.lit(1)).alias("orders")).checkpoint())
+    counts = values.filter("measure = 'delivered'").groupBy("month", "country").agg(
+        F.sum("orders").alias("orders"), F.sum(F.when(F.col("taken").isNotNull(), F.col("orders")).otherwise(0)).alias("delivered"))
+    quantiles = exact_quantiles(values.filter("taken is not null"), ["month", "country", "measure"], "taken", "orders",
+                                {"median": 0.5, "p95": 0.95})
+    hours = [(F.max(F.when(F.col("measure") == name, F.col(q))) / 3.6e9).alias(f"{q}_hours_to_{verb}")
+             for name, verb in (("shipped", "ship"), ("delivered", "deliver")) for q in ("median", "p95")]
+    wide = quantiles.groupBy(F.col("month").alias("m"), F.col("country").alias("c")).agg(*hours)
+    same = (F.col("month") == F.col("m")) & F.col("country").eqNullSafe(F.col("c"))
+    return counts.join(wide, same, "left").drop("m", "c")
+
+
+def delivery_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return delivery_times(load(spark, source_dir, "shop_orders"), load(spark, source_dir, "shop_users"))
+
+
+DELIVERY_TIMES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, created_at, shipped_at, delivered_at FROM shop_orders),
+t AS (SELECT strftime(o.created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, u.country,
+             (epoch_us(o.shipped_at) - epoch_us(o.created_at)) / 3.6e9 AS ship,
+             (epoch_us(o.delivered_at) - epoch_us(o.created_at)) / 3.6e9 AS deliver
+      FROM o LEFT JOIN shop_users u ON u.id = o.user_id)
+SELECT month, country, count(*) AS orders, count(deliver) AS delivered, quantile_cont(ship, 0.5) AS median_hours_to_ship,
+       quantile_cont(ship, 0.95) AS p95_hours_to_ship, quantile_cont(deliver, 0.5) AS median_hours_to_deliver,
+       quantile_cont(deliver, 0.95) AS p95_hours_to_deliver
+FROM t GROUP BY month, country
+"""

@@ -7,8 +7,8 @@ day count written as 1, and monetary is the *mean* amount rounded to a
 whole number. ``rfm_scores_since_last`` computes the textbook metrics.
 
 Quintiles are exact ``ntile(5)`` results with ties broken by customer id.
-They are computed by ``global_ntile``, which ranks in parallel range
-buckets; a plain ``ntile() OVER (ORDER BY ...)`` would pull every customer
+They are computed by ``global_ntiles``, which ranks in parallel range
+partitions; a plain ``ntile() OVER (ORDER BY ...)`` would pull every customer
 into one task.
 """
 
@@ -20,10 +20,8 @@ from pyspark.sql import types as T
 
 from retailscope.functions.text import rounded_ratio, zero_digits_to_one
 from retailscope.operators.ranking import global_ntiles
-from retailscope.operators.cleaning import value_range
-from retailscope.plans.transactions import (clean_transactions, drop_incomplete_transactions,
-                                            drop_invalid_gender, duplicate_transaction_ids,
-                                            gender_value_counts)
+from retailscope.plans.transactions import (clean_transactions, duplicate_transaction_ids,
+                                            gender_and_birth_date_audit)
 from retailscope.session import checkpoint_root, use_utc
 from retailscope.sources.sinks import recreate_table, replace_table
 from retailscope.sources.tables import load
@@ -66,7 +64,7 @@ def customer_totals(clean: DataFrame) -> DataFrame:
 
 
 def metrics_from_totals(totals: DataFrame, recency: str = "span", as_of: str = "2022-01-01",
-                        zero_days: str = "digits", monetary: str = "mean") -> DataFrame:
+                        zero_days: str = "digits", monetary: str = "mean", keep: tuple[str, ...] = ()) -> DataFrame:
     """The reported RFM metrics from per-customer totals.
 
     By default: recency is the first-to-last day span with every digit 0
@@ -76,7 +74,7 @@ def metrics_from_totals(totals: DataFrame, recency: str = "span", as_of: str = "
     counts days from the last transaction to ``as_of`` (score it with
     ``recency_ascending=False``); ``zero_days='floor'`` turns only a 0-day
     count into 1 (``greatest(days, 1)``); ``monetary='sum'`` is the total
-    amount rounded the same way.
+    amount rounded the same way. ``keep`` names totals to carry along.
     """
     if recency == "span":
         days = F.datediff("last_date", "first_date")
@@ -98,7 +96,7 @@ def metrics_from_totals(totals: DataFrame, recency: str = "span", as_of: str = "
         "customer_id",
         rec.cast("decimal(18,0)").alias("recency"),
         F.col("rows").cast("decimal(18,0)").alias("frequency"),
-        rounded_ratio(cents, den, 1).cast("decimal(18,0)").alias("monetary"),
+        rounded_ratio(cents, den, 1).cast("decimal(18,0)").alias("monetary"), *keep,
     )
 
 
@@ -126,8 +124,8 @@ FROM c GROUP BY customer_id
 """
 
 
-def rfm_scores(metrics: DataFrame, n: int = 5, recency_ascending: bool = True) -> DataFrame:
-    """Ascending quintile of each metric (ties broken by customer id) and the cell text.
+def scored_metrics(metrics: DataFrame, n: int = 5, recency_ascending: bool = True) -> DataFrame:
+    """``metrics`` with the ascending quintile of each (ties broken by customer id) and the cell text.
 
     ``recency_ascending=False`` tiles recency from the largest value, so
     that days since the last transaction give the most recent customers 5.
@@ -138,7 +136,13 @@ def rfm_scores(metrics: DataFrame, n: int = 5, recency_ascending: bool = True) -
         ([("monetary", True), ("customer_id", True)], n, "rfm_monetary"),
     ])
     cell = F.concat(*[F.col(c).cast("string") for c in ("rfm_recency", "rfm_frequency", "rfm_monetary")])
-    return scored.select("customer_id", "rfm_recency", "rfm_frequency", "rfm_monetary", cell.alias("rfm_cell"))
+    return scored.withColumn("rfm_cell", cell)
+
+
+def rfm_scores(metrics: DataFrame, n: int = 5, recency_ascending: bool = True) -> DataFrame:
+    """The scores of ``scored_metrics`` without the metrics."""
+    return scored_metrics(metrics, n, recency_ascending).select(
+        "customer_id", "rfm_recency", "rfm_frequency", "rfm_monetary", "rfm_cell")
 
 
 RFM_SCORES_SQL = f"""
@@ -166,10 +170,9 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
     return scores.withColumn("rfm_segment", segment_of(F.col("rfm_cell"))).orderBy(F.col("rfm_cell").desc())
 
 
-def rfm_cell_summary(scores: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per cell: customers and the plain means of the three metrics."""
-    j = scores.select("customer_id", "rfm_cell").join(metrics, "customer_id")
-    return j.groupBy("rfm_cell").agg(
+def rfm_cell_summary(scored: DataFrame) -> DataFrame:
+    """Per cell of ``scored_metrics``: customers and the plain means of the three metrics."""
+    return scored.groupBy("rfm_cell").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.col("recency").cast("double")).alias("mean_recency"),
         F.avg(F.col("frequency").cast("double")).alias("mean_frequency"),
@@ -184,11 +187,13 @@ FROM s JOIN m ON s.customer_id = m.customer_id GROUP BY s.rfm_cell
 """
 
 
-def rfm_segment_counts(segments: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per segment: customers, their transactions and their summed transaction amount."""
-    j = segments.select("customer_id", "rfm_segment").join(
-        totals.select("customer_id", "rows", "amount_sum"), "customer_id")
-    return j.groupBy("rfm_segment").agg(
+def rfm_segment_counts(scored: DataFrame) -> DataFrame:
+    """Per segment: customers, their transactions and their summed transaction amount.
+
+    ``scored`` are the rows of ``scored_metrics`` with ``rows`` and
+    ``amount_sum`` from ``customer_totals``.
+    """
+    return scored.groupBy(segment_of(F.col("rfm_cell")).alias("rfm_segment")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("rows").cast("bigint").alias("transactions"),
         F.sum("amount_sum").cast("decimal(38,2)").alias("total_amount"))
@@ -299,8 +304,7 @@ def rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_cell_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    metrics = _computed_metrics(spark, source_dir)
-    return rfm_cell_summary(rfm_scores(metrics), metrics)
+    return rfm_cell_summary(scored_metrics(_computed_metrics(spark, source_dir)))
 
 
 def rfm_segments_job(spark: SparkSession, source_dir: str, prefix: str = "bank_") -> DataFrame:
@@ -313,21 +317,18 @@ def rfm_segments_job(spark: SparkSession, source_dir: str, prefix: str = "bank_"
     use_utc(spark)
     raw = load(spark, source_dir, "bank_transactions")
     replace_table(duplicate_transaction_ids(raw), f"{prefix}audit_duplicate_ids")
-    replace_table(gender_value_counts(raw), f"{prefix}audit_gender_values")
-    replace_table(value_range(drop_incomplete_transactions(drop_invalid_gender(raw)), "customer_dob"),
-                  f"{prefix}audit_birth_date_range")
+    genders, birth_dates = gender_and_birth_date_audit(raw)
+    replace_table(genders, f"{prefix}audit_gender_values")
+    replace_table(birth_dates, f"{prefix}audit_birth_date_range")
     clean = replace_table(clean_transactions(raw), f"{prefix}clean_transactions")
     metrics = recreate_table(rfm_metrics(clean), f"{prefix}rfm", RFM_SCHEMA)
     return rfm_segments(rfm_scores(metrics))
 
 
 def rfm_segment_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
-    clean = _clean(spark, source_dir)
     checkpoint_root(spark)
-    totals = customer_totals(clean).checkpoint()
-    segments = rfm_segments(rfm_scores(metrics_from_totals(totals)))
-    return rfm_segment_counts(segments, totals)
+    metrics = metrics_from_totals(customer_totals(_clean(spark, source_dir)), keep=("rows", "amount_sum"))
+    return rfm_segment_counts(scored_metrics(metrics.checkpoint()))
 
 
 def rfm_scores_since_last_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from retailscope.operators.cleaning import (category_counts, delete_where, drop_
                                             drop_incomplete, drop_invalid_category, duplicate_keys,
                                             value_range)
 from retailscope.operators.profile import column_profile
-from retailscope.session import use_utc
+from retailscope.session import checkpoint_root, use_utc
 from retailscope.sources.sinks import replace_table
 from retailscope.sources.tables import load
 
@@ -73,6 +73,23 @@ BIRTH_DATE_RANGE_SQL = ("SELECT min(customer_dob) AS min_value, max(customer_dob
                         f"FROM ({DROP_INCOMPLETE_TRANSACTIONS_SQL}) WHERE cust_gender IS NOT NULL AND cust_gender <> 'T'")
 
 
+def gender_and_birth_date_audit(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of ``gender_value_counts`` and ``birth_date_range`` from one scan of the log.
+
+    One aggregate per gender value holds both; it is checkpointed, and what
+    is read again is a few rows.
+    """
+    checkpoint_root(txns.sparkSession)
+    complete = F.lit(True)
+    for name in REQUIRED:
+        complete = complete & F.col(name).isNotNull()
+    birth_date = F.when(complete, F.col("customer_dob"))
+    per_gender = txns.groupBy("cust_gender").agg(
+        F.count("cust_gender").alias("n"), F.min(birth_date).alias("low"), F.max(birth_date).alias("high")).checkpoint()
+    return per_gender.select("cust_gender", "n"), drop_invalid_gender(per_gender).agg(
+        F.min("low").alias("min_value"), F.max("high").alias("max_value"))
+
+
 def restrict_birth_dates(txns: DataFrame, lo: str = BIRTH_RANGE[0], hi: str = BIRTH_RANGE[1]) -> DataFrame:
     """Keep rows whose birth date (ISO text, at midnight) lies in ``[lo, hi]``; return it as a date.
 

@@ -44,9 +44,32 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return spark.read.parquet(folder)
 
 
-def recreate_table(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    """Create table ``name`` anew with ``schema`` and insert ``df`` by column position, cast to its types."""
+def _by_position(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``df`` as those of ``schema``, in order, cast to its types."""
     if len(schema.fields) != len(df.columns):
         raise ValueError(f"{name} has {len(schema.fields)} columns, the rows have {len(df.columns)}")
-    return replace_table(df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name)
-                                     for c, f in zip(df.columns, schema.fields)]), name)
+    return df.toDF(*schema.names).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def recreate_table(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    """Create table ``name`` anew with ``schema`` and insert ``df`` by column position, cast to its types."""
+    return replace_table(_by_position(df, name, schema), name)
+
+
+def append_rows(df: DataFrame, name: str, once_per: str | None = None) -> DataFrame:
+    """Append ``df`` to the existing table ``name`` by column position, cast to its types.
+
+    The new files count when the write is complete; if it fails, a value that
+    does not fit the target's type included, the table stays as it was. With
+    ``once_per`` (a column such as a month), rows whose value the table
+    already holds are left out, so an append that is run again adds nothing.
+    Returns the table.
+    """
+    spark = df.sparkSession
+    table = spark.table(name)
+    rows = _by_position(df, name, table.schema)
+    if once_per is not None:
+        held = table.select(F.col(once_per).alias("_held")).distinct()
+        rows = rows.join(held, F.col(once_per).eqNullSafe(F.col("_held")), "left_anti")
+    rows.write.insertInto(name)
+    return spark.table(name)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["shop_products", "shop_users", "shop_orders", "shop_order_items", "bank_transactions",
-          "churn_customers"]
+          "churn_customers", "events"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

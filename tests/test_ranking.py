@@ -1,7 +1,7 @@
 """Parallel ranking operators give exactly what a single global window gives.
 
-``global_ntiles`` and ``ordered_positions`` split rows into sampled range
-buckets; the results must not depend on the split points, so they are
+``global_ntiles`` and ``ordered_positions`` split rows into ranges of a sampled
+key; the results must not depend on where they are cut, so they are
 compared with Spark's own ``ntile`` / ``row_number`` over one window. All
 inputs are made up for the test.
 """

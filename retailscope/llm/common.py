@@ -27,6 +27,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """``names``, lengthened where a column of ``df`` has them already."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once, as a Parquet table in a new folder of the cluster's shared storage.
 

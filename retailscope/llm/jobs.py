@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailscope.llm import (language, lines, mixing, neardup, packing, quality, search, sharding, tokens, toxicity,
                              warc, whitening)
-from retailscope.llm.common import broadcast_if_small, checkpointed, fold, read
+from retailscope.llm.common import fold, join_groups, read, stored
 from retailscope.session import work_root
 
 
@@ -22,12 +22,11 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     Only texts that do not stand for their class need its number; any other
     text's own hash is that number.
     """
-    docs = read(spark, source_dir, "documents")
-    classes = checkpointed(neardup.near_duplicates(docs).filter("class_hash != text_hash")
-                           .groupBy("text_hash").agg(F.first("class_hash").alias("class_hash")))
-    placed = (docs.withColumn("own_hash", F.xxhash64("text"))
-              .join(broadcast_if_small(classes), F.col("own_hash") == F.col("text_hash"), "left"))
-    return packing.pack(placed, cluster=F.coalesce("class_hash", "own_hash"))
+    docs = read(spark, source_dir, "documents").select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
+    classes = stored(neardup.near_duplicates(docs).filter("class_hash != text_hash")
+                     .groupBy("text_hash").agg(F.first("class_hash").alias("class_hash"), F.count("*").alias("rows")))
+    placed = join_groups(docs, classes, ["text_hash"], "rows", F.xxhash64("doc_id"))
+    return packing.pack(placed, cluster=F.coalesce("class_hash", "text_hash"))
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

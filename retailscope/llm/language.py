@@ -71,23 +71,23 @@ class LanguageModel:
                 np.where(blank, 0.0, score), blank | (score < self.lowest[best]))
 
 
-def fit(labelled: DataFrame, sample_rows: int = 2000, centroids: int = 4, slack: float = 0.8) -> LanguageModel:
+def fit(labelled: DataFrame, sample_rows: int = 2000, centroids: int = 4, slack: float = 0.8,
+        languages: int = 100) -> LanguageModel:
     """Fit centroids on about ``sample_rows`` rows of ``labelled`` (``text``, ``lang``).
 
-    Every language gets an equal part of the sample, which is drawn by a hash
-    of the text; texts count whole. A text is rejected below ``slack`` times
+    The ``languages`` with the most different texts are learnt. Each gets an
+    equal part of the sample, which is drawn by a hash of the text; texts
+    count whole, and those that occur again and again count once. A text is rejected below ``slack`` times
     the cosines of a language's own texts (their lowest hundredth). The
     default keeps nearly all unseen texts of the languages learnt and hardly
     any of another language; at 0.5 most texts of a language close to a
     learnt one pass. Rows without text or language are left out.
     """
-    rows = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel([], np.zeros((0, 1 << BITS)), np.ones(1 << BITS), np.zeros(0))
-    each = sample_rows / len(counts)
-    share = labelled.sparkSession.createDataFrame([(k, each / n) for k, n in counts.items()], "lang string, share double")
-    drawn = unit_hash(F.col("text"))
+    place = unit_hash(F.col("text"))
+    rows = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang", place.alias("place"))
+    counts = rows.select("lang", "place").distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    each = sample_rows / max(len(counts), 1)
+    share = labelled.sparkSession.createDataFrame([(r["lang"], each / r["count"]) for r in counts], "lang string, share double")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,36 +96,40 @@ def fit(labelled: DataFrame, sample_rows: int = 2000, centroids: int = 4, slack:
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), part.column(1), part.column(2)],
                                                  names=["vector", "lang", "place"])
 
-    chosen = (rows.join(F.broadcast(share), "lang")  # one row per language
-              .filter(drawn < F.col("share")).select("text", "lang", drawn.alias("place")))
+    chosen = (rows.join(F.broadcast(share), "lang").filter("place < share")  # at most one row per language
+              .groupBy("lang", "place").agg(F.first("text").alias("text")).select("text", "lang", "place"))
     sample = map_batches(chosen, vectors, "vector binary, lang string, place double").collect()
+    if not sample:
+        return LanguageModel([], np.zeros((0, 1 << BITS)), np.ones(1 << BITS), np.zeros(0))
     sample.sort(key=lambda r: (r.place, r.lang))
     tf = np.stack([np.frombuffer(r.vector, np.float32) for r in sample])
     idf = np.log((1 + len(tf)) / (1 + (tf > 0).sum(0))) + 1
     weighted, of = unit(tf * idf), np.array([r.lang for r in sample])
-    languages, centres, lowest = [], [], []
+    names, centres, lowest = [], [], []
     for language in sorted(set(of)):
         own = weighted[(of == language) & (tf.sum(1) > 0)]
         if len(own):
             found = clustered(own, centroids)
             centres.append(found)
-            languages += [str(language)] * len(found)
+            names += [str(language)] * len(found)
             lowest += [slack * float(np.quantile((own @ found.T).max(1), 0.01))] * len(found)
-    return LanguageModel(languages, np.concatenate(centres).astype(np.float32) if centres else np.zeros((0, 1 << BITS)),
+    return LanguageModel(names, np.concatenate(centres).astype(np.float32) if centres else np.zeros((0, 1 << BITS)),
                          idf.astype(np.float32), np.array(lowest))
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` to ``docs``.
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
+             names: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` to ``docs``, or the same under other ``names``.
 
-    Columns of these names are replaced. Only the text decides. NULL texts
+    Columns of these names are replaced. Only the text decides, so repeated
+    rows get the same. NULL texts
     and texts without a letter are ``und`` with score 0 and rejected. A
     rejected text with letters still names its nearest language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
+    kept = [c for c in docs.columns if c not in names]
     fields = docs.select(*kept).schema
-    for name, kind in (("lang_pred", "string"), ("score", "double"), ("rejected", "boolean")):
+    for name, kind in zip(names, ("string", "double", "boolean")):
         fields = fields.add(name, kind)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +139,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                 languages, scores, rejected = shared.value.predict(texts)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(languages), pa.array(scores), pa.array(rejected)],
-                    names=[*kept, "lang_pred", "score", "rejected"])
+                    names=[*kept, *names])
 
     return map_batches(docs.select(*kept), predicted, fields)

@@ -3,15 +3,16 @@
 Lines are cut at sentence ends first, so a passage within one long line is
 found too, and a changed word spares only the sentences around it. Every run
 of three consecutive pieces is hashed, windows that occur more than once
-anywhere in the corpus are found by one aggregation, and all occurrences but
+anywhere in the corpus are found by counting the hashes, and all occurrences but
 the first are removed. Windows overlap, so a long repeated passage is a row of
 repeated windows whose pieces are merged before they are cut. Single pieces
 that many documents share (a greeting, a rule) stay where their surroundings
 differ. What is left keeps its line breaks.
 
-Only hashes and positions are shuffled to find the windows; the texts move
-once, to meet the lines they lose. A window that a large part of the corpus
-holds is counted where it is read before it is shuffled.
+Texts are cut and hashed once; the hashes are kept in a table. Only they are
+shuffled to count the windows, and only windows that repeat are looked at again.
+The texts move once, to meet the windows they lose. A window that a large part of
+the corpus holds is counted where it is read, and its occurrences are not gathered.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.llm.common import let
+from retailscope.llm.common import join_groups, let, stored
 
 WINDOW = 3
+WHITE = "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 SENTENCE_END = r"""(?=\s)(?<=[.!?…]|[.!?…]["'”’»)\]])(?=\s+\S)|(?<=[。！？])(?=\S)"""
 
 
@@ -37,28 +39,25 @@ def pieces(text: Column) -> Column:
     return F.flatten(F.transform(F.split(text, "\n"), sentences))
 
 
-def piece_windows(found: Column, size: int = WINDOW) -> Column:
-    """Windows of ``size`` pieces: two 64-bit hashes, and the first and last piece's position.
+def filled_places(found: Column) -> Column:
+    """The positions of the pieces that hold more than white space."""
+    return F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda i: F.btrim(F.get(found, i)["text"], F.lit(WHITE)) != "")
+
+
+def window_hashes(text: Column, size: int = WINDOW) -> Column:
+    """A 64-bit hash per run of ``size`` pieces, in order.
 
     Pieces are compared without white space at their ends, and blank ones
-    are skipped. A text with fewer pieces is one window.
+    are skipped. A text with fewer pieces is one window, a blank one none.
     """
-    def windows(filled: Column) -> Column:
-        last = F.greatest(F.size(filled) - size, F.lit(0))
-
-        def window(i: Column) -> Column:
-            held = [F.get(filled, i + k) for k in range(size)]
-            return F.struct(*[F.xxhash64(F.lit(salt), *[piece["hash"] for piece in held]).alias(name)
-                              for salt, name in ((1, "a"), (2, "b"))],
-                            held[0]["at"].alias("first"),
-                            F.get(filled, F.least(i + size, F.size(filled)) - 1)["at"].alias("last"))
+    trimmed = F.transform(pieces(text), lambda piece: F.btrim(piece["text"], F.lit(WHITE)))
+    hashes = F.transform(F.filter(trimmed, lambda piece: piece != ""), lambda piece: F.xxhash64(piece))
 
-        return F.transform(F.sequence(F.lit(0), last), window)
+    def windows(held: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(held) - size, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(held, i + k) for k in range(size)]))
 
-    numbered = F.transform(found, lambda x, i: F.struct(i.alias("at"), F.trim(x["text"]).alias("text")))
-    filled = F.transform(F.filter(numbered, lambda x: x["text"] != ""),
-                         lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["text"]).alias("hash")))
-    return let(filled, lambda x: F.when(F.size(x) > 0, windows(x)))
+    return let(hashes, lambda held: F.when(F.size(held) > 0, windows(held)))
 
 
 def joined_pieces(left: Column) -> Column:
@@ -81,29 +80,43 @@ def drop_repeated_windows(docs: DataFrame, size: int = WINDOW, key: str = "doc_i
     occurrence in the order of key, text hash and position stays. A text
     that consists of repeats only becomes empty; other texts are unchanged.
 
+    Windows count as equal if their 64-bit hashes are, which is wrong for
+    less than one in a million million. White space of any kind, as in a line
+    that ends in a carriage return, makes no line differ and is no content.
     NULL and blank texts have no windows. NULL keys come first. Rows that
     share key and text count as one document and keep or lose the same
     lines.
     """
     rows = docs.select(F.struct("*").alias("row")).select(
-        "row", F.col("row")[key].alias("key"), F.xxhash64(F.col("row")[text]).alias("hash"))
-    cut = pieces(F.col("row")[text])
-    found = (rows.select("key", "hash", F.explode(piece_windows(cut, size)).alias("w"))
-             .select("w.a", "w.b", F.struct("key", "hash", "w.first").alias("place"), "w.last"))
-    repeated = (found.groupBy("a", "b").agg(F.min("place").alias("original"), F.max("place").alias("latest"))
-                .filter(~F.col("original").eqNullSafe(F.col("latest"))).drop("latest"))
-    cuts = (found.join(repeated, ["a", "b"]).filter(~F.col("place").eqNullSafe(F.col("original")))
-            .groupBy(F.col("place.key").alias("cut_key"), F.col("place.hash").alias("cut_hash"))
-            .agg(F.collect_set(F.struct("place.first", "last")).alias("spans")))
-
-    covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), covered)
-    lost = F.size(F.array_distinct(F.transform(covered, lambda i: F.get("pieces", i)["line"])))
-    joined = (rows.join(cuts, F.col("key").eqNullSafe(F.col("cut_key")) & (F.col("hash") == F.col("cut_hash")), "left")
-              .withColumn("pieces", F.when(F.col("spans").isNotNull(), cut))
-              .select("row", F.when(F.col("spans").isNotNull(), lost).alias("lost"),
-                      F.when(F.col("spans").isNotNull(),
-                             let(F.col("pieces"), lambda x: F.transform(kept, lambda i: F.get(x, i)))).alias("left")))
-    columns = [F.when(F.col("left").isNull(), F.col("row")[c]).otherwise(let(F.col("left"), joined_pieces)).alias(c)
-               if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
-    return joined.select(*columns, F.coalesce("lost", F.lit(0)).alias(removed))
+        "row", F.col("row")[key].alias("key"), F.xxhash64(F.col("row")[text]).alias("text_hash"))
+    hashed = stored(rows.select("key", "text_hash", window_hashes(F.col("row")[text], size).alias("windows")))
+    found = hashed.select("key", "text_hash", F.posexplode("windows").alias("at", "window"))
+    place, spread = F.struct("key", "text_hash", "at"), F.xxhash64("text_hash", "at")
+
+    common = stored(found.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1"))
+    repeated = stored(join_groups(found, common, ["window"], "times", spread).filter("times is not null"))
+    firsts = stored(repeated.groupBy("window").agg(F.min(place).alias("original"), F.count("*").alias("held")))
+    later = join_groups(repeated, firsts, ["window"], "held", spread).filter(~place.eqNullSafe(F.col("original")))
+    cuts = later.groupBy(F.col("key").alias("cut_key"), F.col("text_hash").alias("cut_hash")).agg(
+        F.collect_set("at").alias("windows"))
+
+    def shortened(cut: Column) -> Column:
+        """The text without the pieces of the document's repeated windows, and the number of lines that lost some."""
+        def without(filled: Column) -> Column:
+            last = F.size(filled) - 1
+            covered = F.array_distinct(F.flatten(F.transform("windows", lambda i: F.sequence(
+                F.get(filled, i), F.get(filled, F.least(i + size - 1, last))))))  # blank pieces in between go too
+            lines = F.array_distinct(F.transform(covered, lambda i: F.get(cut, i)["line"]))
+            left = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), covered)
+            kept = let(F.transform(left, lambda i: F.get(cut, i)), joined_pieces)
+            return F.struct(kept.alias("text"), F.size(lines).alias("lost"))
+
+        return let(filled_places(cut), without)
+
+    joined = rows.join(cuts, F.col("key").eqNullSafe(F.col("cut_key")) & (F.col("text_hash") == F.col("cut_hash")), "left")
+    whole = F.struct(F.col("row")[text].alias("text"), F.lit(0).alias("lost"))
+    result = F.when(F.col("windows").isNull(), whole).otherwise(let(pieces(F.col("row")[text]), shortened))
+    # Filters are not pushed through a generator, so no caller's filter makes Spark split the text again.
+    return joined.select("row", F.inline(F.array(result)).alias("new_text", "lost")).select(
+        *[(F.col("new_text") if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c != removed],
+        F.col("lost").alias(removed))

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,8 +92,8 @@ def _pack(capacity: int, run_rows: int):
         lengths = run["length"].to_numpy()
         order = np.argsort(-lengths, kind="stable")
         run = run.take(pa.array(order))
-        bins = np.array(best_fit(lengths[order].tolist(), run["source"].to_pylist(),
-                                 run["cluster"].to_pylist(), capacity))
+        clusters = pc.if_else(pa.array(lengths[order] > 0), run["cluster"].combine_chunks(), None)  # nothing is no copy
+        bins = np.array(best_fit(lengths[order].tolist(), run["source"].to_pylist(), clusters.to_pylist(), capacity))
         by_bin = np.argsort(bins, kind="stable")
         bins = bins[by_bin]
         slot = np.arange(len(bins)) - np.searchsorted(bins, bins)
@@ -128,7 +129,7 @@ def pack(docs: DataFrame, capacity: int = 8192, cluster: Column | None = None, r
     keeps repeated documents apart.
 
     Nothing is dropped: a long text becomes several pieces, an empty or NULL
-    text one piece without characters. Rows without a source conflict
+    text one piece without characters, which is in no cluster. Rows without a source conflict
     through their cluster only. Repeated rows are packed each on its own.
     An empty table gives an empty result.
     """

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from retailscope.llm.common import map_batches, slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 COUNTS = pa.schema([("doc_id", pa.int64()), ("section", pa.int32()), ("start", pa.int64()),
                     ("length", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -39,11 +41,35 @@ def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), widths
 
 
+@lru_cache(maxsize=1)
+def run_encoder(ranks: bytes) -> tiktoken.Encoding:
+    """An encoding with the same tokens that takes white space as one piece, without looking ahead."""
+    return tiktoken.Encoding("runs", pat_str=r"\s+", mergeable_ranks=encoder(ranks)[0]._mergeable_ranks, special_tokens={})
+
+
+def encode(text: str, ranks: bytes) -> np.ndarray:
+    """The tokens of ``text``.
+
+    The pattern that cuts texts into pieces cannot look behind a million
+    spaces. Very long runs of white space are therefore encoded on their own,
+    up to their last character, which belongs to the word that follows: the
+    cuts fall where the pattern makes them, and the tokens are the same.
+    """
+    encoding, found, at = encoder(ranks)[0], [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                  run_encoder(ranks).encode_to_numpy(text[run.start():end], disallowed_special=())]
+        at = end
+    found.append(encoding.encode_to_numpy(text[at:], disallowed_special=()))
+    return np.concatenate(found)
+
+
 def section_counts(text: str, starts: np.ndarray, ranks: bytes, rule: str = "first") -> np.ndarray:
     """Tokens of ``text`` per section; ``starts`` are the sections' first characters, from 0 on."""
-    encoding, widths = encoder(ranks)
+    widths = encoder(ranks)[1]
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    ends = np.cumsum(widths[encoding.encode_to_numpy(text, disallowed_special=())])
+    ends = np.cumsum(widths[encode(text, ranks)])
     if len(raw) != len(text):  # from characters to bytes
         starts = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))[starts]
     at = ends - 1 if rule == "last" else np.concatenate(([0], ends[:-1])) if len(ends) else ends
@@ -79,8 +105,8 @@ def count_tokens(docs: DataFrame, ranks_path: str | None = None, starts: Column
     the English one in the folder that ``TOKENIZER_DIR`` names; it is read
     once, where the job is started, and shipped to the executors.
 
-    An empty or NULL text is one section without tokens. Repeated rows are
-    counted each on its own.
+    An empty or NULL text is one section without tokens. Texts of any length
+    are encoded whole. Repeated rows are counted each on its own.
     """
     if rule not in ("first", "last"):
         raise ValueError(f"unknown rule {rule!r}")

@@ -114,7 +114,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, key: st
           text: str = "text") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row of ``docs``.
 
-    Only the text decides. NULL and empty texts get the score of a text that
+    Only the text decides, so repeated rows get the same. NULL and empty texts get the score of a text that
     says nothing, which is low.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 1 MB, whatever was learnt

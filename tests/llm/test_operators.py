@@ -192,6 +192,36 @@ def test_repeated_windows_go_and_the_rest_stays(spark, docs, none):
     assert lines.drop_repeated_windows(none).count() == 0
 
 
+def test_blank_lines_of_any_kind_are_no_content(spark):
+    rows = [(1, "one\r\n\r\n \t\r\n\u3000\r\ntwo\r\n"), (2, "three\r\n\r\n \t\r\n\u3000\r\nfour\r\n"), (3, "\r\n\r\n\t\r\n\r\n")]
+    got = lines.drop_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == rows
+
+
+def test_windows_match_a_plain_search(spark):
+    r = random.Random(11)
+    texts = ["\n".join(r.choice(["a", "b", "c", "d ", " ", "e\r", ""]) for _ in range(r.randint(0, 14))) for _ in range(150)]
+    rows = [(i // 2 if i < 20 else i, t) for i, t in enumerate(texts)] + [(500 + i, "x\ny\nz\na") for i in range(200)]
+
+    def plain(rows):
+        seen, want = {}, []
+        keyed = sorted(range(len(rows)), key=lambda i: (rows[i][0], hashes[rows[i][1]]))
+        for i in keyed:
+            cut, place, lost = rows[i][1].split("\n"), (rows[i][0], rows[i][1]), set()
+            held = [k for k, line in enumerate(cut) if line.strip()]
+            for w in range(max(len(held) - 2, 1) if held else 0):
+                at = held[w:w + 3]
+                first = seen.setdefault(tuple(cut[k].strip() for k in at), (place, w))
+                if first != (place, w):
+                    lost.update(range(at[0], at[-1] + 1))
+            want.append((rows[i][0], "\n".join(line for k, line in enumerate(cut) if k not in lost), len(lost)))
+        return Counter(want)
+
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    hashes = {r.text: r.h for r in table.select("text", mixing.F.xxhash64("text").alias("h")).collect()}
+    assert Counter(map(tuple, lines.drop_repeated_windows(table.repartition(3)).collect())) == plain(rows)
+
+
 def test_passages_within_long_lines_go_and_line_breaks_stay(spark):
     shared = [f"Sentence {w} of the passage." for w in WORDS[:7]]
     rows = [(1, "Own start. " + " ".join(shared)), (2, "  Other start. " + " ".join(shared) + "\nThe end."),
@@ -355,3 +385,38 @@ def test_pipeline_stages_keep_the_columns(spark, docs, none, tmp_path):
 def test_pipeline_runs(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_columns_with_the_names_of_results_keep_their_values(spark, docs, tmp_path):
+    names = ("lang_pred", "score", "rejected", "removed_lines", "share", "place", "text_hash", "class_hash", "rows")
+    table = docs.select("*", *[mixing.F.lit(f"own {n}").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, table, str(tmp_path))
+        assert kept.columns == table.columns
+        assert {tuple(r) for r in kept.select(*names).collect()} == {tuple(f"own {n}" for n in names)}
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.packed_documents(spark, str(tmp_path)).count() >= docs.count()
+
+
+def test_languages_are_learnt_from_repeated_texts_once(spark):
+    for text in (passage(i) for i in range(6)):  # some of them hash above and some below any share of the rows
+        table = spark.createDataFrame([(text, "en")] * 500 + [("nur ein Satz", "de")], "text string, lang string")
+        model = language.fit(table, sample_rows=10)
+        assert set(model.languages) == {"en", "de"} and model.predict([text])[0] == ["en"]
+    assert set(language.fit(table, languages=1).languages) <= {"en", "de"}
+
+
+def test_empty_texts_share_a_sequence(spark):
+    table = spark.createDataFrame([(i, "", f"e{i}") for i in range(50)] + [(100 + i, passage(i), f"s{i}") for i in range(3)],
+                                  "doc_id long, text string, source string")
+    assert packing.pack(table).select("sequence_id").distinct().count() == 1
+
+
+def test_long_white_space_has_the_same_tokens(monkeypatch):
+    ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
+    texts = [a + w * 300 + b for a in ("", "one", "two ") for w in (" ", "\n", "\t ", "\u3000") for b in ("", "x", "\nx", "7 up", ".")]
+    whole = [tokens.encode(t, ranks).tolist() for t in texts]
+    monkeypatch.setattr(tokens, "LONG_RUN", re.compile(tokens.LONG_RUN.pattern.replace("100000", "100")))
+    assert [tokens.encode(t, ranks).tolist() for t in texts] == whole
+    long = "a" + " " * 2_000_000 + "b"
+    assert tokens.section_counts(long, np.array([0]), ranks).sum() > 2

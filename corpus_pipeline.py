@@ -16,20 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm import language, lines, mixing, neardup, packing
-from retailscope.llm.common import read
+from retailscope.llm.common import read, unused
 from retailscope.session import work_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents unlike every language of the corpus, and those without a letter."""
-    model = language.fit(docs)
-    return language.identify(docs, model).filter("not rejected").select(*docs.columns)
+    names = tuple(unused(docs, "lang_pred", "score", "rejected"))
+    found = language.identify(docs, language.fit(docs), names=names)
+    return found.filter(~F.col(names[2])).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut repeated passages from the texts, and drop documents that had nothing else."""
-    shorter = lines.drop_repeated_windows(docs)
-    left = shorter.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    lost, = unused(docs, "removed_lines")
+    shorter = lines.drop_repeated_windows(docs, removed=lost)
+    left = shorter.filter((F.col(lost) == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -7,18 +7,25 @@ touches, beside the old ones, into a folder of its own:
 it is complete, and readers take the newest complete copy of each bucket. So
 an upsert counts as a whole or not at all, whenever it is stopped, and a
 batch that is replayed after a failure is applied once.
+
+A long-running stream would leave a copy of a bucket per micro-batch. A table
+object therefore removes copies that it wrote itself once two newer ones of the
+bucket are complete; the one before the newest stays for readers that have just
+begun. Copies of earlier runs are never touched.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailscope.sources.files import names_in
+from retailscope.sources.files import names_in, remove_own_folder
 
+KEPT_COPIES = 2
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -40,6 +47,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.num_buckets = num_buckets
         self.bucket_by = list(bucket_by) if bucket_by else self.keys
+        self._own_copies: dict[str, list[str]] = defaultdict(list)  # folders written by this object, per bucket
 
     @property
     def columns(self) -> list[str]:
@@ -92,8 +100,20 @@ class KeyedTable:
         merged = (combine or replace_combine(self.keys))(old, new).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields], "_bucket")
         number = max((int(n.split(".")[0]) for n in names_in(self.spark, self.path)), default=-1) + 1
-        merged.write.partitionBy("_bucket").parquet(
-            f"{self.path}/{number:010d}.{-1 if batch_id is None else int(batch_id)}")
+        folder = f"{self.path}/{number:010d}.{-1 if batch_id is None else int(batch_id)}"
+        merged.write.partitionBy("_bucket").parquet(folder)
+        self._forget_old_copies(folder)
+
+    def _forget_old_copies(self, newest: str) -> None:
+        """Remove own copies of the buckets just written, up to the last ``KEPT_COPIES``, and folders left empty."""
+        for bucket in (n for n in names_in(self.spark, newest) if n.startswith("_bucket=")):
+            copies = self._own_copies[bucket]
+            copies.append(newest)
+            while len(copies) > KEPT_COPIES:
+                folder = copies.pop(0)
+                remove_own_folder(self.spark, f"{folder}/{bucket}")
+                if not any(folder in held for held in self._own_copies.values()):
+                    remove_own_folder(self.spark, folder)
 
 
 def _key_match(keys: Sequence[str]):

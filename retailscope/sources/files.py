@@ -1,4 +1,4 @@
-"""Listing folders of any file system that Spark can read."""
+"""Folders of any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -19,3 +19,9 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names in folder ``path``, sorted; none if it does not exist."""
     system, located = _located(spark, path)
     return sorted(s.getPath().getName() for s in system.listStatus(located)) if system.exists(located) else []
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    system, located = _located(spark, path)
+    system.delete(located, True)

@@ -58,36 +58,40 @@ def loaded_rows(spark: SparkSession, target: str, schema: T.StructType, months:
     return rows if months is None else rows.filter(F.col("_month").isin(months))
 
 
-def append_new_rows(batch: DataFrame, target: str, date: str) -> None:
+def append_new_rows(batch: DataFrame, target: str, date: str, key: str) -> None:
     """Append the distinct rows of ``batch`` that ``target`` does not hold (NULLs compare equal).
 
     Appending the same batch again, whole or after a stop half way, adds
-    only what is missing.
+    only what is missing. Copies of a row share its month and ``key``, so of
+    the rows loaded before only those of the batch's months and range of
+    keys are read.
     """
     month = F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
     rows = batch.withColumn("_month", month).persist()
-    months = [r[0] for r in rows.select("_month").distinct().collect()]
-    new = rows.subtract(loaded_rows(batch.sparkSession, target, batch.schema, months))
+    months, low, high = rows.agg(F.collect_set("_month"), F.min(key), F.max(key)).first()
+    held = loaded_rows(batch.sparkSession, target, batch.schema, months)
+    new = rows.subtract(held.filter(F.col(key).between(low, high) | F.col(key).isNull()))
     new.hint("rebalance", "_month").write.mode("append").partitionBy("_month").parquet(target)
     rows.unpersist()
 
 
-def _start_load(stream: DataFrame, target: str, checkpoint: str, date: str, trigger: dict | None) -> StreamingQuery:
+def _start_load(stream: DataFrame, target: str, checkpoint: str, date: str, key: str,
+                trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, _: append_new_rows(batch, target, date))
+        lambda batch, _: append_new_rows(batch, target, date, key))
     return _trigger(writer, trigger).start()
 
 
 def start_transactions_dedup(stream: DataFrame, target: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Load the distinct rows of the transaction feed into the Parquet folder ``target``."""
-    return _start_load(stream, target, checkpoint, "transaction_date", trigger)
+    return _start_load(stream, target, checkpoint, "transaction_date", "transaction_id", trigger)
 
 
 def start_order_items_load(stream: DataFrame, target: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Load every item once into the Parquet folder ``target``; repeats of an item are identical."""
-    return _start_load(stream, target, checkpoint, "created_at", trigger)
+    return _start_load(stream, target, checkpoint, "created_at", "id", trigger)
 
 
 # --------------------------------------------------------------------------
@@ -150,7 +154,7 @@ def start_daily_category_revenue(items: DataFrame, products: DataFrame, table: K
     day = period_label("created_at", "day").alias("dates")
 
     def merge(batch: DataFrame, _: int) -> None:
-        append_new_rows(batch, target, "created_at")
+        append_new_rows(batch, target, "created_at", "id")
         touched = batch.select(day, F.date_format("created_at", "yyyy-MM").alias("month")).distinct().persist()
         months = [r[0] for r in touched.select("month").distinct().collect()]
         sold = (loaded_rows(batch.sparkSession, target, batch.schema, months)

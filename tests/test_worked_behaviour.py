@@ -5,9 +5,11 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from retailscope.operators.keyed import KeyedTable, add_combine
 from retailscope.operators.stats import independence, outcome_by_factors, separation
-from retailscope.plans import cohorts, orders, payments, pricing, sales, visits
+from retailscope.plans import cohorts, groups, orders, payments, pricing, sales, visits
 from retailscope.sources.sinks import append_rows, replace_table
 from retailscope.sources.tables import BANK_TRANSACTIONS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS, SHOP_USERS
 from tests.test_worked_examples import item, order, product, rows
@@ -159,3 +161,37 @@ def test_category_profit_pairs_items_with_all_orders_of_a_user(spark):
     daily = sales.category_cumulative_revenue(items, products, "2021-01-01", "2021-12-31")
     assert rows(daily.filter("product_category is not null")) == [
         ("2021-01-05", "Tops", D("5.00"), D("5.00")), ("2021-02-05", "Tops", D("6.00"), D("11.00"))]
+
+
+def test_rules_over_baskets_match_a_plain_count(spark):
+    baskets = [["a", "b", "c"]] * 6 + [["a", "b"]] * 2 + [["b", "c", "d"]] * 5 + [["c"]] * 7 + [["a", "c", "d"]] * 4
+    found = rows(groups.basket_rules(spark.createDataFrame([(b,) for b in baskets], "basket array<string>")))
+    want = []
+    for pair, further in (("ab", "c"), ("ac", "b"), ("bc", "a"), ("bc", "d"), ("bd", "c"), ("cd", "b")):
+        both, all_three, third = (sum(set(s) <= set(b) for b in baskets) for s in (pair, pair + further, further))
+        want.append((" + ".join(pair), further, all_three, all_three / both, all_three / both / (third / len(baskets))))
+    assert [r[:3] for r in found] == [w[:3] for w in want]
+    assert [x for r in found for x in r[3:]] == pytest.approx([x for w in want for x in w[3:]])
+    assert groups.basket_rules(spark.createDataFrame([], "basket array<string>")).count() == 0
+
+
+def test_clusters_separate_customers_of_unlike_behaviour(spark):
+    made = [(f"C{i}", (1, 300)[i % 2] + i % 3, (1, 90)[i // 2 % 2], D(100), "111") for i in range(80)]
+    scores = spark.createDataFrame(made, "customer_id string, recency long, frequency long, monetary decimal(38,2), rfm_cell string")
+    found = {r.customer_id: r for r in groups.customer_clusters(scores, groups=4, seeds=(1, 2, 3, 4, 5)).collect()}
+    kinds = {(i % 2, i // 2 % 2, found[f"C{i}"].cluster) for i in range(80)}
+    assert len(found) == 80 and len(kinds) == 4 and {k[2] for k in kinds} <= {1, 2, 3, 4} and found["C0"].rfm_segment == "Lost"
+    assert groups.customer_clusters(scores.limit(0)).count() == 0
+
+
+def test_a_keyed_table_keeps_a_fixed_number_of_copies(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], num_buckets=3)
+    sizes = []
+    for batch in range(12):
+        table.upsert(spark.createDataFrame([(k, 1) for k in range(batch % 4, 12)], schema), add_combine(["k"], sums=["n"]), batch)
+        sizes.append(len(list((tmp_path / "t").glob("*/_bucket=*"))))
+    assert max(sizes) <= 6 and len(list((tmp_path / "t").iterdir())) <= 6
+    again = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], num_buckets=3)
+    again.upsert(spark.createDataFrame([(0, 1)], schema), add_combine(["k"], sums=["n"]), 11)  # replayed after a restart
+    assert {r.k: r.n for r in again.read().collect()} == {k: sum(b % 4 <= k for b in range(12)) for k in range(12)}

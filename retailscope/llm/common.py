@@ -48,13 +48,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread: Column) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread: Column,
+                few: int = 0) -> DataFrame:
     """``rows`` with the other columns of their row in ``groups`` (one per ``keys``), NULL where there is none.
 
     ``size`` is the number of rows of a group. Groups with over a thousandth
     of all rows, of which there are fewer than a thousand, are broadcast, and
     their rows stay spread by the hash ``spread``. The others are joined by
-    a shuffle. ``groups`` is read more than once.
+    a shuffle, or by broadcast as well if there are at most ``few``, which
+    pays where rows are wide. ``groups`` is read more than once.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
     other = [c for c in groups.columns if c not in keys]
@@ -63,7 +65,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
         *keys, F.lit(0).cast("long").alias("apart"), F.struct(*other).alias("of_small"))
     marked = rows.join(F.broadcast(large), keys, "left").withColumn(
         "apart", F.when(F.col("of_large").isNull(), 0).otherwise(spread))
-    joined = marked.join(small, [*keys, "apart"], "left")
+    joined = marked.join(broadcast_if_small(small, few) if few else small, [*keys, "apart"], "left")
     found = F.coalesce("of_large", "of_small")
     return joined.select(*[joined[c] for c in rows.columns], *[found[c].alias(c) for c in other])
 

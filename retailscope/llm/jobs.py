@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailscope.llm import (language, lines, mixing, neardup, packing, quality, search, sharding, tokens, toxicity,
                              warc, whitening)
-from retailscope.llm.common import fold, join_groups, read, stored
+from retailscope.llm.common import SMALL_ROWS, fold, join_groups, read, stored
 from retailscope.session import work_root
 
 
@@ -25,7 +25,7 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents").select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
     classes = stored(neardup.near_duplicates(docs).filter("class_hash != text_hash")
                      .groupBy("text_hash").agg(F.first("class_hash").alias("class_hash"), F.count("*").alias("rows")))
-    placed = join_groups(docs, classes, ["text_hash"], "rows", F.xxhash64("doc_id"))
+    placed = join_groups(docs, classes, ["text_hash"], "rows", F.xxhash64("doc_id"), few=SMALL_ROWS)
     return packing.pack(placed, cluster=F.coalesce("class_hash", "text_hash"))
 
 

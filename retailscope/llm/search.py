@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from retailscope.llm.common import ship_package
 
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 8192
+QUERY_BLOCK = 4096
+CANDIDATE_BLOCK = 4096
 
 
 def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm.common import broadcast_if_small, checkpointed, map_batches, slices
+from retailscope.llm.common import SMALL_ROWS, checkpointed, join_groups, map_batches, slices
 
 MAGIC = b"\x1f\x8b\x08"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -134,7 +134,7 @@ def mark_revisits(records: DataFrame, least_bytes: int = 100) -> DataFrame:
             rows.filter(F.octet_length("payload") >= least_bytes)
             .groupBy("digest", "place").agg(F.count("*").alias("rows"))
             .groupBy("digest").agg(F.min(F.struct("place", "rows")).alias("first"), F.sum("rows").alias("n"))
-            .filter("n > 1").select("digest", F.col("first.place").alias("original"), F.col("first.rows").alias("rows")))
+            .filter("n > 1").select("digest", F.col("first.place").alias("original"), F.col("first.rows").alias("rows"), "n"))
 
     rows = placed(F.lit(0).cast("long"))
     firsts = originals(rows)
@@ -142,7 +142,7 @@ def mark_revisits(records: DataFrame, least_bytes: int = 100) -> DataFrame:
         rows = checkpointed(placed(F.monotonically_increasing_id()))
         firsts = originals(rows)
     revisit = F.col("original").isNotNull() & (F.col("place") != F.col("original"))
-    return (rows.join(broadcast_if_small(firsts), "digest", "left")
+    return (join_groups(rows, firsts, ["digest"], "n", F.xxhash64("place"), few=SMALL_ROWS)
             .select("record_id", "uri", "payload", "digest", F.coalesce(revisit, F.lit(False)).alias("revisit"),
                     F.when(revisit, F.col("original.record_id")).alias("refers_to")))
 
@@ -185,8 +185,10 @@ def read_archives(spark: SparkSession, folder: str, files: list[tuple[str, int]]
         store, root = fs.FileSystem.from_uri(folder)
         files = [(f.path, f.size) for f in store.get_file_info(fs.FileSelector(root, recursive=True))
                  if f.path.endswith(".warc.gz")]
-    ranges = [(path, at, min(at + range_bytes, size)) for path, size in files for at in range(0, size, range_bytes)]
-    tasks = spark.range(0, len(ranges), 1, max(1, len(ranges)))  # a task for each range
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
+    ranges = (spark.createDataFrame(files, "path string, size long").filter("size > 0").coalesce(1)
+              .select("path", "size", start.alias("first")).select("path", "first", F.least(F.col("first") + range_bytes, "size")))
+    tasks = ranges.repartition(max(1, sum(-(-size // range_bytes) for _, size in files)))  # a task for each range
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -197,7 +199,7 @@ def read_archives(spark: SparkSession, folder: str, files: list[tuple[str, int]]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
         for batch in batches:
-            for path, first, until in (ranges[i] for i in batch.column(0).to_pylist()):
+            for path, first, until in zip(*(c.to_pylist() for c in batch.columns)):
                 with store.open_input_file(path) as f:
                     size, rows, held = f.size(), [], 0
                     for content in members(lambda at, n: f.read_at(min(n, max(size - at, 0)), at), first, until):

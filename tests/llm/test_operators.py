@@ -3,6 +3,7 @@
 All texts are made up for the tests, insults and repeated passages included.
 """
 
+import hashlib
 import math
 import os
 import random
@@ -420,3 +421,39 @@ def test_long_white_space_has_the_same_tokens(monkeypatch):
     assert [tokens.encode(t, ranks).tolist() for t in texts] == whole
     long = "a" + " " * 2_000_000 + "b"
     assert tokens.section_counts(long, np.array([0]), ranks).sum() > 2
+
+
+def test_archived_pages_keep_every_payload(spark, tmp_path):
+    long, short = "<p>é</p>" * 20, "<p>short</p>"
+    rows = [(7, "u", long), (3, "u", long), (5, None, long), (1, "u", short), (2, "u", short), (8, "u", None), (9, "u", ""),
+            (10, "u", "x" * 99), (11, "u", "x" * 99), (12, "u", "x" * 100), (13, "u", "x" * 100)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: tuple(r)[1:5] for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    first = {long: 3, "x" * 100: 12}
+    want = {}
+    for i, _, html in rows:
+        raw = (html or "").encode()
+        again = html in first and i != first[html]
+        want[i] = (len(raw), hashlib.sha256(raw).hexdigest(), "revisit" if again else "response", first[html] if again else None)
+    assert got == want
+
+
+def test_nearest_vectors_and_judged_documents_as_whole_queries(spark, tmp_path):
+    r = random.Random(6)
+    made = {i: [r.uniform(-1, 1) for _ in range(4)] for i in range(60)}
+    rows = [*made.items(), (60, None), (80, [1.0, None, 0.0, 0.0]), (100, [float("inf")] * 4)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    whole = {i: [math.floor(64 * float(np.float32(x))) for x in v] for i, v in made.items()}
+    want = set()
+    for q in (0, 20, 40):
+        scored = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scored[:20])}
+    assert {tuple(x)[:4] for x in jobs.nearest_vectors(spark, str(tmp_path)).collect()} == want
+
+    twelve = " ".join(WORDS[:12])
+    texts = [(1, twelve), (2, "one two"), (3, twelve + "\n" + twelve), (4, None), (5, "# " + twelve)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {x.doc_id: x for x in jobs.judged_documents(spark, str(tmp_path)).collect()}
+    assert {i: (x.n_words, x.n_symbols, x.n_dup_lines, x.n_repeat_words, x.base_failed) for i, x in found.items()} == {
+        1: (12, 0, 0, 0, False), 2: (2, 0, 0, 0, True), 3: (24, 0, 1, 24, True), 4: (0, 0, 0, 0, True), 5: (13, 1, 0, 0, False)}
+    assert not any(x.kept for x in found.values() if x.base_failed)

@@ -35,13 +35,13 @@ from retailscope.sources.tables import (BANK_TRANSACTIONS, SHOP_ORDER_ITEMS, SHO
                                         table_path)
 from retailscope.streaming.feeds import read_feed
 
-def _run(query: StreamingQuery) -> None:
+def run_stream(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _trigger(writer, trigger: dict | None):
+def with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
@@ -79,7 +79,7 @@ def _start_load(stream: DataFrame, target: str, checkpoint: str, date: str, key:
                 trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, _: append_new_rows(batch, target, date, key))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_transactions_dedup(stream: DataFrame, target: str, checkpoint: str,
@@ -121,7 +121,7 @@ def start_monthly_completed_orders(orders: DataFrame, table: KeyedTable, checkpo
         table.upsert(counts, add_combine(["month_year", "user_id"], sums=["orders"]), batch_id)
 
     writer = done.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def monthly_completed_orders_result(table: KeyedTable) -> DataFrame:
@@ -166,7 +166,7 @@ def start_daily_category_revenue(items: DataFrame, products: DataFrame, table: K
         touched.unpersist()
 
     writer = items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 # --------------------------------------------------------------------------
@@ -200,7 +200,7 @@ def start_rfm_metrics(txns: DataFrame, table: KeyedTable, checkpoint: str,
         delta.unpersist()
 
     writer = clean.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 # --------------------------------------------------------------------------
@@ -253,7 +253,7 @@ def start_cohort_activity(items: DataFrame, orders: DataFrame, purchases: KeyedT
         delta.unpersist()
 
     writer = paired.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def cohort_activity_result(user_months: KeyedTable) -> DataFrame:
@@ -277,7 +277,7 @@ def _feed(spark: SparkSession, source_dir: str, name: str, schema: T.StructType)
 def transactions_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     folder = state_folder(spark, "stream_transactions_dedup", table_path(source_dir, "bank_transactions"))
-    _run(start_transactions_dedup(_feed(spark, source_dir, "bank_transactions", BANK_TRANSACTIONS),
+    run_stream(start_transactions_dedup(_feed(spark, source_dir, "bank_transactions", BANK_TRANSACTIONS),
                                   f"{folder}/table", f"{folder}/checkpoint"))
     return loaded_rows(spark, f"{folder}/table", BANK_TRANSACTIONS).drop("_month")
 
@@ -285,7 +285,7 @@ def transactions_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_items_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     folder = state_folder(spark, "stream_order_items_load", table_path(source_dir, "shop_order_items"))
-    _run(start_order_items_load(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
+    run_stream(start_order_items_load(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
                                 f"{folder}/table", f"{folder}/checkpoint"))
     return loaded_rows(spark, f"{folder}/table", SHOP_ORDER_ITEMS).drop("_month")
 
@@ -294,7 +294,7 @@ def monthly_completed_orders_job(spark: SparkSession, source_dir: str) -> DataFr
     use_utc(spark)
     folder = state_folder(spark, "stream_monthly_completed_orders", table_path(source_dir, "shop_orders"))
     table = month_user_table(spark, f"{folder}/table")
-    _run(start_monthly_completed_orders(_feed(spark, source_dir, "shop_orders", SHOP_ORDERS), table,
+    run_stream(start_monthly_completed_orders(_feed(spark, source_dir, "shop_orders", SHOP_ORDERS), table,
                                         f"{folder}/checkpoint"))
     return monthly_completed_orders_result(table)
 
@@ -304,7 +304,7 @@ def daily_category_revenue_job(spark: SparkSession, source_dir: str) -> DataFram
     folder = state_folder(spark, "stream_daily_category_revenue", table_path(source_dir, "shop_order_items"),
                           table_path(source_dir, "shop_products"))
     table = daily_table(spark, f"{folder}/table")
-    _run(start_daily_category_revenue(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
+    run_stream(start_daily_category_revenue(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
                                       load(spark, source_dir, "shop_products"), table, f"{folder}/items",
                                       f"{folder}/checkpoint"))
     return table.read()
@@ -314,7 +314,7 @@ def rfm_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     folder = state_folder(spark, "stream_rfm_metrics", table_path(source_dir, "bank_transactions"))
     table = customer_totals_table(spark, f"{folder}/table")
-    _run(start_rfm_metrics(_feed(spark, source_dir, "bank_transactions", BANK_TRANSACTIONS), table,
+    run_stream(start_rfm_metrics(_feed(spark, source_dir, "bank_transactions", BANK_TRANSACTIONS), table,
                            f"{folder}/checkpoint"))
     return metrics_from_totals(table.read())
 
@@ -325,7 +325,7 @@ def cohort_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
                           table_path(source_dir, "shop_orders"))
     purchases = purchases_table(spark, f"{folder}/purchases")
     user_months = user_month_table(spark, f"{folder}/user_months")
-    _run(start_cohort_activity(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
+    run_stream(start_cohort_activity(_feed(spark, source_dir, "shop_order_items", SHOP_ORDER_ITEMS),
                                load(spark, source_dir, "shop_orders"), purchases, user_months,
                                f"{folder}/checkpoint"))
     return cohort_activity_result(user_months)

@@ -8,6 +8,7 @@ rows. All rows are made up for the test.
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from retailscope.operators.keyed import KeyedTable, add_combine
 from retailscope.plans import cohorts, rfm, sales, transactions
 from retailscope.sources.tables import BANK_TRANSACTIONS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
-from retailscope.streaming import jobs
+from retailscope.streaming import jobs, lapses
 from retailscope.streaming.feeds import read_feed
 from tests.oracle import compare, rows_of_spark
 
@@ -64,9 +65,9 @@ def run_in_two_parts(spark, tmp_path, schema, chunks, start, result):
     feed = str(tmp_path / "feed")
     half = len(chunks) // 2
     write_deliveries(spark, feed, schema, chunks[:half])
-    jobs._run(start(read_feed(spark, feed, schema, max_files=1)))
+    jobs.run_stream(start(read_feed(spark, feed, schema, max_files=1)))
     write_deliveries(spark, feed, schema, chunks[half:], start_index=half)
-    jobs._run(start(read_feed(spark, feed, schema, max_files=1)))
+    jobs.run_stream(start(read_feed(spark, feed, schema, max_files=1)))
     return result()
 
 
@@ -172,6 +173,46 @@ def test_cohort_activity_moves_user_on_late_first_purchase(spark, tmp_path):
     assert "2021-02" in first
 
 
+def standing_notices(orders, days=90):
+    """All notices by comparing every purchase with every other of its buyer."""
+    bought = {(o[1], o[4]) for o in orders if o[2] == "Complete" and o[1] is not None}
+    newest, away = max(o[4] for o in orders), dt.timedelta(days=days)
+    return sorted((u, at, at + away) for u, at in bought if at + away <= newest
+                  and not any(v == u and at < other < at + away for v, other in bought))
+
+
+def notices(tables):
+    return sorted((r.user_id, r.last_order_at.astimezone(UTC), r.lapsed_at.astimezone(UTC)) for r in tables.current().collect())
+
+
+def test_notices_are_written_as_buyers_lapse_and_withdrawn_by_late_orders(spark, tmp_path):
+    tables, feed, ck = lapses.LapseTables(spark, str(tmp_path / "t"), 4), str(tmp_path / "feed"), str(tmp_path / "ck")
+    deliveries = [
+        ([order(1, 1, "2021-01-01"), order(2, 2, "2021-01-05")], []),
+        ([order(3, None, "2021-04-01", "Cancelled")], [(1, "2021-01-01")]),  # 90 days to the second; the other is not due
+        ([order(4, 1, "2021-03-31 23:59:59")], []),  # late, a second before the time was up
+        ([order(5, 3, "2022-01-01", "complete")], [(1, "2021-03-31 23:59:59"), (2, "2021-01-05")]),
+        ([order(6, 2, "2021-04-05"), order(2, 2, "2021-01-05")],  # exactly 90 days later, so the notice stands
+         [(1, "2021-03-31 23:59:59"), (2, "2021-01-05"), (2, "2021-04-05")])]
+    for n, (rows, want) in enumerate(deliveries):
+        write_deliveries(spark, feed, SHOP_ORDERS, [rows], start_index=n)
+        jobs.run_stream(lapses.start_lapsed_buyers(read_feed(spark, feed, SHOP_ORDERS), tables, ck))
+        assert [n[:2] for n in notices(tables)] == [(u, t(at)) for u, at in want]
+
+
+def test_notices_do_not_depend_on_the_order_of_deliveries(spark, tmp_path):
+    chance = random.Random(5)
+    rows = [order(n, chance.choice([None, 1, 1, 1, 2, 3, 4, 5]),
+                  str(dt.datetime(2020, 1, 1) + dt.timedelta(hours=chance.randrange(24 * 1100))),
+                  chance.choice(["Complete", "Complete", "Shipped"])) for n in range(60)]
+    rows += rows[:9]
+    chance.shuffle(rows)
+    tables = lapses.LapseTables(spark, str(tmp_path / "t"), 4)
+    got = run_in_two_parts(spark, tmp_path, SHOP_ORDERS, [rows[n::6] for n in range(6)],
+                           lambda s: lapses.start_lapsed_buyers(s, tables, str(tmp_path / "ck")), lambda: notices(tables))
+    assert got and got == standing_notices(rows)
+
+
 def test_keyed_table_replayed_batch_applies_once(spark, tmp_path):
     schema = "k string, n long"
     table = KeyedTable(spark, str(tmp_path / "kt"), spark.createDataFrame([], schema).schema, ["k"], num_buckets=4)

@@ -27,8 +27,8 @@ def _sort_columns(order: Sequence[OrderKey | str]) -> list[Column]:
     return [F.col(k).asc_nulls_first() if ascending else F.col(k).desc_nulls_last() for k, ascending in keys]
 
 
-def _in_ranges(df: DataFrame, order: Sequence[OrderKey | str]) -> DataFrame:
-    """``df`` sorted over range partitions, with each row's partition (``_part``) and its place in it.
+def _in_ranges(df: DataFrame, order: Sequence[OrderKey | str], keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns ``keep`` of ``df`` sorted over range partitions, with each row's partition (``_part``) and place in it.
 
     The rows are checkpointed: partition bounds come from a sample, so only
     rows that are kept have places that later jobs can rely on.
@@ -36,7 +36,7 @@ def _in_ranges(df: DataFrame, order: Sequence[OrderKey | str]) -> DataFrame:
     checkpoint_root(df.sparkSession)
     keys = _sort_columns(order)
     ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
+              .select(*keep, F.monotonically_increasing_id().alias("_id")).checkpoint())
     return (ranged.withColumn("_part", F.shiftright("_id", PLACE_BITS))
             .withColumn("_place", F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))).drop("_id"))
 
@@ -83,19 +83,32 @@ def global_ntiles(df: DataFrame, tiles: Sequence[tuple[Sequence[OrderKey | str],
     """Add several ``ntile(n) OVER (ORDER BY order)`` columns without a global window.
 
     ``tiles`` lists ``(order, n, out_col)``; each ``order`` should end with a
-    unique key so the result is deterministic. Every tile costs one range
-    shuffle and a count per partition, whose running totals (one row per
-    partition) are broadcast.
+    unique key so the result is deterministic. All orders share one range
+    shuffle: a row goes into it once per tile, with no more than its number
+    and sort keys, and the tiles come back to it by that number. Counts per
+    partition and tile are broadcast. ``df`` is checkpointed and read once.
     """
-    for order, n, out_col in tiles:
-        ranged = _in_ranges(df, order)
-        offsets = ranged.groupBy(F.col("_part").alias("_o_part")).agg(F.count(F.lit(1)).alias("_n")).select(
-            "_o_part", (F.sum("_n").over(Window.orderBy("_o_part")) - F.col("_n")).alias("_offset"),
-            F.sum("_n").over(Window.partitionBy()).alias("_total"))
-        tile = tile_of_position(F.col("_offset") + F.col("_place"), F.col("_total"), n)
-        df = ranged.join(F.broadcast(offsets), F.col("_part") == F.col("_o_part")).select(
-            *[c for c in df.columns if c != out_col], tile.alias(out_col))
-    return df
+    checkpoint_root(df.sparkSession)
+    orders = [[(o, True) if isinstance(o, str) else o for o in order] for order, _, _ in tiles]
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    # A key at the same place of several orders is one column; it is NULL for the tiles that lack it.
+    keys = sorted({(place, *key) for order in orders for place, key in enumerate(order)})
+    entries = [F.struct(F.lit(tile).alias("_tile"), *[
+        (F.col(name) if order[place:place + 1] == [(name, ascending)] else F.lit(None).cast(df.schema[name].dataType)).alias(f"_key{k}")
+        for k, (place, name, ascending) in enumerate(keys)]) for tile, order in enumerate(orders)]
+    entered = rows.select("_row", F.inline(F.array(*entries)))
+    ranged = _in_ranges(entered, ["_tile", *[(f"_key{k}", ascending) for k, (_, _, ascending) in enumerate(keys)]], ["_row", "_tile"])
+
+    before = Window.partitionBy("_tile").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part", "_tile").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")).select(
+        "_part", "_tile", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("_tile")).alias("_total"))
+    position = F.col("_offset") + F.col("_place")
+    placed = ranged.join(F.broadcast(offsets), ["_part", "_tile"]).groupBy("_row").agg(*[
+        F.max(F.when(F.col("_tile") == tile, tile_of_position(position, F.col("_total"), n))).alias(f"_tile{tile}")
+        for tile, (_, n, _) in enumerate(tiles)])
+    named = {out_col: F.col(f"_tile{tile}").alias(out_col) for tile, (_, _, out_col) in enumerate(tiles)}
+    return rows.join(placed, "_row").select(*[c for c in df.columns if c not in named], *named.values())
 
 
 def global_ntile(df: DataFrame, order: Sequence[OrderKey | str], n: int, out_col: str) -> DataFrame:

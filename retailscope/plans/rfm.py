@@ -22,7 +22,7 @@ from retailscope.functions.text import rounded_ratio, zero_digits_to_one
 from retailscope.operators.ranking import global_ntiles
 from retailscope.plans.transactions import (clean_transactions, duplicate_transaction_ids,
                                             gender_and_birth_date_audit)
-from retailscope.session import checkpoint_root, use_utc
+from retailscope.session import use_utc
 from retailscope.sources.sinks import recreate_table, replace_table
 from retailscope.sources.tables import load
 
@@ -204,12 +204,11 @@ def rfm_scores_since_last(clean: DataFrame, as_of: str = "2022-01-01", n: int =
 
     Recency is tiled descending, so the most recent customers score 5.
     """
-    checkpoint_root(clean.sparkSession)
     metrics = clean.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("transaction_date")).cast("bigint").alias("recency"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("transaction_amount_inr").cast("decimal(38,2)").alias("monetary"),
-    ).checkpoint()
+    )
     scored = global_ntiles(metrics, [
         ([("recency", False), ("customer_id", True)], n, "r"),
         ([("frequency", True), ("customer_id", True)], n, "f"),
@@ -293,18 +292,12 @@ def rfm_metrics_job(spark: SparkSession, source_dir: str, table: str = "rfm") ->
     return recreate_table(rfm_metrics(_clean(spark, source_dir)), table, RFM_SCHEMA)
 
 
-def _computed_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The metrics, kept so that the three tiles do not compute them again."""
-    checkpoint_root(spark)
-    return rfm_metrics(_clean(spark, source_dir)).checkpoint()
-
-
 def rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm_scores(_computed_metrics(spark, source_dir))
+    return rfm_scores(rfm_metrics(_clean(spark, source_dir)))
 
 
 def rfm_cell_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm_cell_summary(scored_metrics(_computed_metrics(spark, source_dir)))
+    return rfm_cell_summary(scored_metrics(rfm_metrics(_clean(spark, source_dir))))
 
 
 def rfm_segments_job(spark: SparkSession, source_dir: str, prefix: str = "bank_") -> DataFrame:
@@ -326,9 +319,8 @@ def rfm_segments_job(spark: SparkSession, source_dir: str, prefix: str = "bank_"
 
 
 def rfm_segment_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    checkpoint_root(spark)
     metrics = metrics_from_totals(customer_totals(_clean(spark, source_dir)), keep=("rows", "amount_sum"))
-    return rfm_segment_counts(scored_metrics(metrics.checkpoint()))
+    return rfm_segment_counts(scored_metrics(metrics))
 
 
 def rfm_scores_since_last_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,10 @@ the sizes of the sources follows how many rows of each come before it. Whole
 rows are therefore shuffled once. Sources are cut into buckets along their
 random order, whose sizes are counted beforehand, so a source with much of the
 corpus is ranked by many tasks.
+
+That sum runs over the largest sources only. All others, however many, are
+first sorted by their fractional ranks among themselves and then take part as
+one source. Only their rows are shuffled twice.
 """
 
 from __future__ import annotations
@@ -39,14 +43,29 @@ def place_of(rank: Column, stratum: Column, sizes: Column) -> Column:
     return F.aggregate(F.transform(sizes, before), F.lit(0).cast("long"), lambda total, n: total + n)
 
 
+def by_fractional_rank(rows: DataFrame, source: Column, seed: int) -> DataFrame:
+    """``rows`` with ``drawn``, their random order, replaced by the fractional rank in their source.
+
+    Every source starts at a point of its own. Otherwise all sources of one
+    row would meet in the middle and crowd out the others there. A source is
+    ranked by one task, so none should hold much of the corpus. Rows drawn
+    alike are ordered by their content, so a repeated task ranks them as before.
+    """
+    own = Window.partitionBy("of")
+    rank = F.row_number().over(own.orderBy("drawn", "content")) - 1 + unit_hash(F.lit(seed), F.col("of"))
+    return (rows.withColumn("of", source).withColumn("content", F.xxhash64(F.col("row").cast("string")))
+            .withColumn("drawn", rank / F.count("*").over(own)).drop("of", "content"))
+
+
 def interleave(docs: DataFrame, shards: int = 40, seed: int = 0, key: str = "doc_id",
                source: str = "source") -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (a row's place in its shard, from 0) to ``docs``.
 
     Columns of these names are replaced. Shards differ by one row at most,
-    and in what they hold of a source by no more rows than there are
-    sources. Rows without a source are a source too; beyond the ``STRATA`` largest sources, the
-    others are mixed in together. The order follows from ``key`` and
+    and each holds every source in proportion, however many there are. Rows
+    without a source are a source too. The ``STRATA`` largest sources are
+    interleaved with all others together, which are interleaved among
+    themselves in the same way. The order follows from ``key`` and
     ``seed``, so keys should differ; rows that share one (or have none) stay
     next to each other in their source, in any order. An empty table gives
     an empty result.
@@ -68,8 +87,11 @@ def interleave(docs: DataFrame, shards: int = 40, seed: int = 0, key: str = "doc
     buckets = F.ceil(F.get(amounts, F.col("stratum")) * (8 * partitions) / max(total, 1))
     rows = (docs.select(F.struct(*kept).alias("row"))
             .join(F.broadcast(strata), F.col("row")[source].eqNullSafe(F.col("of")), "left")  # at most STRATA rows
-            .withColumn("stratum", F.coalesce("stratum", F.lit(len(largest)))).withColumn("drawn", drawn)
-            .select("row", "stratum", "drawn", F.floor(F.col("drawn") * buckets).alias("bucket")))
+            .select("row", F.coalesce("stratum", F.lit(len(largest))).alias("stratum"), drawn.alias("drawn")))
+    if sizes[-1]:
+        others = by_fractional_rank(rows.filter(F.col("stratum") == len(largest)), F.col("row")[source], seed)
+        rows = rows.filter(F.col("stratum") < len(largest)).union(others)
+    rows = rows.withColumn("bucket", F.floor(F.col("drawn") * buckets))
     earlier = Window.partitionBy("stratum").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = checkpointed(rows.groupBy("stratum", "bucket").count().select(
         "stratum", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset")))

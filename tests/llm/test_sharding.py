@@ -41,6 +41,20 @@ def test_order_is_that_of_fractional_ranks(spark, monkeypatch):
     assert [r.doc_id for r in found] != [r.doc_id for r in other]
 
 
+def test_shards_hold_each_of_very_many_sources_in_proportion(spark):
+    small = [f"s{i}" for i in range(sharding.STRATA + 60)]
+    names = ["big"] * 800 + small * 40 + [f"alone{i}" for i in range(400)] + [None] * 32
+    rows = [(i if i % 9 else None, "t", s, "", i) for i, s in enumerate(names)]
+    held, slots = defaultdict(Counter), defaultdict(list)
+    for r in sharding.interleave(spark.createDataFrame(rows, DOCS).repartition(5), 8).collect():
+        held[r.source][r.shard] += 1
+        slots[r.shard].append(r.slot)
+    assert sorted(len(s) for s in slots.values()) == [len(rows) // 8] * 8
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    for source, n in Counter(names).items():
+        assert all(abs(held[source][s] - n / 8) <= 2 for s in range(8)), (source, held[source])
+
+
 def test_few_rows_and_none(spark, tmp_path):
     few = spark.createDataFrame([(1, "a", "s", None, 0), (2, "b", "s", None, 0)], DOCS)
     assert sorted(r.slot for r in sharding.interleave(few, 5).collect()) == [0, 0]

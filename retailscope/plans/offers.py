next_category_paths: only buyers with a later purchase look for their next one

Symptom: next_category_paths shuffled about six times the size of the tables it reads.
Evidence: over 0.07 GB it wrote 441 MB and read 461 MB of shuffle data; some 88 MB built the history, the rest came from rounds that joined every path with the whole history again, also paths complete with a buyer's last purchase, and grouped purchases by day anew each time.
Fix: drop buyers with a single purchase time and finished paths before the joins, group purchases by day once, and filter by the frequent paths with a broadcast of at most 10,000 of them instead of a shuffle.
Effect: at 1 GB of input CPU 832 -> 820 s, shuffle 4.44 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4065 -> 2091 s, shuffle 25.98 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 1142 -> 1142 MB; with hot keys, at 1 GB of input CPU 1182 -> 721 s, shuffle 3.64 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.functions.dates import ts_literal
-from retailscope.operators.joins import HOT_ROWS, join_hot_split
+from retailscope.operators.joins import HOT_ROWS, hot_keys, join_hot_split
 from retailscope.plans.orders import COMPLETE
 from retailscope.session import checkpoint_root, use_utc
 from retailscope.sources.tables import load
 
+MAX_BROADCAST_PATHS = 10_000
+
 # --------------------------------------------------------------------------
 # Paths through the categories
 # --------------------------------------------------------------------------
@@ -27,19 +29,24 @@ def category_history(orders: DataFrame, items: DataFrame, products: DataFrame) -
     return held.join(completed, "order_id").select("user_id", "category", "at").distinct()
 
 
-def next_purchases(history: DataFrame, since: DataFrame) -> DataFrame:
+def first_of_days(history: DataFrame) -> DataFrame:
+    """Each buyer's first purchase (``next_at``) of a category on each day (``later``)."""
+    return history.groupBy("user_id", F.to_date("at").alias("later"), "category").agg(F.min("at").alias("next_at"))
+
+
+def next_purchases(history: DataFrame, since: DataFrame, days: DataFrame) -> DataFrame:
     """When each buyer next bought each category after the moments in ``since`` (``user_id``, ``at``).
 
-    Moments meet single purchases of their own day only and one row per
-    category of every later day, so an account with very many orders adds
-    days, not orders, to each of its moments.
+    ``days`` are the ``first_of_days`` of ``history``. Moments meet single
+    purchases of their own day only and one row per category of every later
+    day, so an account with very many orders adds days, not orders, to each
+    of its moments.
     """
     day = F.to_date("at").alias("day")
     bought = history.select("user_id", day, "category", F.col("at").alias("next_at"))
-    first_of_day = bought.groupBy("user_id", F.col("day").alias("later"), "category").agg(F.min("next_at").alias("next_at"))
     moments = since.select("user_id", "at", day)
     same_day = moments.join(bought, ["user_id", "day"]).filter("next_at > at")
-    later_day = moments.join(first_of_day, "user_id").filter("later > day")
+    later_day = moments.join(days, "user_id").filter("later > day")
     columns = ["user_id", "at", "category", "next_at"]
     return (same_day.select(columns).union(later_day.select(columns))
             .groupBy("user_id", "at", "category").agg(F.min("next_at").alias("next_at")))
@@ -57,23 +64,38 @@ def next_category_paths(history: DataFrame, least_buyers: int = 5, least_per_tho
     Paths grow by one category a round, and only frequent ones grow further,
     as a longer path never has more buyers. Of each buyer and path only the
     earliest moment at which it was complete is kept: whatever follows a
-    later one follows that one too.
+    later one follows that one too. A path that was complete with a buyer's
+    last purchase ends there, so only the others look for a next purchase.
     """
     checkpoint_root(history.sparkSession)
     history = history.checkpoint()
-    total = history.select("user_id").distinct().count()
-    enough = (F.col("buyers") >= least_buyers) & (F.col("buyers") * 1000 >= least_per_thousand * total)
-    followed = history.groupBy("user_id", F.array("category").alias("path")).agg(F.min("at").alias("at"))
+    buyers = history.groupBy("user_id").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("purchases")).checkpoint()
+    total = buyers.count()
+    returned = buyers.filter("first < last").select("user_id", "first", "last")
+    history = join_hot_split(history, returned, "user_id", hot=hot_keys(buyers, "user_id", "purchases")).checkpoint()
+    later = history.filter("at > first").select("user_id", "category", "at")
+    days = first_of_days(later).checkpoint()
+
+    def enough(count: str) -> Column:
+        return (F.col(count) >= least_buyers) & (F.col(count) * 1000 >= least_per_thousand * total)
+
+    followed = history.groupBy("user_id", "last", F.array("category").alias("path")).agg(F.min("at").alias("at")).checkpoint()
     found = []
     while True:
-        paths = followed.groupBy("path").agg(F.count(F.lit(1)).alias("buyers")).filter(enough).checkpoint()
+        paths = followed.groupBy("path").agg(
+            F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("at") < F.col("last")).alias("unfinished")).filter(
+            enough("buyers")).checkpoint()
         found.append(paths)
-        if paths.isEmpty():
+        growing = paths.filter(enough("unfinished")).select("path")
+        number = growing.count()
+        if not number:
             break
-        followed = followed.join(paths, "path", "left_semi")
-        steps = next_purchases(history, followed.select("user_id", "at").distinct())
+        followed = followed.filter("at < last").join(
+            F.broadcast(growing) if number <= MAX_BROADCAST_PATHS else growing, "path", "left_semi")
+        steps = next_purchases(later, followed.select("user_id", "at").distinct(), days)
         followed = followed.join(steps, ["user_id", "at"]).select(
-            "user_id", F.concat("path", F.array("category")).alias("path"), F.col("next_at").alias("at")).checkpoint()
+            "user_id", "last", F.concat("path", F.array("category")).alias("path"), F.col("next_at").alias("at")).checkpoint()
     return reduce(DataFrame.union, found).filter(F.size("path") > 1).select(
         F.array_join("path", " > ").alias("path"), "buyers", (F.col("buyers") / F.lit(total)).alias("share"))
 

@@ -58,6 +58,31 @@ def test_paths_match_a_search_over_all_sequences(spark):
     assert {r.path: (r.buyers, r.share) for r in got} == want
 
 
+def test_only_buyers_who_came_back_look_for_a_next_purchase(spark, monkeypatch):
+    history = [(u, c, START + dt.timedelta(hours=30 * h)) for u in range(6) for h, c in enumerate("abc"[:1 + u % 3])]
+    asked, search = [], offers.next_purchases
+
+    def watched(bought, since, *others):
+        asked.extend((r.user_id, r["at"].astimezone(dt.timezone.utc)) for r in since.collect())
+        return search(bought, since, *others)
+
+    monkeypatch.setattr(offers, "next_purchases", watched)
+    found = offers.next_category_paths(spark.createDataFrame(history, "user_id long, category string, at timestamp"),
+                                       least_buyers=2, least_per_thousand=0)
+    assert {r.path: r.buyers for r in found.collect()} == {"a > b": 4, "a > c": 2, "b > c": 2, "a > b > c": 2}
+    last = {u: max(at for v, _, at in history if v == u) for u in range(6)}
+    assert asked and all(at < last[u] for u, at in asked)
+
+
+def test_paths_over_missing_values_and_repeated_rows(spark):
+    at = [START + dt.timedelta(hours=h) for h in range(3)]
+    history = [(u, c, t) for u in (1, 2, None) for c, t in [("a", at[0]), ("b", at[1]), (None, at[2]), ("c", None)]] * 2
+    found = offers.next_category_paths(spark.createDataFrame([*history, (3, "a", None)], "user_id long, category string, at timestamp"),
+                                       least_buyers=2, least_per_thousand=0).collect()
+    # A missing category is a step without a name, a missing time follows nothing, and all unknown buyers count as one.
+    assert sorted((r.path, r.buyers, r.share) for r in found) == [("a", 2, 0.5), ("a > b", 2, 0.5), ("a > b", 2, 0.5), ("b", 2, 0.5)]
+
+
 def test_history_takes_completed_orders_of_known_buyers_and_categories(spark):
     orders = [order(1, 1, 0), order(1, 1, 0), order(2, 1, 5, "complete"), order(3, None, 1), order(4, 2, 2), order(5, 3, 3)]
     items = [item(1, 1, 1), item(1, 1, 1), item(2, 1, 2), item(3, 2, 1), item(4, 3, 1), item(5, 4, 3), item(6, 5, 9)]

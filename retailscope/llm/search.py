op10_exact_top_k: add common terms to the scores in place

Symptom: op10_exact_top_k spent most of its CPU time in Python, adding up the scores of every pair of vectors.
Evidence: a few zero weights (5 % of them) sent almost every term through picking out score rows, copying them and putting them back; scoring one block of 2,565 queries and 4,096 candidates took 2.0 CPU seconds.
Fix: a term that most candidates have is added to all their scores in place, zeros included, 64 candidates at a time; rarer terms are scattered as before.
Effect: at 0.6 GB of input CPU 294 -> 237 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4919 -> 1971 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 127 -> 44 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 0.6 GB of input CPU 256 -> 214 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -4,8 +4,9 @@ Vectors are rows of integer weights per term (their components). Queries and
 candidates are dealt into blocks, and every pair of a query block and a
 candidate block is one group of work. In it, each term's postings (the
 candidates with a weight for it) are scattered, times the queries' weights,
-into dense score arrays. Every group keeps its k best candidates per query
-by partition selection, and the kept ones are merged.
+into dense score arrays; a term that most candidates have is added to all of
+them in place. Every group keeps its k best candidates per query by partition
+selection, and the kept ones are merged.
 
 Nothing is skipped and nothing is estimated, so the work is the number of
 queries times the number of candidates; the blocks bound the memory of a
@@ -23,6 +24,7 @@ from retailscope.llm.common import ship_package
 
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 4096
+PART = 64  # candidates scored at a time, so that their scores stay in the cache
 
 
 def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -39,17 +41,19 @@ def scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     terms = min(queries.shape[1], candidates.shape[1])
     highest = terms * float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0))
     kind = np.float32 if highest < 2 ** 24 else np.float64 if highest < 2 ** 53 else np.int64
-    queries, candidates = queries.astype(kind), np.asfortranarray(candidates.astype(kind))
+    by_term, candidates = np.ascontiguousarray(queries.T.astype(kind)), np.asfortranarray(candidates.astype(kind))
     total = np.zeros((len(candidates), len(queries)), kind)
-    for first in range(0, len(candidates), 256):  # a part of the score array that stays in the cache
-        part = total[first:first + 256]
+    room = np.empty((PART, len(queries)), kind)
+    for first in range(0, len(candidates), PART):
+        part = total[first:first + PART]
+        added = room[:len(part)]
         for term in range(terms):
-            weights = candidates[first:first + 256, term]
+            weights = candidates[first:first + PART, term]
             postings = np.flatnonzero(weights)
-            if len(postings) == len(weights):
-                part += weights[:, None] * queries[:, term]
+            if 2 * len(postings) > len(weights):  # to add a few zeros is cheaper than to pick rows and put them back
+                part += np.multiply(weights[:, None], by_term[term], out=added)
             else:
-                part[postings] += weights[postings, None] * queries[:, term]
+                part[postings] += weights[postings, None] * by_term[term]
     return total
 
 

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -330,6 +331,25 @@ def test_large_weights_stay_exact():
     assert search.scores(q, c)[:, 0].tolist() == [(2 ** 28 + 1) ** 2 + 3, 6]
 
 
+def test_scores_of_rare_and_common_terms_match_products():
+    r = np.random.default_rng(5)
+    for share in (0.0, 0.05, 0.5, 0.95, 1.0):  # of candidates that have a term
+        q, c = r.integers(-40, 41, (30, 7)), r.integers(1, 41, (150, 9)) * (r.random((150, 9)) < share)
+        assert (search.scores(q, c) == c[:, :7] @ q.T).all()
+    assert search.scores(q[:0], c).shape == (150, 0) and search.scores(q, c[:0]).shape == (0, 30)
+
+
+def test_a_few_missing_weights_copy_no_scores():
+    q, c = np.ones((3000, 4), np.int64), np.ones((1024, 4), np.int64)
+    c[::20] = 0
+    tracemalloc.start()
+    total = search.scores(q, c)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total[:2, 0].tolist() == [0, 4]
+    assert most < total.nbytes + 2 * total[:search.PART].nbytes
+
+
 def test_held_out_languages_and_toxicity(spark, data_dir):
     source = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(f"{source}/documents.parquet")

streaming_transactions_dedup: find the new rows of a load with one shuffle

Symptom: streaming_transactions_dedup went over every loaded row several times: it kept a copy of the batch, read that twice and shuffled it three times.
Evidence: over 0.04 GB it ran four exchanges, wrote 283 MB of shuffle data and scanned the kept copy twice; the comparison with the loaded rows and the removal of repeats dealt out the same rows by all their columns one after the other, and the first load was compared with an empty table.
Fix: group the batch and the loaded rows by all columns at once, which finds new rows and merges repeats in one shuffle; the first load only drops its repeats, without a kept copy. The other loads of this kind (order items, daily category revenue) share the change.
Effect: at 1 GB of input CPU 679 -> 552 s, shuffle 3.26 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 0.85 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 201 -> 336 MB; at 6 GB of input CPU 2751 -> 1826 s, shuffle 19.96 -> 12.26 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 5.11 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 235 -> 738 MB; with hot keys, at 1 GB of input CPU 672 -> 479 s, shuffle 3.19 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 0.84 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 235 -> 336 MB.

@@ -58,19 +58,33 @@ def loaded_rows(spark: SparkSession, target: str, schema: T.StructType, months:
     return rows if months is None else rows.filter(F.col("_month").isin(months))
 
 
+def rows_not_in(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``held`` (same columns) lacks, as ``subtract`` finds them (NULLs compare equal).
+
+    Both are grouped by all their columns at once, so rows are shuffled once
+    and copies are already merged before that.
+    """
+    both = rows.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_held").alias("_held")).filter(~F.col("_held")).drop("_held")
+
+
 def append_new_rows(batch: DataFrame, target: str, date: str, key: str) -> None:
     """Append the distinct rows of ``batch`` that ``target`` does not hold (NULLs compare equal).
 
     Appending the same batch again, whole or after a stop half way, adds
     only what is missing. Copies of a row share its month and ``key``, so of
     the rows loaded before only those of the batch's months and range of
-    keys are read.
+    keys are read. Before the first load there is nothing to compare with.
     """
     month = F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
-    rows = batch.withColumn("_month", month).persist()
-    months, low, high = rows.agg(F.collect_set("_month"), F.min(key), F.max(key)).first()
-    held = loaded_rows(batch.sparkSession, target, batch.schema, months)
-    new = rows.subtract(held.filter(F.col(key).between(low, high) | F.col(key).isNull()))
+    rows = batch.withColumn("_month", month)
+    if names_in(batch.sparkSession, target):
+        rows.persist()
+        months, low, high = rows.agg(F.collect_set("_month"), F.min(key), F.max(key)).first()
+        held = loaded_rows(batch.sparkSession, target, batch.schema, months)
+        new = rows_not_in(rows, held.filter(F.col(key).between(low, high) | F.col(key).isNull()))
+    else:
+        new = rows.distinct()
     new.hint("rebalance", "_month").write.mode("append").partitionBy("_month").parquet(target)
     rows.unpersist()
 

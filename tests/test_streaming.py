@@ -85,6 +85,26 @@ def test_transactions_dedup_across_deliveries(spark, tmp_path):
     assert compare(rows_of_spark(got), rows_of_spark(want)) is None
 
 
+def test_first_load_compares_with_nothing(spark, tmp_path, monkeypatch):
+    a, n = txn("T1", "C1", "2021-03-01", 5), ("T9", None, None, None, None, None, None, None, None)
+    batch, target = spark.createDataFrame([a, n, a, n], BANK_TRANSACTIONS), str(tmp_path / "table")
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "loaded_rows", None)
+        jobs.append_new_rows(batch, target, "transaction_date", "transaction_id")
+    for again in (batch, batch.limit(0)):
+        jobs.append_new_rows(again, target, "transaction_date", "transaction_id")
+    got = jobs.loaded_rows(spark, target, BANK_TRANSACTIONS).drop("_month")
+    assert compare(rows_of_spark(got), rows_of_spark(batch.distinct())) is None
+
+
+def test_new_rows_are_found_with_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (None, None), (None, None), (2, "b"), (None, "c")], "k long, v string")
+    held = spark.createDataFrame([(1, "a"), (None, None), (2, None), (3, "d"), (3, "d")], "k long, v string")
+    new = jobs.rows_not_in(rows, held)
+    assert sorted(new.collect(), key=str) == sorted(rows.subtract(held).collect(), key=str) and new.count() == 3
+    assert new._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def item(i, order_id, user_id, product_id, price, created):
     return (i, order_id, user_id, product_id, "Complete", t(created),
             None if price is None else Decimal(str(price)))
